@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from downfield.plans import forecast_jobs, game_jobs, market_jobs, play_jobs
+from downfield.plans import forecast_jobs, game_jobs, landing_jobs, market_jobs, play_jobs, quality_jobs
 from downfield.plans import sql as reference_sql
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
-JOB_MODULES = (play_jobs, game_jobs, forecast_jobs, market_jobs)
+JOB_MODULES = (play_jobs, game_jobs, forecast_jobs, market_jobs, quality_jobs, landing_jobs)
 
 
 def job(name):
