@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.operators import current, form, games as game_ops, screen, team_week
+from downfield.operators import current, form, games as game_ops, opponent, screen, team_week
 from downfield.plans import play_jobs
 from downfield.session import output_dir
 from downfield.sources import tables
@@ -101,3 +101,8 @@ def select_top_features(spark: SparkSession, data_dir: str, min_correlation: flo
     tables.write_parquet(slim, f"{output_dir(spark, out_dir)}/features/game_features_slim")
     wide.unpersist()
     return top
+
+
+def opponent_adjusted_epa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule-adjusted offense and defense EPA per play per team entering each week."""
+    return opponent.opponent_adjusted_epa(play_jobs.current_plays(spark, data_dir))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from downfield.operators import boosting, forecasts as fc, holdout as ho
+from downfield.operators import boosting, forecasts as fc, holdout as ho, shapley
 from downfield.operators.games import has_result
 from downfield.plans import game_jobs
 from downfield.session import output_dir, reliable_checkpoint
@@ -252,3 +252,115 @@ def importance_summary(spark: SparkSession, data_dir: str, config: str = "poisso
     """Mean points-model importance per feature, descending."""
     result = run_backtest(spark, data_dir, CONFIGS[config], with_win=False)
     return summarize_importances(importance_rows(spark, result, config))
+
+
+def shapley_summary(spark: SparkSession, data_dir: str, config: str = "poisson") -> DataFrame:
+    """Mean |Shapley contribution| per feature over each model's training rows, per season and target."""
+    result = run_backtest(spark, data_dir, CONFIGS[config])
+    table, seasons = result.table, _fold_seasons(result.table)
+    train = fold_rows(table, seasons, CONFIGS[config].use_prior_seasons)
+    parts = []
+    for booster, targets in ((result.points, ("home", "away")), (result.win, ("win",))):
+        if booster is None:
+            continue
+        rows = None
+        for t in targets:
+            part = train.select(F.concat_ws(":", F.col("fold_season").cast("string"), F.lit(t)).alias("model"),
+                                *FEATURES)
+            rows = part if rows is None else rows.unionByName(part)
+        fn = shapley.partition_sums(booster.trees, booster.params.learning_rate, FEATURES)
+        sums = rows.mapInPandas(fn, "model string, feature string, abs_sum double, n long")
+        parts.append(sums)
+    sums = parts[0]
+    for p in parts[1:]:
+        sums = sums.unionByName(p)
+    agg = sums.groupBy("model", "feature").agg((F.sum("abs_sum") / F.sum("n")).alias("mean_abs_shap"))
+    key = F.split(F.col("model"), ":")
+    return agg.select(F.lit(config).alias("config"), key[0].cast("int").alias("season"),
+                      key[1].alias("target"), "feature", "mean_abs_shap")
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished regular games with pregame form whose gaps are filled from earlier weeks only.
+
+    A NULL takes the mean of that column over the season's games of earlier
+    weeks (per-week sums accumulated over the small season-week table), so
+    later games never change an earlier game's inputs.
+    """
+    form = game_jobs.matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0))
+    cols = list(game_jobs.MATCHUP_FORM_COLUMNS)
+    weekly = form.groupBy("season", "week").agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_n_{c}") for c in cols])
+    w = Window.partitionBy("season").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    prior = weekly.select("season", "week", *[
+        F.try_divide(F.sum(f"_s_{c}").over(w), F.sum(f"_n_{c}").over(w).cast("double")).alias(f"_m_{c}")
+        for c in cols])
+    filled = form.join(prior, ["season", "week"], "left").select(
+        "game_id", "season", "week", "home_field",
+        *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in cols])
+    games = holdout_games(spark, data_dir).select(
+        "game_id", (F.col("home_score") > F.col("away_score")).cast("int").alias("home_win"))
+    return filled.join(games, "game_id")
+
+
+NEUTRAL_HOME_WP = 0.53
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, use_prior_seasons: bool = False) -> DataFrame:
+    """Each season-week's games scored by a classifier trained only on earlier weeks.
+
+    One model per (season, week), all grown together by the booster; a game is
+    a training row of every later week of its season (and, with
+    ``use_prior_seasons``, of every week of later seasons). Weeks without
+    earlier games get the neutral 0.53.
+    """
+    table = reliable_checkpoint(point_in_time_features(spark, data_dir))
+    slots = sorted((r[0], r[1]) for r in table.select("season", "week").distinct().collect())
+    targets = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(w).alias("w")) for s, w in slots])
+
+    def later(slot):
+        same = (slot["s"] == F.col("season")) & (slot["w"] > F.col("week"))
+        return same | (slot["s"] > F.col("season")) if use_prior_seasons else same
+
+    train = table.select("*", F.explode(F.filter(targets, later)).alias("_slot")).select(
+        F.format_string("%d:%d", F.col("_slot.s"), F.col("_slot.w")).alias("model"),
+        F.col("game_id").alias("row_key"), F.col("home_win").alias("label"), *FEATURES)
+    booster = boosting.fit(train, FEATURES, booster_params("win"))
+    key = F.format_string("%d:%d", F.col("season"), F.col("week"))
+    scored = booster.predict(table, key, _x(), "_wp")
+    return scored.select("game_id", "season", "week",
+                         F.coalesce(F.col("_wp"), F.lit(NEUTRAL_HOME_WP)).alias("pred_home_wp"))
+
+
+def prediction_outcomes(preds: DataFrame, config: str) -> DataFrame:
+    """Backtest predictions in the shape the forecast metrics read."""
+    return fc.forecast_outcomes(
+        preds.select(F.lit(config).alias("model_name"), "game_id", "pred_home_points", "pred_away_points",
+                     "pred_home_wp"),
+        preds.select("game_id", "season", "week", "home_score", "away_score", "home_win"))
+
+
+def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backtests every configuration; writes predictions, metrics, calibration and importances.
+
+    Returns the stacked predictions of all configurations, tagged by ``model``.
+    The model table is built once and shared by every configuration.
+    """
+    root = output_dir(spark, out_dir)
+    table = model_table(spark, data_dir)
+    stacked = None
+    for name, config in CONFIGS.items():
+        result = run_backtest(spark, data_dir, config, table=table, out_dir=out_dir)
+        preds = with_derived_columns(result.predictions).withColumn("model", F.lit(name))
+        path = f"{root}/predictions/{name}"
+        tables.write_parquet(preds.orderBy("season", "week", "game_id"), path)
+        preds = spark.read.parquet(path)
+        outcomes = prediction_outcomes(preds, name)
+        tables.write_parquet(fc.accuracy_metrics(outcomes, ["model_name", "season"]),
+                             f"{root}/metrics/{name}/season")
+        tables.write_parquet(fc.accuracy_metrics(outcomes, ["model_name", "season", "week"]),
+                             f"{root}/metrics/{name}/week")
+        tables.write_parquet(fc.calibration_bins(outcomes), f"{root}/metrics/{name}/calibration")
+        tables.write_parquet(importance_rows(spark, result, name), f"{root}/metrics/{name}/importances")
+        stacked = preds if stacked is None else stacked.unionByName(preds)
+    return stacked
