@@ -8,9 +8,10 @@ import pytest
 
 from downfield.plans import forecast_jobs, game_jobs, landing_jobs, market_jobs, play_jobs, quality_jobs
 from downfield.plans import sql as reference_sql
+from downfield.streaming import jobs as stream_jobs
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
-JOB_MODULES = (play_jobs, game_jobs, forecast_jobs, market_jobs, quality_jobs, landing_jobs)
+JOB_MODULES = (play_jobs, game_jobs, forecast_jobs, market_jobs, quality_jobs, landing_jobs, stream_jobs)
 
 
 def job(name):
