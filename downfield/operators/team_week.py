@@ -82,10 +82,17 @@ def qualified(panel: DataFrame, plays_col: str, min_plays: int = 20) -> DataFram
     return panel.filter(F.col("team").isNotNull() & (F.col(plays_col) >= min_plays))
 
 
-def qualified_team_weeks(offense: DataFrame, defense: DataFrame, min_plays: int = 20) -> DataFrame:
-    """(season, week, team, side, n_plays) for each side with enough plays."""
-    off = qualified(offense, "plays", min_plays).select(
-        *PANEL_KEYS, F.lit("off").alias("side"), F.col("plays").alias("n_plays"))
-    de = qualified(defense, "plays_def", min_plays).select(
-        *PANEL_KEYS, F.lit("def").alias("side"), F.col("plays_def").alias("n_plays"))
-    return off.unionByName(de)
+def qualified_team_weeks(plays: DataFrame, min_plays: int = 20) -> DataFrame:
+    """(season, week, team, side, n_plays) for each side with at least ``min_plays`` plays.
+
+    Only play counts are needed, so one aggregation per side over the
+    (season, week, team) keys, known teams only.
+    """
+    sides = []
+    for side, team_col in (("off", "posteam"), ("def", "defteam")):
+        counts = (plays.filter(F.col(team_col).isNotNull())
+                  .groupBy("season", "week", F.col(team_col).alias("team"))
+                  .agg(F.count(F.lit(1)).alias("n_plays")))
+        sides.append(counts.filter(F.col("n_plays") >= min_plays)
+                     .select(*PANEL_KEYS, F.lit(side).alias("side"), "n_plays"))
+    return sides[0].unionByName(sides[1])

@@ -67,7 +67,7 @@ SAME_WEEK_MEASURES = ("epa_per_play", "pass_epa", "rush_epa", "pass_rate")
 
 def screening_table(spark: SparkSession, data_dir: str, min_plays: int = play_jobs.MIN_PLAYS) -> tuple[DataFrame, list[str]]:
     """Finished regular games with same-week offense values and pregame form: the candidates."""
-    p = play_jobs.current_plays(spark, data_dir)
+    p = play_jobs.current_plays(spark, data_dir, play_jobs.OFFENSE_INPUT)
     offense = team_week.team_week_offense(p)
     panel = team_week.qualified(offense, "plays", min_plays)
     cume_roll = form.prior_form(panel, ["epa_per_play"], kinds=["cume", "roll3"])
@@ -105,4 +105,5 @@ def select_top_features(spark: SparkSession, data_dir: str, min_correlation: flo
 
 def opponent_adjusted_epa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule-adjusted offense and defense EPA per play per team entering each week."""
-    return opponent.opponent_adjusted_epa(play_jobs.current_plays(spark, data_dir))
+    plays = play_jobs.current_plays(spark, data_dir, ("season", "week", "posteam", "defteam", "epa"))
+    return opponent.opponent_adjusted_epa(plays)

@@ -83,7 +83,7 @@ def build_features(spark: SparkSession, plays: DataFrame, games: DataFrame, out_
 
 def build_game_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole feature build from the raw feeds: baseline, wide game table, correlations, slim table."""
-    plays = play_jobs.current_plays(spark, data_dir)
+    plays = play_jobs.current_plays(spark, data_dir, play_jobs.PANEL_INPUT)
     games = current.current_games(tables.games(spark, data_dir))
     return build_features(spark, plays, games, out_dir)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from downfield.operators import current, form, plays as play_ops, team_week
 from downfield.session import output_dir
 from downfield.sources import tables
+from downfield.sources.schemas import EXCLUSION_FLAGS
 
 # Columns of the play feed that the modelling jobs use (the wide ``desc`` text is never read).
 MODEL_PLAY_COLUMNS = ("play_uid", "ingested_at", "game_id", "league_id", "season", "week",
@@ -23,6 +24,15 @@ MODEL_PLAY_COLUMNS = ("play_uid", "ingested_at", "game_id", "league_id", "season
 
 MIN_PLAYS = 20
 
+# Columns each family of jobs needs from the current plays. The latest-version
+# aggregate carries its payload inside one struct, which Catalyst cannot prune,
+# so every job asks for exactly what it reads.
+OFFENSE_INPUT = ("season", "week", "posteam", "epa", "pass", "rush")
+DEFENSE_INPUT = ("season", "week", "defteam", "epa", "pass", "rush")
+SITUATION_INPUT = ("season", "down", "ydstogo", "yardline_100", "xpass")
+PANEL_INPUT = ("season", "week", "posteam", "defteam", "epa", "pass", "rush", "down", "ydstogo",
+               "yardline_100", "xpass")
+
 
 def current_plays(spark: SparkSession, data_dir: str, columns=MODEL_PLAY_COLUMNS) -> DataFrame:
     return current.current_plays(tables.plays(spark, data_dir), columns=columns)
@@ -37,25 +47,25 @@ def conform_backup_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_play_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current play: is it a valid modelling play."""
-    p = current_plays(spark, data_dir)
+    p = current_plays(spark, data_dir, ("season_type", "play_type", *EXCLUSION_FLAGS))
     return p.select("play_uid", play_ops.valid_play_expr().alias("is_valid"))
 
 
 def situation_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current play: down and its distance and field-position bins."""
-    p = play_ops.with_situation_bins(current_plays(spark, data_dir))
+    p = play_ops.with_situation_bins(current_plays(spark, data_dir, ("down", "ydstogo", "yardline_100")))
     return p.select("play_uid", "down", "ydstogo_bin", "yardline_bin")
 
 
 def play_kind_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current play: boolean pass and rush flags."""
-    p = play_ops.with_kind_flags(current_plays(spark, data_dir))
+    p = play_ops.with_kind_flags(current_plays(spark, data_dir, ("pass", "rush")))
     return p.select("play_uid", "is_pass", "is_rush")
 
 
 def expected_pass_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Situational pass-probability baseline, written as a table and returned."""
-    baseline = play_ops.expected_pass_table(current_plays(spark, data_dir))
+    baseline = play_ops.expected_pass_table(current_plays(spark, data_dir, SITUATION_INPUT))
     path = f"{output_dir(spark, out_dir)}/features/expected_pass_table"
     tables.write_parquet(baseline, path)
     return spark.read.parquet(path).select("season", "down", "ydstogo_bin", "yardline_bin",
@@ -64,7 +74,7 @@ def expected_pass_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def plays_with_expected_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current play with its situation and baseline pass probability."""
-    p = current_plays(spark, data_dir)
+    p = current_plays(spark, data_dir, SITUATION_INPUT)
     baseline = play_ops.expected_pass_table(p)
     joined = play_ops.attach_expected_pass(play_ops.with_situation_bins(p), baseline)
     return joined.select("play_uid", "season", "down", "ydstogo_bin", "yardline_bin", "exp_pass_prob")
@@ -78,37 +88,36 @@ DEFENSE_COLUMNS = ("season", "week", "team", "plays_def", "epa_per_play_def", "p
 
 def team_week_offense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offensive panel per (season, week, team)."""
-    return team_week.team_week_offense(current_plays(spark, data_dir)).select(*OFFENSE_COLUMNS)
+    return team_week.team_week_offense(current_plays(spark, data_dir, OFFENSE_INPUT)).select(*OFFENSE_COLUMNS)
 
 
 def team_week_defense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defensive panel per (season, week, team)."""
-    return team_week.team_week_defense(current_plays(spark, data_dir)).select(*DEFENSE_COLUMNS)
+    return team_week.team_week_defense(current_plays(spark, data_dir, DEFENSE_INPUT)).select(*DEFENSE_COLUMNS)
 
 
 def offense_panel_with_expected(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Qualified offense team-weeks with pass-over-expected measures."""
-    full = team_week.team_week_offense_with_expected(current_plays(spark, data_dir))
+    full = team_week.team_week_offense_with_expected(current_plays(spark, data_dir, PANEL_INPUT))
     return team_week.qualified(full, "plays", min_plays)
 
 
 def team_week_pass_over_expected(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Pass and rush rate over the situational expectation per qualified team-week."""
-    panel = team_week.team_week_offense_with_expected(current_plays(spark, data_dir))
+    panel = team_week.team_week_offense_with_expected(current_plays(spark, data_dir, PANEL_INPUT))
     panel = panel.filter(F.col("plays") >= min_plays)
     return panel.select("season", "week", "team", "pass_rate", "exp_pass_rate", "proe", "rroe")
 
 
 def qualified_team_weeks(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Team-weeks with enough plays per side of the ball."""
-    p = current_plays(spark, data_dir)
-    return team_week.qualified_team_weeks(team_week.team_week_offense(p),
-                                          team_week.team_week_defense(p), min_plays)
+    p = current_plays(spark, data_dir, ("season", "week", "posteam", "defteam"))
+    return team_week.qualified_team_weeks(p, min_plays)
 
 
 def offense_epa_panel(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Qualified offense team-weeks (plays >= min_plays, known team)."""
-    return team_week.qualified(team_week.team_week_offense(current_plays(spark, data_dir)),
+    return team_week.qualified(team_week.team_week_offense(current_plays(spark, data_dir, OFFENSE_INPUT)),
                                "plays", min_plays)
 
 
@@ -154,7 +163,7 @@ def team_week_offense_form(spark: SparkSession, data_dir: str, min_plays: int =
 
 def team_week_defense_form(spark: SparkSession, data_dir: str, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Defensive form block: prior cume, roll3 and ewm of four measures."""
-    panel = team_week.qualified(team_week.team_week_defense(current_plays(spark, data_dir)),
+    panel = team_week.qualified(team_week.team_week_defense(current_plays(spark, data_dir, DEFENSE_INPUT)),
                                 "plays_def", min_plays)
     out = defense_form(panel)
     return out.select("season", "week", "team", *_form_columns(team_week.DEFENSE_FORM_MEASURES))

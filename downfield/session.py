@@ -43,18 +43,17 @@ def local_session(app: str = "downfield", cores: str = "*", shuffle_partitions:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
-
-    Read from the session; a job fails early rather than guessing a local path.
-    """
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` of the session if set,
+    else ``_checkpoints`` under the output root."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # Unset: use a folder under the output root, which lives on the same shared
+        # storage as every table the jobs write.
+        configured = f"{output_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
