@@ -115,3 +115,21 @@ def impute_season_mean(games: DataFrame, columns: Sequence[str], group: str = "s
     joined = games.join(means, group, "left")
     return joined.select(*[F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in columns
                            else F.col(c) for c in games.columns])
+
+
+def matchup_differences(games: DataFrame, offense_form: DataFrame, defense_form: DataFrame,
+                        measures: Sequence[str], kinds: Sequence[str] = ("cume", "roll3", "ewm")) -> DataFrame:
+    """Per game, each offense's prior form minus the opposing defense's prior form allowed.
+
+    ``<kind>_<m>`` of the offense against ``<kind>_<m>_def`` of the defense,
+    as ``home_edge_*`` (home offense vs away defense) and ``away_edge_*``.
+    """
+    off_cols = [f"{k}_{m}" for k in kinds for m in measures]
+    def_cols = [f"{k}_{m}_def" for k in kinds for m in measures]
+    g = attach_sides(games, offense_form, off_cols, prefix_fmt="{side}_off_{col}")
+    g = attach_sides(g, defense_form, def_cols, prefix_fmt="{side}_def_{col}")
+    edges = []
+    for side, other in (("home", "away"), ("away", "home")):
+        for oc, dc in zip(off_cols, def_cols):
+            edges.append((F.col(f"{side}_off_{oc}") - F.col(f"{other}_def_{dc}")).alias(f"{side}_edge_{oc}"))
+    return g.select("game_id", "season", "week", "home_team", "away_team", *edges)

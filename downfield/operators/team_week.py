@@ -96,3 +96,15 @@ def qualified_team_weeks(plays: DataFrame, min_plays: int = 20) -> DataFrame:
         sides.append(counts.filter(F.col("n_plays") >= min_plays)
                      .select(*PANEL_KEYS, F.lit(side).alias("side"), "n_plays"))
     return sides[0].unionByName(sides[1])
+
+
+def situational_efficiency(plays: DataFrame) -> DataFrame:
+    """EPA per play and pass rate per team-week and situation (down, distance bin, field bin).
+
+    ``plays`` must carry ``ydstogo_bin`` and ``yardline_bin``. Known offenses only;
+    a NULL down is its own situation.
+    """
+    return (plays.filter(F.col("posteam").isNotNull())
+            .groupBy("season", "week", F.col("posteam").alias("team"), "down", "ydstogo_bin", "yardline_bin")
+            .agg(F.count(F.lit(1)).alias("plays"), F.avg("epa").alias("epa_per_play"),
+                 safe_ratio(F.count_if(flag_is_one("pass")), F.count(F.lit(1))).alias("pass_rate")))

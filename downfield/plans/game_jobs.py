@@ -107,3 +107,17 @@ def opponent_adjusted_epa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule-adjusted offense and defense EPA per play per team entering each week."""
     plays = play_jobs.current_plays(spark, data_dir, ("season", "week", "posteam", "defteam", "epa"))
     return opponent.opponent_adjusted_epa(plays)
+
+
+# Measures compared between an offense and the defense it faces.
+EDGE_MEASURES = ("epa_per_play", "pass_epa", "rush_epa", "pass_rate")
+
+
+def matchup_differences(spark: SparkSession, data_dir: str, min_plays: int = play_jobs.MIN_PLAYS) -> DataFrame:
+    """Per regular game: each side's prior offensive form minus the opposing defense's prior form."""
+    p = play_jobs.current_plays(spark, data_dir, ("season", "week", "posteam", "defteam", "epa", "pass", "rush"))
+    off = form.prior_form(team_week.qualified(team_week.team_week_offense(p), "plays", min_plays), EDGE_MEASURES)
+    de = form.prior_form(team_week.qualified(team_week.team_week_defense(p), "plays_def", min_plays),
+                         [f"{m}_def" for m in EDGE_MEASURES])
+    games = regular_games(spark, data_dir).select("game_id", "season", "week", "home_team", "away_team")
+    return game_ops.matchup_differences(games, off, de, EDGE_MEASURES)

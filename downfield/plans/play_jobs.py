@@ -167,3 +167,10 @@ def team_week_defense_form(spark: SparkSession, data_dir: str, min_plays: int =
                                 "plays_def", min_plays)
     out = defense_form(panel)
     return out.select("season", "week", "team", *_form_columns(team_week.DEFENSE_FORM_MEASURES))
+
+
+def situational_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offensive EPA per play and pass rate per team-week and game situation."""
+    p = play_ops.with_situation_bins(current_plays(spark, data_dir, PANEL_INPUT))
+    return team_week.situational_efficiency(p).select(
+        "season", "week", "team", "down", "ydstogo_bin", "yardline_bin", "plays", "epa_per_play", "pass_rate")
