@@ -102,65 +102,115 @@ def booster_params(kind: str) -> boosting.BoostParams:
     raise ValueError(kind)
 
 
+@dataclass(frozen=True)
+class ModelSpec:
+    """One family of per-season models: ``group/season/target`` keys, a loss kind and fold rule."""
+
+    group: str
+    target: str
+    label: str
+    kind: str
+    use_prior: bool
+
+
+def model_key(group: str, season: Column | int, target: str) -> Column:
+    s = season if isinstance(season, Column) else F.lit(int(season))
+    return F.concat_ws("/", F.lit(group), s.cast("string"), F.lit(target))
+
+
+def split_key(key: str) -> tuple[str, int, str]:
+    group, season, target = key.split("/")
+    return group, int(season), target
+
+
+def win_group(use_prior: bool) -> str:
+    """Win models depend only on the fold rule, so configurations sharing it share them."""
+    return "win_prior_seasons" if use_prior else "win"
+
+
+def config_specs(config: BacktestConfig, with_points: bool = True, with_win: bool = True) -> list[ModelSpec]:
+    specs = []
+    if with_points:
+        specs += [ModelSpec(config.name, side, label, config.points_loss, config.use_prior_seasons)
+                  for side, label in POINTS_TARGETS]
+    if with_win:
+        specs.append(ModelSpec(win_group(config.use_prior_seasons), "win", "home_win", "win",
+                               config.use_prior_seasons))
+    return specs
+
+
 def fold_rows(table: DataFrame, seasons: list[int], use_prior: bool) -> DataFrame:
     """Model-table rows of every fold, tagged with ``fold_season`` (earlier seasons repeat per fold)."""
     folds = ho.training_folds(table.select("game_id", "season", "is_test"), seasons, use_prior)
     return folds.select("fold_season", "game_id").join(table, "game_id")
 
 
-def fit_points(table: DataFrame, seasons: list[int], loss: str, use_prior: bool) -> boosting.Booster:
-    """Home and away points models of every fold season, grown together (keys 'season:side')."""
-    train = fold_rows(table, seasons, use_prior)
+def training_rows(table: DataFrame, seasons: list[int], specs: list[ModelSpec]) -> DataFrame:
+    """Every spec's per-season training rows, stacked and keyed by model."""
     stacked = None
-    for side, label in POINTS_TARGETS:
-        part = train.select(F.concat_ws(":", F.col("fold_season").cast("string"), F.lit(side)).alias("model"),
-                            F.col("game_id").alias("row_key"), F.col(label).alias("label"), *FEATURES)
+    folds = {}
+    for spec in specs:
+        if spec.use_prior not in folds:
+            folds[spec.use_prior] = fold_rows(table, seasons, spec.use_prior)
+        part = folds[spec.use_prior].select(
+            model_key(spec.group, F.col("fold_season"), spec.target).alias("model"),
+            F.col("game_id").alias("row_key"), F.col(spec.label).alias("label"), *FEATURES)
         stacked = part if stacked is None else stacked.unionByName(part)
-    return boosting.fit(stacked, FEATURES, booster_params(loss))
+    return stacked
 
 
-def fit_win(table: DataFrame, seasons: list[int], use_prior: bool) -> boosting.Booster:
-    """Home-win classifiers of every fold season, grown together (keys 'season:win')."""
-    train = fold_rows(table, seasons, use_prior)
-    rows = train.select(F.concat_ws(":", F.col("fold_season").cast("string"), F.lit("win")).alias("model"),
-                        F.col("game_id").alias("row_key"), F.col("home_win").alias("label"), *FEATURES)
-    return boosting.fit(rows, FEATURES, booster_params("win"))
+def fit_models(table: DataFrame, seasons: list[int], specs: list[ModelSpec]) -> boosting.Booster:
+    """All specs' per-season models grown together: one set of Spark jobs per boosting round."""
+    unique = list(dict.fromkeys(specs))
+    kinds = {(s.group, s.target): s.kind for s in unique}
 
+    def params_for(key: str) -> boosting.BoostParams:
+        group, _, target = split_key(key)
+        return booster_params(kinds[(group, target)])
 
-def _x() -> Column:
-    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES])
+    return boosting.fit(training_rows(table, seasons, unique), FEATURES, booster_params("poisson"),
+                        params_for=params_for)
 
 
-def _key(side: str) -> Column:
-    return F.concat_ws(":", F.col("season").cast("string"), F.lit(side))
+def _x() -> Column:
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES])
 
 
-def score_test_games(table: DataFrame, points: boosting.Booster | None, win: boosting.Booster | None,
-                     use_prior: bool) -> DataFrame:
+def score_test_games(table: DataFrame, booster: boosting.Booster, config: BacktestConfig,
+                     with_points: bool = True, with_win: bool = True) -> DataFrame:
     """Predictions for every test game; week 1 cold-started when no earlier season is used."""
     test = table.filter(F.col("is_test"))
+    use_prior = config.use_prior_seasons
     week1 = (F.col("week") == 1) if not use_prior else F.lit(False)
     cols = {}
-    if points is not None:
-        test = points.predict(test, _key("home"), _x(), "_home")
-        test = points.predict(test, _key("away"), _x(), "_away")
+    if with_points:
+        test = booster.predict(test, model_key(config.name, F.col("season"), "home"), _x(), "_home")
+        test = booster.predict(test, model_key(config.name, F.col("season"), "away"), _x(), "_away")
         cols["pred_home_points"] = F.when(week1, F.lit(COLD_START_HOME_POINTS)).otherwise(
             F.greatest(F.col("_home"), F.lit(0.0)))
         cols["pred_away_points"] = F.when(week1, F.lit(COLD_START_AWAY_POINTS)).otherwise(
             F.greatest(F.col("_away"), F.lit(0.0)))
-    if win is not None:
-        test = win.predict(test, _key("win"), _x(), "_wp")
+    if with_win:
+        test = booster.predict(test, model_key(win_group(use_prior), F.col("season"), "win"), _x(), "_wp")
         cols["pred_home_wp"] = F.when(week1, F.lit(COLD_START_HOME_WP)).otherwise(F.col("_wp"))
     return test.withColumns(cols).drop("_home", "_away", "_wp")
 
 
-def save_models(spark: SparkSession, boosters: list[boosting.Booster], config: str, root: str) -> DataFrame:
-    """Writes the fitted ensembles as one tree-node table per configuration, keyed by model."""
+def config_keys(booster: boosting.Booster, specs: list[ModelSpec]) -> list[str]:
+    groups = {(s.group, s.target) for s in specs}
+    return [k for k in booster.trees if (split_key(k)[0], split_key(k)[2]) in groups]
+
+
+def save_models(spark: SparkSession, booster: boosting.Booster, specs: list[ModelSpec], config: str,
+                root: str) -> DataFrame:
+    """Writes one configuration's fitted ensembles as a tree-node table keyed by target and season."""
+    keys = set(config_keys(booster, specs))
     rows = []
-    for b in boosters:
-        for r in b.node_rows():
-            season, target = r[0].split(":")
-            rows.append((config, target, int(season), b.params.loss, float(b.base[r[0]]), *r[1:]))
+    for r in booster.node_rows():
+        if r[0] not in keys:
+            continue
+        _, season, target = split_key(r[0])
+        rows.append((config, target, season, booster.params_of(r[0]).loss, float(booster.base[r[0]]), *r[1:]))
     schema = ("config string, target string, season int, loss string, base double, tree int, node int, "
               "feature int, bin int, threshold double, left int, right int, value double, cover double, gain double")
     nodes = spark.createDataFrame(rows, schema)
@@ -171,8 +221,8 @@ def save_models(spark: SparkSession, boosters: list[boosting.Booster], config: s
 @dataclass
 class BacktestResult:
     predictions: DataFrame
-    points: boosting.Booster | None
-    win: boosting.Booster | None
+    booster: boosting.Booster
+    specs: list[ModelSpec]
     table: DataFrame
 
 
@@ -182,11 +232,11 @@ def run_backtest(spark: SparkSession, data_dir: str, config: BacktestConfig, wit
     """Splits, fits every season's models together, scores the test games, saves the models."""
     table = table if table is not None else model_table(spark, data_dir)
     seasons = _fold_seasons(table)
-    points = fit_points(table, seasons, config.points_loss, config.use_prior_seasons) if with_points else None
-    win = fit_win(table, seasons, config.use_prior_seasons) if with_win else None
-    preds = score_test_games(table, points, win, config.use_prior_seasons)
-    save_models(spark, [b for b in (points, win) if b is not None], config.name, output_dir(spark, out_dir))
-    return BacktestResult(preds, points, win, table)
+    specs = config_specs(config, with_points, with_win)
+    booster = fit_models(table, seasons, specs)
+    preds = score_test_games(table, booster, config, with_points, with_win)
+    save_models(spark, booster, specs, config.name, output_dir(spark, out_dir))
+    return BacktestResult(preds, booster, specs, table)
 
 
 def with_derived_columns(preds: DataFrame) -> DataFrame:
@@ -226,13 +276,13 @@ def holdout_backtest(spark: SparkSession, data_dir: str, config: str = "poisson"
 
 def importance_rows(spark: SparkSession, result: BacktestResult, config: str) -> DataFrame:
     """(config, season, target, feature, importance): normalised gain per fitted model."""
+    keys = set(config_keys(result.booster, result.specs))
     rows = []
-    for b in (result.points, result.win):
-        if b is None:
+    for key, values in result.booster.gain_importances().items():
+        if key not in keys:
             continue
-        for key, values in b.gain_importances().items():
-            season, target = key.split(":")
-            rows += [(config, int(season), target, f, float(v)) for f, v in zip(b.features, values)]
+        _, season, target = split_key(key)
+        rows += [(config, season, target, f, float(v)) for f, v in zip(result.booster.features, values)]
     return spark.createDataFrame(rows, "config string, season int, target string, feature string, importance double")
 
 
@@ -258,26 +308,13 @@ def shapley_summary(spark: SparkSession, data_dir: str, config: str = "poisson")
     """Mean |Shapley contribution| per feature over each model's training rows, per season and target."""
     result = run_backtest(spark, data_dir, CONFIGS[config])
     table, seasons = result.table, _fold_seasons(result.table)
-    train = fold_rows(table, seasons, CONFIGS[config].use_prior_seasons)
-    parts = []
-    for booster, targets in ((result.points, ("home", "away")), (result.win, ("win",))):
-        if booster is None:
-            continue
-        rows = None
-        for t in targets:
-            part = train.select(F.concat_ws(":", F.col("fold_season").cast("string"), F.lit(t)).alias("model"),
-                                *FEATURES)
-            rows = part if rows is None else rows.unionByName(part)
-        fn = shapley.partition_sums(booster.trees, booster.params.learning_rate, FEATURES)
-        sums = rows.mapInPandas(fn, "model string, feature string, abs_sum double, n long")
-        parts.append(sums)
-    sums = parts[0]
-    for p in parts[1:]:
-        sums = sums.unionByName(p)
+    rows = training_rows(table, seasons, result.specs).select("model", *FEATURES)
+    fn = shapley.partition_sums(result.booster.trees, result.booster.params.learning_rate, FEATURES)
+    sums = rows.mapInPandas(fn, "model string, feature string, abs_sum double, n long")
     agg = sums.groupBy("model", "feature").agg((F.sum("abs_sum") / F.sum("n")).alias("mean_abs_shap"))
-    key = F.split(F.col("model"), ":")
-    return agg.select(F.lit(config).alias("config"), key[0].cast("int").alias("season"),
-                      key[1].alias("target"), "feature", "mean_abs_shap")
+    key = F.split(F.col("model"), "/")
+    return agg.select(F.lit(config).alias("config"), key[1].cast("int").alias("season"),
+                      key[2].alias("target"), "feature", "mean_abs_shap")
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,14 +380,20 @@ def prediction_outcomes(preds: DataFrame, config: str) -> DataFrame:
 def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backtests every configuration; writes predictions, metrics, calibration and importances.
 
-    Returns the stacked predictions of all configurations, tagged by ``model``.
-    The model table is built once and shared by every configuration.
+    The model table is built once, and every configuration's models (points
+    per side and season, win per fold rule and season) grow together in one
+    booster run. Returns the stacked predictions of all configurations,
+    tagged by ``model``.
     """
     root = output_dir(spark, out_dir)
     table = model_table(spark, data_dir)
+    seasons = _fold_seasons(table)
+    specs = {name: config_specs(config) for name, config in CONFIGS.items()}
+    booster = fit_models(table, seasons, [s for group in specs.values() for s in group])
     stacked = None
     for name, config in CONFIGS.items():
-        result = run_backtest(spark, data_dir, config, table=table, out_dir=out_dir)
+        result = BacktestResult(score_test_games(table, booster, config), booster, specs[name], table)
+        save_models(spark, booster, specs[name], name, root)
         preds = with_derived_columns(result.predictions).withColumn("model", F.lit(name))
         path = f"{root}/predictions/{name}"
         tables.write_parquet(preds.orderBy("season", "week", "game_id"), path)
