@@ -16,9 +16,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from downfield.operators import boosting, forecasts as fc, holdout as ho, shapley
+from downfield.operators import boosting, current, form, forecasts as fc, games as game_ops, holdout as ho, shapley
+from downfield.operators import team_week
 from downfield.operators.games import has_result
-from downfield.plans import game_jobs
+from downfield.plans import game_jobs, play_jobs
+from downfield.plans.play_jobs import MIN_PLAYS
 from downfield.session import output_dir, reliable_checkpoint
 from downfield.sources import tables
 
@@ -66,18 +68,34 @@ def training_folds(spark: SparkSession, data_dir: str, use_prior_seasons: bool =
     return out
 
 
-def model_table(spark: SparkSession, data_dir: str, seed: int = ho.DEFAULT_SEED) -> DataFrame:
-    """Finished regular games with imputed pregame form, labels and the split; checkpointed."""
-    form = game_jobs.imputed_matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0))
-    games = holdout_games(spark, data_dir).select(
-        "game_id", "home_score", "away_score",
-        (F.col("home_score") > F.col("away_score")).cast("int").alias("home_win"))
-    split = ho.stratified_holdout(holdout_games(spark, data_dir), seed).select("game_id", "is_test")
-    table = (form.join(games, "game_id").join(split, "game_id")
+def model_table_from(plays: DataFrame, games: DataFrame, seed: int = ho.DEFAULT_SEED,
+                     min_plays: int = MIN_PLAYS) -> DataFrame:
+    """Model table from current plays and the current schedule; checkpointed.
+
+    Finished regular games with imputed pregame form, ``home_field``, labels
+    and the seeded split.
+    """
+    panel = team_week.qualified(team_week.team_week_offense(plays), "plays", min_plays)
+    cume_roll = form.prior_form(panel, ["epa_per_play"], kinds=["cume", "roll3"])
+    regular = game_ops.regular_season_games(games)
+    matchup = game_ops.pregame_matchup_form(regular, cume_roll)
+    imputed = game_ops.impute_season_mean(matchup, game_jobs.MATCHUP_FORM_COLUMNS)
+    finished = regular.filter(has_result())
+    labels = finished.select("game_id", "home_score", "away_score",
+                             (F.col("home_score") > F.col("away_score")).cast("int").alias("home_win"))
+    split = ho.stratified_holdout(finished, seed).select("game_id", "is_test")
+    table = (imputed.withColumn("home_field", F.lit(1.0)).join(labels, "game_id").join(split, "game_id")
              .select("game_id", "season", "week", *FEATURES, "home_score", "away_score", "home_win", "is_test"))
     return reliable_checkpoint(table)
 
 
+def model_table(spark: SparkSession, data_dir: str, seed: int = ho.DEFAULT_SEED) -> DataFrame:
+    """Model table from the raw feeds (current versions taken first)."""
+    plays = play_jobs.current_plays(spark, data_dir, play_jobs.OFFENSE_INPUT)
+    games = current.current_games(tables.games(spark, data_dir))
+    return model_table_from(plays, games, seed)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric model inputs per finished regular game, in order, as columns and a vector."""
     table = game_jobs.imputed_matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0))
@@ -377,7 +395,8 @@ def prediction_outcomes(preds: DataFrame, config: str) -> DataFrame:
         preds.select("game_id", "season", "week", "home_score", "away_score", "home_win"))
 
 
-def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               table: DataFrame | None = None) -> DataFrame:
     """Backtests every configuration; writes predictions, metrics, calibration and importances.
 
     The model table is built once, and every configuration's models (points
@@ -386,7 +405,7 @@ def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     tagged by ``model``.
     """
     root = output_dir(spark, out_dir)
-    table = model_table(spark, data_dir)
+    table = table if table is not None else model_table(spark, data_dir)
     seasons = _fold_seasons(table)
     specs = {name: config_specs(config) for name, config in CONFIGS.items()}
     booster = fit_models(table, seasons, [s for group in specs.values() for s in group])

@@ -107,14 +107,16 @@ def comparison_report(predictions: DataFrame) -> DataFrame:
 def build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest, feature build, model grid and comparison report, each stage replacing its outputs.
 
-    Later stages read what the earlier ones wrote: the feature build reads the
-    landed play and schedule tables, so both feeds feed the models.
+    Later stages read what the earlier ones wrote: the feature build and the
+    model table read the landed play and schedule tables, so both feeds feed
+    the models.
     """
     root = output_dir(spark, out_dir)
     landed_plays = landing_jobs.ingest_plays(spark, data_dir, out_dir)
     landed_games = landing_jobs.ingest_schedule(spark, data_dir, out_dir)
     build_features(spark, landed_plays, landed_games, out_dir)
-    predictions = model_jobs.model_grid(spark, data_dir, out_dir)
+    table = model_jobs.model_table_from(landed_plays, landed_games)
+    predictions = model_jobs.model_grid(spark, data_dir, out_dir, table=table)
     report = comparison_report(predictions)
     path = f"{root}/reports/model_comparison"
     tables.write_parquet(report, path)

@@ -24,29 +24,22 @@ SCHEDULE_COLUMNS = ("game_id", "league_id", "season", "week", "game_type", "home
 def canonical_plays(plays: DataFrame, backup: DataFrame, games: DataFrame) -> DataFrame:
     """One row per play_uid from both feeds, preferring the primary feed's current row.
 
-    Both feeds are stacked with a source rank and reduced by one
-    ``groupBy(play_uid)`` taking the max of (rank, revision time, payload): the
-    primary's latest revision wins, otherwise any backup copy (they are
-    identical). One shuffle instead of a dedup, an anti-join and a union.
-    Backup-only rows take ``league_id`` from the current schedule.
+    Backup rows first take ``league_id`` from the current schedule (a join of
+    the smaller feed only). Both feeds are then stacked with a source rank and
+    reduced by one ``groupBy(play_uid)`` taking the max of (rank, revision
+    time, payload): the primary's latest revision wins, otherwise any backup
+    copy (they are identical). The large feed is shuffled once.
     """
     payload = [c for c in CANONICAL_PLAY_COLUMNS if c != "play_uid"]
     primary = plays.select("play_uid", *payload, F.lit(1).alias("_rank"),
                            F.col("ingested_at").alias("_rev"))
-    renamed = rename_backup(backup)
-    secondary = renamed.select("play_uid", *[F.col(c) if c in renamed.columns else
-                                             F.lit(None).cast("string").alias(c) for c in payload],
-                               F.lit(0).alias("_rank"), F.col("source_updated_at").alias("_rev"))
+    leagues = current_games(games, ["game_id", "league_id"]).select("game_id", "league_id")
+    renamed = rename_backup(backup).join(leagues, "game_id", "left")
+    secondary = renamed.select("play_uid", *payload, F.lit(0).alias("_rank"),
+                               F.col("source_updated_at").alias("_rev"))
     winners = latest_by_key(primary.unionByName(secondary), ["play_uid"], ["_rank", "_rev"])
-    leagues = current_games(games, ["game_id", "league_id"]).select(
-        "game_id", F.col("league_id").alias("_game_league"))
-    from_backup = winners.filter(F.col("_rank") == 0).join(leagues, "game_id", "left") \
-        .withColumn("league_id", F.col("_game_league"))
-    from_primary = winners.filter(F.col("_rank") == 1)
-    cols = [*CANONICAL_PLAY_COLUMNS]
-    stacked = (from_primary.select(*cols, F.lit("primary").alias("source"))
-               .unionByName(from_backup.select(*cols, F.lit("backup").alias("source"))))
-    return nulls_for_nans(stacked)
+    source = F.when(F.col("_rank") == 1, F.lit("primary")).otherwise(F.lit("backup"))
+    return nulls_for_nans(winners.select(*CANONICAL_PLAY_COLUMNS, source.alias("source")))
 
 
 def current_schedule(games: DataFrame) -> DataFrame:
