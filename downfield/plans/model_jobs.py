@@ -418,8 +418,9 @@ def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         tables.write_parquet(preds.orderBy("season", "week", "game_id"), path)
         preds = spark.read.parquet(path)
         outcomes = prediction_outcomes(preds, name)
-        tables.write_parquet(fc.accuracy_metrics(outcomes, ["model_name", "season"]),
-                             f"{root}/metrics/{name}/season")
+        season_metrics = fc.accuracy_metrics(outcomes, ["model_name", "season"])
+        tables.write_parquet(season_metrics, f"{root}/metrics/{name}/season")
+        tables.write_csv(season_metrics.coalesce(1), f"{root}/metrics_csv/{name}/season")
         tables.write_parquet(fc.accuracy_metrics(outcomes, ["model_name", "season", "week"]),
                              f"{root}/metrics/{name}/week")
         tables.write_parquet(fc.calibration_bins(outcomes), f"{root}/metrics/{name}/calibration")

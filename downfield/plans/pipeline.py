@@ -88,14 +88,34 @@ def build_game_features(spark: SparkSession, data_dir: str, out_dir: str | None
     return build_features(spark, plays, games, out_dir)
 
 
-def comparison_report(predictions: DataFrame) -> DataFrame:
-    """Season metrics of every backtested configuration, formatted for publication."""
-    outcomes = fc.forecast_outcomes(
-        predictions.select(F.col("model").alias("model_name"), "game_id", "pred_home_points",
-                           "pred_away_points", "pred_home_wp"),
-        predictions.select("game_id", "season", "week", "home_score", "away_score", "home_win").distinct())
-    metrics = fc.accuracy_metrics(outcomes, ["season", "model_name"])
-    return metrics.select(
+# Season-metric columns a report reads from each model's CSV table.
+METRIC_CSV_SCHEMA = ("model_name string, season int, n_games bigint, mae_margin double, mse_margin double, "
+                     "rmse_margin double, mae_home double, mse_home double, mae_away double, mse_away double, "
+                     "brier double, log_loss double")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def comparison_report(spark: SparkSession, metric_dirs: dict[str, str], primary: str) -> DataFrame:
+    """Publication table stacking every model's season metrics read from CSV.
+
+    The primary model's table must exist; other models are skipped when theirs
+    is missing. Errors are written with 2 decimals, probability scores with 3,
+    and an empty metric as 'N/A'.
+    """
+    if not path_exists(spark, metric_dirs[primary]):
+        raise FileNotFoundError(f"season metrics of {primary!r} not found at {metric_dirs[primary]}")
+    stacked = None
+    for name, path in metric_dirs.items():
+        if not path_exists(spark, path):
+            continue
+        part = tables.read_csv(spark, path, METRIC_CSV_SCHEMA).withColumn("model_name", F.lit(name))
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.select(
         "season", "model_name", "n_games",
         fc.fixed_or_na(F.col("mae_margin"), 2).alias("mae_margin"),
         fc.fixed_or_na(F.col("mse_margin"), 2).alias("mse_margin"),
@@ -107,6 +127,8 @@ def comparison_report(predictions: DataFrame) -> DataFrame:
 def build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest, feature build, model grid and comparison report, each stage replacing its outputs.
 
+    The report is built from the season-metric CSV tables the grid wrote.
+
     Later stages read what the earlier ones wrote: the feature build and the
     model table read the landed play and schedule tables, so both feeds feed
     the models.
@@ -116,8 +138,9 @@ def build_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     landed_games = landing_jobs.ingest_schedule(spark, data_dir, out_dir)
     build_features(spark, landed_plays, landed_games, out_dir)
     table = model_jobs.model_table_from(landed_plays, landed_games)
-    predictions = model_jobs.model_grid(spark, data_dir, out_dir, table=table)
-    report = comparison_report(predictions)
+    model_jobs.model_grid(spark, data_dir, out_dir, table=table)
+    metric_dirs = {name: f"{root}/metrics_csv/{name}/season" for name in model_jobs.CONFIGS}
+    report = comparison_report(spark, metric_dirs, primary="poisson")
     path = f"{root}/reports/model_comparison"
     tables.write_parquet(report, path)
     return spark.read.parquet(path).orderBy("season", "model_name")

@@ -50,3 +50,19 @@ def _canonical(spark):
 
     d = data_dir("sf0.01")
     return ingest.canonical_plays(tables.plays(spark, d), tables.backup_plays(spark, d), tables.games(spark, d))
+
+
+def test_report_reads_metric_files(spark, tmp_path):
+    from downfield.plans import pipeline
+    from downfield.sources import tables
+
+    # Invented metric rows for the test.
+    rows = [("poisson", 2021, 10, 6.1049, 70.0, 8.3, 5.0, 40.0, 4.0, 30.0, 0.2501, None)]
+    df = spark.createDataFrame(rows, pipeline.METRIC_CSV_SCHEMA)
+    tables.write_csv(df, str(tmp_path / "p"))
+    dirs = {"poisson": str(tmp_path / "p"), "other": str(tmp_path / "missing")}
+    out = pipeline.comparison_report(spark, dirs, primary="poisson").collect()
+    assert len(out) == 1 and out[0]["mae_margin"] == "6.10" and out[0]["log_loss"] == "N/A"
+    assert out[0]["brier"] == "0.250"
+    with pytest.raises(FileNotFoundError):
+        pipeline.comparison_report(spark, {"poisson": str(tmp_path / "none")}, primary="poisson")
