@@ -62,7 +62,7 @@ def current_games(games: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return latest_by_key(games, ["game_id"], ["updated_at"], wanted)
 
 
-# Older backup-feed column names and their canonical names.
+# Canonical play columns and the older names a feed may deliver instead.
 BACKUP_RENAMES = {
     "season_year": "season",
     "game_week": "week",
@@ -72,11 +72,31 @@ BACKUP_RENAMES = {
     "pass_attempt": "pass",
     "rush_attempt": "rush",
 }
+# Columns filled with a default when a feed has neither the name nor an alias.
+MISSING_DEFAULTS = {"epa": 0.0, "down": None, "ydstogo": None}
+
+
+def conform_columns(plays: DataFrame) -> DataFrame:
+    """Canonical column names, schema-driven.
+
+    An older name is used only when its canonical column is absent; ``epa``
+    defaults to 0.0 and ``down``/``ydstogo`` to NULL when a feed lacks them.
+    """
+    present = set(plays.columns)
+    out = []
+    for c in plays.columns:
+        target = BACKUP_RENAMES.get(c)
+        out.append(F.col(c).alias(target) if target and target not in present else F.col(c))
+    conformed = plays.select(out)
+    for c, default in MISSING_DEFAULTS.items():
+        if c not in conformed.columns:
+            conformed = conformed.withColumn(c, F.lit(default).cast("double"))
+    return conformed
 
 
 def rename_backup(backup: DataFrame) -> DataFrame:
     """Backup rows under canonical names, values unchanged (pass/rush stay 0/1 doubles)."""
-    return backup.select([F.col(c).alias(BACKUP_RENAMES.get(c, c)) for c in backup.columns])
+    return conform_columns(backup)
 
 
 def conform_backup_plays(backup: DataFrame) -> DataFrame:

@@ -66,3 +66,14 @@ def test_report_reads_metric_files(spark, tmp_path):
     assert out[0]["brier"] == "0.250"
     with pytest.raises(FileNotFoundError):
         pipeline.comparison_report(spark, {"poisson": str(tmp_path / "none")}, primary="poisson")
+
+
+def test_conform_columns_prefers_canonical_names(spark):
+    from downfield.operators.current import conform_columns
+
+    # Made-up feed rows for the test: one canonical and one older name for the team.
+    df = spark.createDataFrame([(1, "A", "B", 3.0)], "play_uid long, posteam string, pos_team string, yardline double")
+    out = conform_columns(df)
+    assert out.columns == ["play_uid", "posteam", "pos_team", "yardline_100", "epa", "down", "ydstogo"]
+    row = out.first()
+    assert row["posteam"] == "A" and row["epa"] == 0.0 and row["down"] is None
