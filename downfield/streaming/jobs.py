@@ -46,8 +46,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _upsert_stream(spark: SparkSession, data_dir: str, feed: str, name: str, columns, keys, order,
-                   out_dir: str | None) -> str:
-    """Land a feed stream as a keyed changelog (latest row per key within each batch)."""
+                   out_dir: str | None, schema: str) -> str:
+    """Land a feed stream as a keyed changelog (latest row per key within each batch), compacted periodically."""
     root = st.stream_root(spark, name, data_dir, out_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -55,6 +55,7 @@ def _upsert_stream(spark: SparkSession, data_dir: str, feed: str, name: str, col
         if "epa" in columns:
             rows = st.nan_free(rows, "epa")
         st.write_batch(latest_by_key(rows, keys, order), root, batch_id)
+        st.maybe_compact(spark, root, schema, keys, order, batch_id)
 
     writer = _stream(spark, data_dir, feed).writeStream.foreachBatch(merge)
     st.run_available(writer, f"{root}/_checkpoint")
@@ -64,7 +65,7 @@ def _upsert_stream(spark: SparkSession, data_dir: str, feed: str, name: str, col
 def stream_play_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current play table maintained from the play stream, upserted by play_uid."""
     root = _upsert_stream(spark, data_dir, "plays", "play_upsert", PLAY_UPSERT_COLUMNS, ["play_uid"],
-                          ["ingested_at"], out_dir)
+                          ["ingested_at"], out_dir, PLAY_UPSERT_SCHEMA)
     view = st.current_view(spark, root, PLAY_UPSERT_SCHEMA, ["play_uid"], ["ingested_at"])
     return view.select(*PLAY_UPSERT_COLUMNS)
 
@@ -72,7 +73,7 @@ def stream_play_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_schedule_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current schedule maintained from the game-revision stream; older revisions never win."""
     root = _upsert_stream(spark, data_dir, "games", "schedule_upsert", SCHEDULE_COLUMNS, ["game_id"],
-                          ["updated_at"], out_dir)
+                          ["updated_at"], out_dir, SCHEDULE_SCHEMA)
     view = st.current_view(spark, root, SCHEDULE_SCHEMA, ["game_id"], ["updated_at"])
     return view.select("game_id", "status", "home_score", "away_score", "updated_at")
 
@@ -167,9 +168,9 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str, out_dir: str | N
     forecast counts.
     """
     games_root = _upsert_stream(spark, data_dir, "games", "scoring_games", SCHEDULE_COLUMNS, ["game_id"],
-                                ["updated_at"], out_dir)
+                                ["updated_at"], out_dir, SCHEDULE_SCHEMA)
     fc_root = _upsert_stream(spark, data_dir, "forecasts", "scoring_forecasts", fc.FORECAST_COLUMNS,
-                             ["forecast_id"], ["issued_at"], out_dir)
+                             ["forecast_id"], ["issued_at"], out_dir, FORECAST_SCHEMA)
     games = st.current_view(spark, games_root, SCHEDULE_SCHEMA, ["game_id"], ["updated_at"])
     forecasts = st.current_view(spark, fc_root, FORECAST_SCHEMA, ["forecast_id"], ["issued_at"])
     selected = fc.latest_forecasts(forecasts, games)

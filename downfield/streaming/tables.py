@@ -4,8 +4,10 @@ Spark's built-in Parquet sink only appends, so a keyed upsert is kept as
 a changelog: each micro-batch writes its reduced rows to its own
 ``batch=<id>`` folder (replaying a batch after a failure overwrites the same
 folder, so nothing is counted twice), and the current table is the latest row
-per key across the changelog, reduced with a map-side-combined ``groupBy``.
-Small aggregate tables are instead rewritten as a new version per batch.
+per key across the newest snapshot and the batches after it, reduced with a
+map-side-combined ``groupBy``. Every few batches the view is written as a new
+snapshot, so reads never scan the whole history. Small aggregate tables are
+instead rewritten as a new version per batch.
 """
 
 from __future__ import annotations
@@ -31,51 +33,65 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id:012d}")
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[str]:
+def _committed(spark: SparkSession, root: str, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of committed sub-folders ``<prefix><number>`` under ``root/folder``, ascending."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/changes")
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
     out = []
     for status in fs.listStatus(path):
         child = status.getPath()
-        if child.getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            out.append(child.toString())
+        name = child.getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            out.append((int(name[len(prefix):]), child.toString()))
     return sorted(out)
 
 
-def read_changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed micro-batch rows (an empty frame before the first batch)."""
-    paths = _committed_batches(spark, root)
+def read_changes(spark: SparkSession, root: str, schema: str, through: int | None = None) -> DataFrame:
+    """Rows of the latest compacted snapshot plus every committed batch after it.
+
+    ``through`` limits the view to batches up to that id (used while compacting).
+    """
+    snapshots = [s for s in _committed(spark, root, "snapshots", "upto=") if through is None or s[0] <= through]
+    start, paths = -1, []
+    if snapshots:
+        start = snapshots[-1][0]
+        paths.append(snapshots[-1][1])
+    paths += [p for n, p in _committed(spark, root, "changes", "batch=")
+              if n > start and (through is None or n <= through)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def current_view(spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The maintained table: the latest row per key across every committed batch."""
-    return latest_by_key(read_changes(spark, root, schema), keys, order)
+def current_view(spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str],
+                 through: int | None = None) -> DataFrame:
+    """The maintained table: the latest row per key across the snapshot and later batches."""
+    return latest_by_key(read_changes(spark, root, schema, through), keys, order)
+
+
+COMPACT_EVERY = 8
+
+
+def maybe_compact(spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str],
+                  batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Every ``every`` batches, fold the snapshot and the batches since into a new snapshot.
+
+    The snapshot for a batch id is a pure function of committed batches up to
+    it, so a replayed batch rewrites the same snapshot.
+    """
+    if (batch_id + 1) % every:
+        return
+    view = current_view(spark, root, schema, keys, order, through=batch_id)
+    view.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id:012d}")
 
 
 def latest_version(spark: SparkSession, root: str, before: int) -> str | None:
     """Path of the newest committed aggregate version older than batch ``before``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/versions")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        child = status.getPath()
-        name = child.getName()
-        if not name.startswith("v="):
-            continue
-        v = int(name[2:])
-        if v < before and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            if best is None or v > best[0]:
-                best = (v, child.toString())
-    return best[1] if best else None
+    older = [p for v, p in _committed(spark, root, "versions", "v=") if v < before]
+    return older[-1] if older else None
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:

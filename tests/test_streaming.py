@@ -41,3 +41,20 @@ def test_new_file_is_merged_incrementally(spark):
     full = jobs.stream_team_week_offense(spark, work, out_dir=out)
     whole = jobs.stream_team_week_offense(spark, data_dir("sf0.01"), out_dir=os.path.join(work, "out2"))
     assert_same_rows(full, whole.toPandas(), tol=1e-9)
+
+
+def test_many_batches_compact_into_snapshots(spark):
+    """A feed of ten files streams as ten batches; snapshots fold them without changing the table."""
+    from downfield.plans import sql as reference_sql
+    from downfield.streaming import tables as st
+    from tests.conftest import duck_for
+
+    work = tempfile.mkdtemp(prefix="stream-many-")
+    source = spark.read.parquet(os.path.join(data_dir("sf0.01"), "plays.parquet"))
+    source.repartition(10, "play_uid").write.mode("overwrite").parquet(os.path.join(work, "plays.parquet"))
+    out = os.path.join(work, "out")
+    got = jobs.stream_play_upsert(spark, work, out_dir=out)
+    root = st.stream_root(spark, "play_upsert", work, out)
+    assert os.path.isdir(os.path.join(root.replace("file:", ""), "snapshots"))
+    want = duck_for(data_dir("sf0.01")).execute(reference_sql.load("stream_play_upsert")).df()
+    assert_same_rows(got, want)
