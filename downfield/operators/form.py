@@ -46,7 +46,7 @@ def ewm_of_prior(history: Column, field: str, alpha: float = EWM_ALPHA) -> Colum
 
 
 def prior_form(panel: DataFrame, measures: Sequence[str], kinds: Sequence[str] = ("cume", "roll3", "ewm"),
-               keys: Sequence[str] = ("season", "week", "team"), entity: str = "team") -> DataFrame:
+               entity: str = "team") -> DataFrame:
     """Adds ``<kind>_<measure>`` columns for each requested kind and measure.
 
     cume: mean of all earlier non-null values; roll3: mean of the non-null

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from downfield.operators import current, form, games as game_ops, opponent, screen, team_week
 from downfield.plans import play_jobs
