@@ -49,15 +49,23 @@ def opponent_adjusted_epa(plays: DataFrame) -> DataFrame:
     off_adj = F.col("game_epa") - F.coalesce(F.col("def_prior") - F.col("league_prior"), F.lit(0.0))
     def_adj = F.col("game_epa") - F.coalesce(F.col("off_prior") - F.col("league_prior"), F.lit(0.0))
     offense = games.select("season", "week", F.col("posteam").alias("team"),
-                           F.col("game_epa").alias("o_raw"), off_adj.alias("o_adj"))
+                           F.col("game_epa").alias("raw"), off_adj.alias("adj"))
     defense = games.select("season", "week", F.col("defteam").alias("team"),
-                           F.col("game_epa").alias("d_raw"), def_adj.alias("d_adj"))
-    w = before("team")
-    off_form = offense.select("season", "week", "team",
-                              F.avg("o_raw").over(w).alias("off_epa"), F.avg("o_adj").over(w).alias("adj_off_epa"),
-                              F.count("o_raw").over(w).alias("off_games"))
-    def_form = defense.select("season", "week", "team",
-                              F.avg("d_raw").over(w).alias("def_epa"), F.avg("d_adj").over(w).alias("adj_def_epa"))
+                           F.col("game_epa").alias("raw"), def_adj.alias("adj"))
+    off_form = _prior_game_means(offense, "off")
+    def_form = _prior_game_means(defense, "def")
     return (off_form.join(def_form, ["season", "week", "team"], "full")
             .select("season", "week", "team", "off_epa", "adj_off_epa", "def_epa", "adj_def_epa",
-                    F.coalesce("off_games", F.lit(0)).alias("prior_games")))
+                    F.coalesce("off_games", F.lit(0)).cast("long").alias("prior_games")))
+
+
+def _prior_game_means(games: DataFrame, side: str) -> DataFrame:
+    """Per (season, week, team): means over the team's games of earlier weeks, each game weighted once."""
+    weekly = games.groupBy("season", "week", "team").agg(
+        F.sum("raw").alias("rs"), F.count("raw").alias("rn"), F.sum("adj").alias("as_"),
+        F.count("adj").alias("an"), F.count(F.lit(1)).alias("g"))
+    w = before("team")
+    return weekly.select(
+        "season", "week", "team",
+        _prior("rs", "rn", w).alias(f"{side}_epa"), _prior("as_", "an", w).alias(f"adj_{side}_epa"),
+        F.coalesce(F.sum("g").over(w), F.lit(0)).alias(f"{side}_games"))
