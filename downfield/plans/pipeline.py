@@ -43,12 +43,27 @@ def team_blocks(plays: DataFrame, min_plays: int = play_jobs.MIN_PLAYS) -> tuple
     return baseline, offense, defense
 
 
-def game_features(plays: DataFrame, games: DataFrame, min_plays: int = play_jobs.MIN_PLAYS) -> tuple[DataFrame, DataFrame]:
-    """(baseline, wide game table): one row per regular game, imputed by season mean."""
+FORM_PREFIXES = ("cume_", "roll3_", "ewm_")
+
+
+def game_features(plays: DataFrame, games: DataFrame, min_plays: int = play_jobs.MIN_PLAYS,
+                  feature_set: str = "all") -> tuple[DataFrame, DataFrame]:
+    """(baseline, wide game table): one row per regular game, imputed by season mean.
+
+    ``feature_set='all'`` carries both teams' same-week statistics as well as
+    their prior form (103 columns). Same-week statistics describe the game
+    being predicted, so ``'pregame'`` keeps only prior form and ``home_field``
+    for models that must not see the result.
+    """
+    if feature_set not in ("all", "pregame"):
+        raise ValueError("feature_set must be 'all' or 'pregame'")
     baseline, offense, defense = team_blocks(plays, min_plays)
     regular = game_ops.regular_season_games(games)
     off_cols = list(OFFENSE_BLOCK)
     def_cols = [DEFENSE_RENAMES.get(c, c) for c in DEFENSE_BLOCK]
+    if feature_set == "pregame":
+        off_cols = [c for c in off_cols if c.startswith(FORM_PREFIXES)]
+        def_cols = [c for c in def_cols if c.startswith(FORM_PREFIXES)]
     wide = game_ops.attach_sides(regular, offense, off_cols, prefix_fmt="{side}_off_{col}")
     wide = game_ops.attach_sides(wide, defense, def_cols, prefix_fmt="{side}_def_{col}")
     wide = wide.withColumn("home_field", F.lit(1.0))
@@ -63,10 +78,10 @@ def candidate_features(table: DataFrame) -> list[str]:
 
 
 def build_features(spark: SparkSession, plays: DataFrame, games: DataFrame, out_dir: str | None = None,
-                   min_correlation: float = 0.35, k: int = 6) -> DataFrame:
+                   min_correlation: float = 0.35, k: int = 6, feature_set: str = "all") -> DataFrame:
     """Writes baseline, game features, correlations and the slim table; returns the game features."""
     root = output_dir(spark, out_dir)
-    baseline, features = game_features(plays, games)
+    baseline, features = game_features(plays, games, feature_set=feature_set)
     tables.write_parquet(baseline, f"{root}/features/expected_pass_table")
     features = reliable_checkpoint(features)
     tables.write_parquet(features, f"{root}/features/game_features")

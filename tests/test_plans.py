@@ -77,3 +77,21 @@ def test_conform_columns_prefers_canonical_names(spark):
     assert out.columns == ["play_uid", "posteam", "pos_team", "yardline_100", "epa", "down", "ydstogo"]
     row = out.first()
     assert row["posteam"] == "A" and row["epa"] == 0.0 and row["down"] is None
+
+
+def test_feature_table_shapes(spark):
+    from downfield.operators import current
+    from downfield.plans import pipeline
+    from downfield.sources import tables
+
+    d = data_dir("sf0.01")
+    plays = play_jobs.current_plays(spark, d, play_jobs.PANEL_INPUT)
+    games = current.current_games(tables.games(spark, d))
+    _, full = pipeline.game_features(plays, games)
+    _, pre = pipeline.game_features(plays, games, feature_set="pregame")
+    assert len(full.columns) == 103
+    assert all(c.startswith(("home_", "away_")) and any(p in c for p in pipeline.FORM_PREFIXES) or
+               c in pipeline.ID_COLUMNS or c == "home_field" for c in pre.columns)
+    assert len(pre.columns) == 8 + 2 * (18 + 12) + 1
+    candidates = pipeline.candidate_features(full)
+    assert len(candidates) == 94 + 1
