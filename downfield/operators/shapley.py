@@ -11,10 +11,16 @@ model), and only per-(model, feature) sums leave each task.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _subset_value(tree: dict, nid: int, X: np.ndarray, mask: int) -> np.ndarray:

@@ -8,9 +8,11 @@ a replayed micro-batch rewrites only its own output.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -21,6 +23,10 @@ from downfield.sources import schemas
 from downfield.sources.tables import table_path
 from downfield.streaming import tables as st
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PLAY_UPSERT_COLUMNS = ("play_uid", "game_id", "season", "week", "posteam", "defteam", "play_type", "epa",
                        "ingested_at")
 PLAY_UPSERT_SCHEMA = ("play_uid bigint, game_id string, season int, week int, posteam string, defteam string, "
