@@ -97,10 +97,11 @@ def model_table(spark: SparkSession, data_dir: str, seed: int = ho.DEFAULT_SEED)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric model inputs per finished regular game, in order, as columns and a vector."""
+    """Numeric model inputs per finished regular game, keyed by game_id: the inputs in order, as columns
+    and as one vector. No identifier or label enters the inputs."""
     table = game_jobs.imputed_matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0))
     scored = holdout_games(spark, data_dir).select("game_id")
-    rows = table.join(scored, "game_id").select("game_id", "season", "week", *FEATURES)
+    rows = table.join(scored, "game_id").select("game_id", *FEATURES)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     assembled = assembler.transform(rows)
     return assembled.withColumn("feature_vector", vector_to_array("features")).drop("features")
