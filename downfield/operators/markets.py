@@ -204,23 +204,29 @@ def price_solved(markets: DataFrame, method: str, margin: float = DEFAULT_MARGIN
     lo, hi, at_zero = SOLVER_BRACKETS[method]
     rows = priceable(markets, margin)
     ok_rows = rows.filter(F.col("status") == "ok").select("market_id", "n", "p")
-    if margin == 0:
-        params = ok_rows.select("market_id").distinct().withColumn("theta", F.lit(at_zero))
-    else:
-        small = ok_rows.filter(F.col("n") <= array_limit)
-        params = (small.groupBy("market_id").agg(F.collect_list("p").alias("_probs"))
-                  .select("market_id", _bisect_array(method, F.col("_probs"), lo, hi, margin,
-                                                     gross_margin).alias("theta")))
-        large = ok_rows.filter(F.col("n") > array_limit)
-        if large.limit(1).count() > 0:
-            large = reliable_checkpoint(large)
-            params = params.unionByName(_grid_solve(method, large, lo, hi, margin, gross_margin))
-    if method == "shin":
-        totals = ok_rows.join(params, "market_id").groupBy("market_id").agg(
-            F.sum(_term("shin", F.col("p"), F.col("theta"))).alias("_total"))
-        params = params.join(totals, "market_id", "left")
-    else:
-        params = params.withColumn("_total", F.lit(None).cast("double"))
+    small = ok_rows.filter(F.col("n") <= array_limit)
+    grouped = small.groupBy("market_id").agg(F.collect_list("p").alias("_probs"))
+    theta = F.lit(float(at_zero)) if margin == 0 else _bisect_array(
+        method, F.col("_probs"), lo, hi, margin, gross_margin)
+    params = grouped.select("market_id", theta.alias("theta"), "_probs")
+    # Shin's implied probabilities also need the market total of y at the root.
+    total = (F.aggregate(F.col("_probs"), F.lit(0.0), lambda acc, q: acc + _term("shin", q, F.col("theta")))
+             if method == "shin" else F.lit(None).cast("double"))
+    params = params.select("market_id", "theta", total.alias("_total"))
+    large = ok_rows.filter(F.col("n") > array_limit)
+    if large.limit(1).count() > 0:
+        large = reliable_checkpoint(large)
+        if margin == 0:
+            solved = large.select("market_id").distinct().withColumn("theta", F.lit(float(at_zero)))
+        else:
+            solved = _grid_solve(method, large, lo, hi, margin, gross_margin)
+        if method == "shin":
+            totals = large.join(solved, "market_id").groupBy("market_id").agg(
+                F.sum(_term("shin", F.col("p"), F.col("theta"))).alias("_total"))
+            solved = solved.join(totals, "market_id", "left")
+        else:
+            solved = solved.withColumn("_total", F.lit(None).cast("double"))
+        params = params.unionByName(solved)
     priced = rows.join(params, "market_id", "left")
     solved = (F.col("status") == "ok") & F.col("theta").isNotNull()
     status = (F.when(F.col("status") != "ok", F.lit("invalid"))
