@@ -109,6 +109,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POINTS_TARGETS = (("home", "home_score"), ("away", "away_score"))
 
+# Smallest hessian sum per classifier leaf. A logistic row weighs at most 0.25,
+# so 10 means at least 40 games per leaf: depth-4 trees on a season's ~150
+# training games otherwise fit noise and lose to the constant home-win rate.
+WIN_MIN_CHILD_HESSIAN = 10.0
+
 
 def booster_params(kind: str) -> boosting.BoostParams:
     """Shared settings: 50 rounds, learning rate 0.03, 0.8 row and column sampling, L2 1, seed 42."""
@@ -117,7 +122,7 @@ def booster_params(kind: str) -> boosting.BoostParams:
     if kind == "squared":
         return boosting.BoostParams(loss="squared", max_depth=2)
     if kind == "win":
-        return boosting.BoostParams(loss="logistic", max_depth=4)
+        return boosting.BoostParams(loss="logistic", max_depth=4, min_child_weight=WIN_MIN_CHILD_HESSIAN)
     raise ValueError(kind)
 
 
