@@ -1,0 +1,53 @@
+"""Held-out accuracy of the season backtest on the largest test tables.
+
+Points: mean Poisson deviance on each season's test games (week 1 excluded,
+since those games get fixed neutral priors by rule) against predicting the
+season's training mean; pooled over seasons the model must be better, and no
+season may be worse by more than 0.5%. Win probability: per season, the Brier
+score on all test games must not exceed that of the training home-win rate.
+Only seasons with at least 100 training games are judged.
+"""
+
+from __future__ import annotations
+
+import math
+
+from downfield.plans import model_jobs
+from tests.conftest import data_dir
+
+
+def deviance(y: float, mu: float) -> float:
+    mu = max(mu, 1e-9)
+    return 2 * ((y * math.log(y / mu) if y > 0 else 0.0) - (y - mu))
+
+
+def test_backtest_beats_training_constants(spark):
+    folder = data_dir("sf0.1")
+    table = model_jobs.model_table(spark, folder)
+    rows = table.collect()
+    result = model_jobs.run_backtest(spark, folder, model_jobs.CONFIGS["poisson"], table=table)
+    preds = {r["game_id"]: r for r in result.predictions.collect()}
+    pooled = {"home": [0.0, 0.0], "away": [0.0, 0.0]}
+    judged = 0
+    for season in sorted({r["season"] for r in rows}):
+        train = [r for r in rows if r["season"] == season and not r["is_test"]]
+        test = [r for r in rows if r["season"] == season and r["is_test"]]
+        if len(train) < 100 or not test:
+            continue
+        judged += 1
+        later = [r for r in test if r["week"] != 1]
+        for side in ("home", "away"):
+            label = f"{side}_score"
+            mean = sum(r[label] for r in train) / len(train)
+            model = sum(deviance(r[label], preds[r["game_id"]][f"pred_{side}_points"]) for r in later)
+            const = sum(deviance(r[label], mean) for r in later)
+            pooled[side][0] += model
+            pooled[side][1] += const
+            assert model <= const * 1.005, (season, side, model / len(later), const / len(later))
+        rate = sum(r["home_win"] for r in train) / len(train)
+        brier = sum((preds[r["game_id"]]["pred_home_wp"] - r["home_win"]) ** 2 for r in test) / len(test)
+        base = sum((rate - r["home_win"]) ** 2 for r in test) / len(test)
+        assert brier <= base, (season, brier, base)
+    assert judged >= 3
+    for side, (model, const) in pooled.items():
+        assert model < const, side
