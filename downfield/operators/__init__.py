@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators: dedup, panels, form, games, screening, models, markets, quality."""

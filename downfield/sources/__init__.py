@@ -1,0 +1 @@
+"""Feed schemas, readers and writers, and the landing of the raw feeds."""
