@@ -18,6 +18,7 @@ from downfield.operators import forecasts as fc
 from downfield.plans import landing_jobs, model_jobs, play_jobs
 from downfield.session import output_dir, reliable_checkpoint
 from downfield.sources import tables
+from downfield.sources.schemas import EXCLUSION_FLAGS
 
 OFFENSE_BLOCK = ("plays", "epa_per_play", "pass_plays", "rush_plays", "pass_epa", "rush_epa", "pass_rate",
                  "exp_pass_rate", "proe", "rroe",
@@ -28,12 +29,22 @@ DEFENSE_RENAMES = {"epa_per_play_def": "epa_per_play", "pass_epa_def": "pass_epa
 DEFENSE_BLOCK = ("plays_def", "epa_per_play_def", "pass_plays_def", "rush_plays_def", "pass_epa_def",
                  "rush_epa_def", "pass_rate_def",
                  *[f"{k}_{m}" for k in ("cume", "roll3", "ewm") for m in team_week.DEFENSE_FORM_MEASURES])
+# Play columns the validity flag reads.
+VALIDITY_INPUT = ("season_type", "play_type", *EXCLUSION_FLAGS)
 ID_COLUMNS = ("season", "week", "home_team", "away_team", "home_score", "away_score", "game_type", "game_id")
 
 
-def team_blocks(plays: DataFrame, min_plays: int = play_jobs.MIN_PLAYS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(baseline, offense block, defense block) from current plays."""
+def team_blocks(plays: DataFrame, min_plays: int = play_jobs.MIN_PLAYS,
+                valid_only: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(baseline, offense block, defense block) from current plays.
+
+    The situational baseline always uses every play. With ``valid_only`` the
+    team-week panels count only valid modelling plays (regular season,
+    scrimmage, no exclusion flag); ``plays`` must then carry the flag inputs.
+    """
     baseline = play_ops.expected_pass_table(plays)
+    if valid_only:
+        plays = plays.filter(play_ops.valid_play_expr())
     offense = team_week.qualified(team_week.team_week_offense_with_expected(plays, baseline), "plays", min_plays)
     offense = form.prior_form(offense, team_week.OFFENSE_FORM_MEASURES).select("season", "week", "team",
                                                                                *OFFENSE_BLOCK)
@@ -47,7 +58,7 @@ FORM_PREFIXES = ("cume_", "roll3_", "ewm_")
 
 
 def game_features(plays: DataFrame, games: DataFrame, min_plays: int = play_jobs.MIN_PLAYS,
-                  feature_set: str = "all") -> tuple[DataFrame, DataFrame]:
+                  feature_set: str = "all", valid_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """(baseline, wide game table): one row per regular game, imputed by season mean.
 
     ``feature_set='all'`` carries both teams' same-week statistics as well as
@@ -57,7 +68,7 @@ def game_features(plays: DataFrame, games: DataFrame, min_plays: int = play_jobs
     """
     if feature_set not in ("all", "pregame"):
         raise ValueError("feature_set must be 'all' or 'pregame'")
-    baseline, offense, defense = team_blocks(plays, min_plays)
+    baseline, offense, defense = team_blocks(plays, min_plays, valid_only)
     regular = game_ops.regular_season_games(games)
     off_cols = list(OFFENSE_BLOCK)
     def_cols = [DEFENSE_RENAMES.get(c, c) for c in DEFENSE_BLOCK]
@@ -78,10 +89,11 @@ def candidate_features(table: DataFrame) -> list[str]:
 
 
 def build_features(spark: SparkSession, plays: DataFrame, games: DataFrame, out_dir: str | None = None,
-                   min_correlation: float = 0.35, k: int = 6, feature_set: str = "all") -> DataFrame:
+                   min_correlation: float = 0.35, k: int = 6, feature_set: str = "all",
+                   valid_only: bool = False) -> DataFrame:
     """Writes baseline, game features, correlations and the slim table; returns the game features."""
     root = output_dir(spark, out_dir)
-    baseline, features = game_features(plays, games, feature_set=feature_set)
+    baseline, features = game_features(plays, games, feature_set=feature_set, valid_only=valid_only)
     tables.write_parquet(baseline, f"{root}/features/expected_pass_table")
     features = reliable_checkpoint(features)
     tables.write_parquet(features, f"{root}/features/game_features")
@@ -96,11 +108,13 @@ def build_features(spark: SparkSession, plays: DataFrame, games: DataFrame, out_
     return spark.read.parquet(f"{root}/features/game_features")
 
 
-def build_game_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_game_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        valid_only: bool = False) -> DataFrame:
     """Whole feature build from the raw feeds: baseline, wide game table, correlations, slim table."""
-    plays = play_jobs.current_plays(spark, data_dir, play_jobs.PANEL_INPUT)
+    columns = play_jobs.PANEL_INPUT + (VALIDITY_INPUT if valid_only else ())
+    plays = play_jobs.current_plays(spark, data_dir, columns)
     games = current.current_games(tables.games(spark, data_dir))
-    return build_features(spark, plays, games, out_dir)
+    return build_features(spark, plays, games, out_dir, valid_only=valid_only)
 
 
 # Season-metric columns a report reads from each model's CSV table.

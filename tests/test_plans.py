@@ -95,3 +95,21 @@ def test_feature_table_shapes(spark):
     assert len(pre.columns) == 8 + 2 * (18 + 12) + 1
     candidates = pipeline.candidate_features(full)
     assert len(candidates) == 94 + 1
+
+
+def test_valid_only_panels_count_fewer_plays(spark):
+    from downfield.operators import current
+    from downfield.plans import pipeline
+    from downfield.sources import tables
+
+    d = data_dir("sf0.01")
+    plays = play_jobs.current_plays(spark, d, play_jobs.PANEL_INPUT + pipeline.VALIDITY_INPUT)
+    _, all_off, _ = pipeline.team_blocks(plays, min_plays=1)
+    _, valid_off, _ = pipeline.team_blocks(plays, min_plays=1, valid_only=True)
+    total = {(r["season"], r["week"], r["team"]): r["plays"] for r in all_off.collect()}
+    valid = {(r["season"], r["week"], r["team"]): r["plays"] for r in valid_off.collect()}
+    assert valid and all(v <= total[k] for k, v in valid.items())
+    assert sum(valid.values()) < sum(total.values())
+    games = current.current_games(tables.games(spark, d))
+    _, table = pipeline.game_features(plays, games, valid_only=True)
+    assert len(table.columns) == 103
