@@ -5,7 +5,7 @@ since those games get fixed neutral priors by rule) against predicting the
 season's training mean; pooled over seasons the model must be better, and no
 season may be worse by more than 0.5%. Win probability: per season, the Brier
 score on all test games must not exceed that of the training home-win rate.
-Only seasons with at least 100 training games are judged.
+Only seasons with at least 100 training games are scored.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ def test_backtest_beats_training_constants(spark):
     result = model_jobs.run_backtest(spark, folder, model_jobs.CONFIGS["poisson"], table=table)
     preds = {r["game_id"]: r for r in result.predictions.collect()}
     pooled = {"home": [0.0, 0.0], "away": [0.0, 0.0]}
-    judged = 0
+    scored_seasons = 0
     for season in sorted({r["season"] for r in rows}):
         train = [r for r in rows if r["season"] == season and not r["is_test"]]
         test = [r for r in rows if r["season"] == season and r["is_test"]]
         if len(train) < 100 or not test:
             continue
-        judged += 1
+        scored_seasons += 1
         later = [r for r in test if r["week"] != 1]
         for side in ("home", "away"):
             label = f"{side}_score"
@@ -48,6 +48,6 @@ def test_backtest_beats_training_constants(spark):
         brier = sum((preds[r["game_id"]]["pred_home_wp"] - r["home_win"]) ** 2 for r in test) / len(test)
         base = sum((rate - r["home_win"]) ** 2 for r in test) / len(test)
         assert brier <= base, (season, brier, base)
-    assert judged >= 3
+    assert scored_seasons >= 3
     for side, (model, const) in pooled.items():
         assert model < const, side
