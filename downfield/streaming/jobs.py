@@ -8,14 +8,9 @@ a replayed micro-batch rewrites only its own output.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from downfield.operators import forecasts as fc
 from downfield.operators.current import latest_by_key
@@ -23,10 +18,6 @@ from downfield.sources import schemas
 from downfield.sources.tables import table_path
 from downfield.streaming import tables as st
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PLAY_UPSERT_COLUMNS = ("play_uid", "game_id", "season", "week", "posteam", "defteam", "play_type", "epa",
                        "ingested_at")
 PLAY_UPSERT_SCHEMA = ("play_uid bigint, game_id string, season int, week int, posteam string, defteam string, "
@@ -84,74 +75,72 @@ def stream_schedule_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     return view.select("game_id", "status", "home_score", "away_score", "updated_at")
 
 
-# Per-play contribution to the team-week sums, and its retraction when superseded.
-DELTA_SCHEMA = ("season int, week int, team string, sign int, has_epa int, epa double, "
-                "is_pass int, is_rush int")
-PLAY_STATE_SCHEMA = ("ingested_at timestamp_ntz, season int, week int, team string, has_epa int, epa double, "
-                     "is_pass int, is_rush int")
-
-
-def _contribution_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per play_uid: emit -old +new when a later revision arrives; copies and older ones emit nothing."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    latest = rows.sort_values("ingested_at", kind="stable").iloc[-1]
-    out = []
-    if state.exists:
-        old = state.get
-        if latest["ingested_at"] <= old[0]:
-            return
-        out.append((old[1], old[2], old[3], -1, old[4], old[5], old[6], old[7]))
-    new = (int(latest["season"]), int(latest["week"]), latest["team"], int(latest["has_epa"]),
-           float(latest["epa"]), int(latest["is_pass"]), int(latest["is_rush"]))
-    out.append((new[0], new[1], new[2], 1, *new[3:]))
-    state.update((latest["ingested_at"], *new))
-    yield pd.DataFrame(out, columns=["season", "week", "team", "sign", "has_epa", "epa", "is_pass", "is_rush"])
-
-
+# Counted version of each play: what its contribution to the team-week sums is.
+COUNTED_SCHEMA = ("play_uid bigint, ingested_at timestamp_ntz, season int, week int, team string, has_epa int, "
+                  "epa double, is_pass int, is_rush int")
+CONTRIBUTION = ("season", "week", "team", "has_epa", "epa", "is_pass", "is_rush")
 SUMS_SCHEMA = ("season int, week int, team string, plays bigint, epa_n bigint, epa_sum double, pass_plays bigint, "
                "rush_plays bigint, pass_n bigint, pass_sum double, rush_n bigint, rush_sum double")
 
 
+def _team_week_deltas(changes: DataFrame) -> DataFrame:
+    """Signed contributions summed per (season, week, team)."""
+    s, e = F.col("sign"), F.col("has_epa")
+    return changes.groupBy("season", "week", "team").agg(
+        F.sum(s).cast("long").alias("plays"), F.sum(s * e).cast("long").alias("epa_n"),
+        F.sum(s * e * F.col("epa")).alias("epa_sum"),
+        F.sum(s * F.col("is_pass")).cast("long").alias("pass_plays"),
+        F.sum(s * F.col("is_rush")).cast("long").alias("rush_plays"),
+        F.sum(s * e * F.col("is_pass")).cast("long").alias("pass_n"),
+        F.sum(s * e * F.col("is_pass") * F.col("epa")).alias("pass_sum"),
+        F.sum(s * e * F.col("is_rush")).cast("long").alias("rush_n"),
+        F.sum(s * e * F.col("is_rush") * F.col("epa")).alias("rush_sum"))
+
+
 def stream_team_week_offense(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Team-week offense kept current from the play stream, corrections and late plays included.
 
-    A stateful operator keyed by play_uid remembers the counted version of
-    each play and emits a retraction plus the new contribution when a later
-    revision arrives. Each micro-batch adds those signed contributions to the
-    team-week sums and writes the next version of the aggregate table.
+    Each micro-batch reduces its rows to the latest version per play and joins
+    them to the versions already counted (the play changelog as of the
+    previous batch). A play seen for the first time adds its contribution; a
+    later revision retracts the counted version and adds the new one; copies
+    and older revisions change nothing. The signed contributions are summed
+    per team-week and added to the previous version of the aggregate table.
+    Everything runs as JVM-side joins and aggregations, and every read is
+    bounded to earlier batch ids, so a replayed batch gives the same result.
     """
     root = st.stream_root(spark, "team_week_offense", data_dir, out_dir)
+    epa = F.when(F.isnan("epa"), F.lit(None).cast("double")).otherwise(F.col("epa"))
     plays = _stream(spark, data_dir, "plays").select(
         "play_uid", "ingested_at", "season", "week", F.col("posteam").alias("team"),
-        F.when(F.isnan("epa"), None).otherwise(F.col("epa")).alias("_epa"), "pass", "rush")
-    plays = plays.select(
-        "play_uid", "ingested_at", "season", "week", "team",
-        F.col("_epa").isNotNull().cast("int").alias("has_epa"), F.coalesce("_epa", F.lit(0.0)).alias("epa"),
+        epa.isNotNull().cast("int").alias("has_epa"), F.coalesce(epa, F.lit(0.0)).alias("epa"),
         F.coalesce(F.col("pass") == 1, F.lit(False)).cast("int").alias("is_pass"),
         F.coalesce(F.col("rush") == 1, F.lit(False)).cast("int").alias("is_rush"))
-    changes = plays.groupBy("play_uid").applyInPandasWithState(
-        _contribution_changes, DELTA_SCHEMA, PLAY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s, e = F.col("sign"), F.col("has_epa")
-        deltas = batch.groupBy("season", "week", "team").agg(
-            F.sum(s).alias("plays"), F.sum(s * e).alias("epa_n"), F.sum(s * e * F.col("epa")).alias("epa_sum"),
-            F.sum(s * F.col("is_pass")).alias("pass_plays"), F.sum(s * F.col("is_rush")).alias("rush_plays"),
-            F.sum(s * e * F.col("is_pass")).alias("pass_n"),
-            F.sum(s * e * F.col("is_pass") * F.col("epa")).alias("pass_sum"),
-            F.sum(s * e * F.col("is_rush")).alias("rush_n"),
-            F.sum(s * e * F.col("is_rush") * F.col("epa")).alias("rush_sum"))
-        previous = st.empty_if_none(spark, st.latest_version(spark, root, batch_id), SUMS_SCHEMA)
+        latest = latest_by_key(batch, ["play_uid"], ["ingested_at"])
+        counted = st.current_view(spark, root, COUNTED_SCHEMA, ["play_uid"], ["ingested_at"],
+                                  through=batch_id - 1)
+        previous = counted.select("play_uid", F.col("ingested_at").alias("_prev_at"),
+                                  *[F.col(c).alias(f"_prev_{c}") for c in CONTRIBUTION])
+        newer = (latest.join(previous, "play_uid", "left")
+                 .filter(F.col("_prev_at").isNull() | (F.col("ingested_at") > F.col("_prev_at")))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        additions = newer.select(*CONTRIBUTION, F.lit(1).alias("sign"))
+        retractions = newer.filter(F.col("_prev_at").isNotNull()).select(
+            *[F.col(f"_prev_{c}").alias(c) for c in CONTRIBUTION], F.lit(-1).alias("sign"))
+        deltas = _team_week_deltas(additions.unionByName(retractions))
+        before = st.empty_if_none(spark, st.latest_version(spark, root, batch_id), SUMS_SCHEMA)
         names = [c.split()[0] for c in SUMS_SCHEMA.split(", ")[3:]]
-        merged = (previous.unionByName(deltas)
+        merged = (before.unionByName(deltas)
                   .groupBy("season", "week", "team").agg(*[F.sum(n).alias(n) for n in names])
                   .filter(F.col("plays") > 0))
         st.write_version(merged, root, batch_id)
+        st.write_batch(newer.select("play_uid", "ingested_at", *CONTRIBUTION), root, batch_id)
+        st.maybe_compact(spark, root, COUNTED_SCHEMA, ["play_uid"], ["ingested_at"], batch_id)
+        newer.unpersist()
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(merge)
+    writer = plays.writeStream.foreachBatch(merge)
     st.run_available(writer, f"{root}/_checkpoint")
     current = st.empty_if_none(spark, st.latest_version(spark, root, 1 << 62), SUMS_SCHEMA)
 
