@@ -10,8 +10,8 @@ MAX_FRACTION_DENOMINATOR = 100
 
 
 def american_from_decimal(d: Column) -> Column:
-    """100 (d - 1) for d >= 2, else -100 / (d - 1); rounded half-to-even to an integer."""
-    raw = F.when(d >= 2, F.lit(100.0) * (d - F.lit(1.0))).otherwise(F.lit(-100.0) / (d - F.lit(1.0)))
+    """100 (d - 1) for d >= 2, else -100 / (d - 1); rounded half-to-even to an integer. NULL for d = 1."""
+    raw = F.when(d >= 2, F.lit(100.0) * (d - F.lit(1.0))).otherwise(F.try_divide(F.lit(-100.0), d - F.lit(1.0)))
     return F.when(d.isNotNull(), F.bround(raw, 0).cast("bigint"))
 
 

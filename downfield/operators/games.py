@@ -112,7 +112,7 @@ def impute_season_mean(games: DataFrame, columns: Sequence[str], group: str = "s
     single window partition. A season with no value leaves the column NULL.
     """
     means = games.groupBy(group).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    joined = games.join(means, group, "left")
+    joined = games.join(F.broadcast(means), group, "left")  # a row per season
     return joined.select(*[F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in columns
                            else F.col(c) for c in games.columns])
 

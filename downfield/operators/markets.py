@@ -5,11 +5,8 @@ from a ``groupBy(market_id)`` joined back to the rows, never from a window, so
 a market with a huge number of outcomes is combined map-side.
 
 The odds-ratio, power and Shin methods need the root of a market-level
-equation. Markets up to ``array_limit`` outcomes are solved in one pass: their
-probabilities are gathered into an array and bisected with ``aggregate``.
-Larger markets are solved with a distributed grid search: each round
-evaluates the market sum at evenly spaced points with plain ``sum``
-aggregates and keeps the sub-interval holding the sign change.
+equation. A market's probabilities are gathered into one array and the root is
+bisected with ``aggregate``, the same way for every market size.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ from pyspark.sql import functions as F
 
 from downfield.functions.columns import safe_ratio
 from downfield.functions.odds import american_from_decimal, american_from_probability, closest_fraction
-from downfield.session import reliable_checkpoint
 
 DEFAULT_MARGIN = 0.05
 
@@ -30,9 +26,6 @@ SOLVER_BRACKETS = {
     "shin": (0.0, 0.4, 0.0),
 }
 BISECTION_STEPS = 60
-ARRAY_LIMIT = 100_000
-GRID_POINTS = 16
-GRID_ROUNDS = 16
 
 
 def dedupe(markets: DataFrame) -> DataFrame:
@@ -72,12 +65,12 @@ def normalize(markets: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
         status.alias("status"))
 
 
-def priceable(markets: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
-    """Rows with n (outcomes), p (normalised prob) and status 'ok' or 'invalid'."""
+def priceable(markets: DataFrame, margin: float = DEFAULT_MARGIN, normalized: bool = True) -> DataFrame:
+    """Rows with n (outcomes), p (the prob, normalised unless told otherwise) and status 'ok' or 'invalid'."""
     norm = normalize(markets, margin)
     ok = F.col("status") == "ok"
     return norm.select("market_id", "outcome", "prob", F.col("n_outcomes").alias("n"),
-                       F.when(ok, F.col("prob_norm")).alias("p"),
+                       F.when(ok, F.col("prob_norm" if normalized else "prob")).alias("p"),
                        F.when(ok, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"))
 
 
@@ -88,29 +81,37 @@ def _check_args(margin: float, gross_margin: float) -> None:
         raise ValueError("gross_margin must be in [0, 1)")
 
 
-def price_closed_form(markets: DataFrame, method: str, margin: float = DEFAULT_MARGIN,
-                      gross_margin: float = 0.0) -> DataFrame:
-    """Methods with a closed form: basic, wpo, additive, balanced_book."""
-    _check_args(margin, gross_margin)
-    rows = priceable(markets, margin)
-    p, n = F.col("p"), F.col("n").cast("double")
-    m = F.lit(float(margin))
+CLOSED_FORMS = ("basic", "wpo", "additive", "balanced_book")
+
+
+def _closed_form(method: str, margin: float, gross_margin: float) -> tuple[Column, Column | None]:
+    """Odds of a priceable row, and the method's parameter if it reports one."""
+    p, n, m = F.col("p"), F.col("n").cast("double"), F.lit(float(margin))
     ok = F.col("status") == "ok"
-    keep = [F.col("market_id"), F.col("outcome"), F.col("prob")]
+    param = None
     if method == "basic":
-        return rows.select(*keep, F.when(ok, F.lit(1.0) / (p * (F.lit(1.0) + m))).alias("odds"), "status")
-    if method == "wpo":
+        odds = F.lit(1.0) / (p * (F.lit(1.0) + m))
+    elif method == "wpo":
         s = m / (n * p)
-        return rows.select(*keep, F.when(ok, (F.lit(1.0) / p) / (F.lit(1.0) + s)).alias("odds"), "status",
-                           F.when(ok, s).alias("specific_margin"))
-    if method == "additive":
-        return rows.select(*keep, F.when(ok, F.lit(1.0) / (p + m / n)).alias("odds"), "status")
-    if method == "balanced_book":
-        g = F.lit(float(gross_margin))
-        z = safe_ratio((F.lit(1.0) - g) * (F.lit(1.0) + m) - F.lit(1.0), n - F.lit(1.0))
+        odds, param = (F.lit(1.0) / p) / (F.lit(1.0) + s), F.when(ok, s).alias("specific_margin")
+    elif method == "additive":
+        odds = F.lit(1.0) / (p + m / n)
+    elif method == "balanced_book":
+        z = safe_ratio(F.lit(1.0 - gross_margin) * (F.lit(1.0) + m) - F.lit(1.0), n - F.lit(1.0))
         odds = ((n - F.lit(1.0)) * z + F.lit(1.0)) / ((F.lit(1.0) + m) * (p * (F.lit(1.0) - z) + z))
-        return rows.select(*keep, F.when(ok, odds).alias("odds"), "status", F.when(ok, z).alias("z"))
-    raise ValueError(f"unknown closed-form method {method!r}")
+        param = F.when(ok, z).alias("z")
+    else:
+        raise ValueError(f"unknown closed-form method {method!r}")
+    return F.when(ok, odds), param
+
+
+def price_closed_form(markets: DataFrame, method: str, margin: float = DEFAULT_MARGIN,
+                      gross_margin: float = 0.0) -> DataFrame:
+    """Methods with a closed form: basic, wpo, additive, balanced_book."""
+    _check_args(margin, gross_margin)
+    odds, param = _closed_form(method, margin, gross_margin)
+    return priceable(markets, margin).select("market_id", "outcome", "prob", odds.alias("odds"), "status",
+                                             *([] if param is None else [param]))
 
 
 def _term(method: str, p: Column, theta: Column) -> Column:
@@ -162,79 +163,60 @@ def _bisect_array(method: str, probs: Column, lo: float, hi: float, margin: floa
     return F.when(r_lo * r_hi <= 0, root)
 
 
-def _grid_solve(method: str, rows: DataFrame, lo: float, hi: float, margin: float,
-                gross_margin: float) -> DataFrame:
-    """(market_id, theta) for large markets by distributed grid refinement.
+def _solved_params(rows: DataFrame, method: str, probs: Column, margin: float, gross_margin: float) -> DataFrame:
+    """Adds the market's parameter ``<method>_theta`` and, for Shin, the total its prices need."""
+    lo, hi, at_zero = SOLVER_BRACKETS[method]
+    theta = F.lit(float(at_zero)) if margin == 0 else _bisect_array(method, probs, lo, hi, margin, gross_margin)
+    rows = rows.withColumn(f"{method}_theta", theta)
+    total = (F.aggregate(probs, F.lit(0.0), lambda acc, q: acc + _term("shin", q, F.col("shin_theta")))
+             if method == "shin" else F.lit(None).cast("double"))
+    return rows.withColumn(f"{method}_total", total)
+
 
-    Each round evaluates the market residual at GRID_POINTS + 1 evenly spaced
-    parameters with ``sum`` aggregates (partial aggregation, so one market may
-    span any number of tasks) and narrows to the cell holding the sign change.
-    The bracket table has one row per large market, a bounded count.
+def _with_solved(rows: DataFrame, methods: list[str], margin: float, gross_margin: float) -> DataFrame:
+    """Priceable rows with the parameters of their market for each method.
+
+    A market's probabilities are solved as one array, whatever their number: 8 bytes for
+    each of the teams that can win it.
     """
-    brackets = (rows.select("market_id").distinct()
-                .withColumns({"lo": F.lit(lo), "hi": F.lit(hi), "found": F.lit(True)}))
-    for _ in range(GRID_ROUNDS):
-        joined = rows.join(F.broadcast(brackets), "market_id")
-        grid = [F.col("lo") + (F.col("hi") - F.col("lo")) * F.lit(j / GRID_POINTS)
-                for j in range(GRID_POINTS + 1)]
-        sums = joined.groupBy("market_id", "lo", "hi", "found").agg(
-            *[F.sum(_term(method, F.col("p"), t)).alias(f"s{j}") for j, t in enumerate(grid)])
-        res = [_excess(method, F.col(f"s{j}"), margin, gross_margin) for j in range(GRID_POINTS + 1)]
-        cell = F.lit(None).cast("int")
-        for j in reversed(range(GRID_POINTS)):
-            cell = F.when(res[j] * res[j + 1] <= 0, F.lit(j)).otherwise(cell)
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(GRID_POINTS))
-        nxt = sums.select("market_id", "lo", "hi", "found", cell.alias("_cell"))
-        brackets = reliable_checkpoint(nxt.select(
-            "market_id",
-            F.coalesce(F.col("lo") + width * F.col("_cell"), F.col("lo")).alias("lo"),
-            F.coalesce(F.col("lo") + width * (F.col("_cell") + 1), F.col("hi")).alias("hi"),
-            (F.col("found") & F.col("_cell").isNotNull()).alias("found")))
-    return brackets.select("market_id", F.when(F.col("found"), (F.col("lo") + F.col("hi")) / 2).alias("theta"))
-
-
-def price_solved(markets: DataFrame, method: str, margin: float = DEFAULT_MARGIN,
-                 gross_margin: float = 0.0, array_limit: int = ARRAY_LIMIT) -> DataFrame:
+    params = (rows.filter(F.col("status") == "ok").groupBy("market_id").agg(F.sort_array(F.collect_list("p")).alias("_probs")))
+    for method in methods:
+        params = _solved_params(params, method, F.col("_probs"), margin, gross_margin)
+    return rows.join(params.drop("_probs"), "market_id", "left")
+
+
+def _solved_odds(method: str, gross_margin: float) -> Column:
+    q = _implied(method, F.col("p"), F.col(f"{method}_theta"), F.col(f"{method}_total"), gross_margin)
+    return F.when((F.col("status") == "ok") & F.col(f"{method}_theta").isNotNull(), F.lit(1.0) / q)
+
+
+def price_solved(markets: DataFrame, method: str, margin: float = DEFAULT_MARGIN, gross_margin: float = 0.0) -> DataFrame:
     """Odds-ratio, power or Shin pricing: solve each market's parameter, then price rows.
 
     Output: market_id, outcome, odds, status ('ok', 'no_root', 'invalid') and
     the parameter (c, k or z). With margin 0 the parameter is fixed (1, 1, 0).
     """
     _check_args(margin, gross_margin)
-    lo, hi, at_zero = SOLVER_BRACKETS[method]
-    rows = priceable(markets, margin)
-    ok_rows = rows.filter(F.col("status") == "ok").select("market_id", "n", "p")
-    small = ok_rows.filter(F.col("n") <= array_limit)
-    grouped = small.groupBy("market_id").agg(F.collect_list("p").alias("_probs"))
-    theta = F.lit(float(at_zero)) if margin == 0 else _bisect_array(
-        method, F.col("_probs"), lo, hi, margin, gross_margin)
-    params = grouped.select("market_id", theta.alias("theta"), "_probs")
-    # Shin's implied probabilities also need the market total of y at the root.
-    total = (F.aggregate(F.col("_probs"), F.lit(0.0), lambda acc, q: acc + _term("shin", q, F.col("theta")))
-             if method == "shin" else F.lit(None).cast("double"))
-    params = params.select("market_id", "theta", total.alias("_total"))
-    large = ok_rows.filter(F.col("n") > array_limit)
-    if large.limit(1).count() > 0:
-        large = reliable_checkpoint(large)
-        if margin == 0:
-            solved = large.select("market_id").distinct().withColumn("theta", F.lit(float(at_zero)))
-        else:
-            solved = _grid_solve(method, large, lo, hi, margin, gross_margin)
-        if method == "shin":
-            totals = large.join(solved, "market_id").groupBy("market_id").agg(
-                F.sum(_term("shin", F.col("p"), F.col("theta"))).alias("_total"))
-            solved = solved.join(totals, "market_id", "left")
-        else:
-            solved = solved.withColumn("_total", F.lit(None).cast("double"))
-        params = params.unionByName(solved)
-    priced = rows.join(params, "market_id", "left")
-    solved = (F.col("status") == "ok") & F.col("theta").isNotNull()
+    priced = _with_solved(priceable(markets, margin), [method], margin, gross_margin)
+    theta = F.col(f"{method}_theta")
     status = (F.when(F.col("status") != "ok", F.lit("invalid"))
-              .when(F.col("theta").isNull(), F.lit("no_root")).otherwise(F.lit("ok")))
-    q = _implied(method, F.col("p"), F.col("theta"), F.col("_total"), gross_margin)
+              .when(theta.isNull(), F.lit("no_root")).otherwise(F.lit("ok")))
     param_name = {"odds_ratio": "c", "power": "k", "shin": "z"}[method]
-    return priced.select("market_id", "outcome", "prob", F.when(solved, F.lit(1.0) / q).alias("odds"),
-                         status.alias("status"), F.when(solved, F.col("theta")).alias(param_name))
+    return priced.select("market_id", "outcome", "prob", _solved_odds(method, gross_margin).alias("odds"),
+                         status.alias("status"), F.when(F.col("status") == "ok", theta).alias(param_name))
+
+
+def price_all_methods(markets: DataFrame, margin: float = DEFAULT_MARGIN, gross_margin: float = 0.0,
+                      normalized: bool = True) -> DataFrame:
+    """Odds of every market by all seven margin methods side by side.
+
+    ``normalized=False`` prices the probabilities as quoted instead of dividing them by
+    their sum. A method whose equation has no root leaves its odds NULL for that market.
+    """
+    _check_args(margin, gross_margin)
+    priced = _with_solved(priceable(markets, margin, normalized), list(SOLVER_BRACKETS), margin, gross_margin)
+    odds = [_closed_form(m, margin, gross_margin)[0].alias(m) for m in CLOSED_FORMS]
+    return priced.select("market_id", "outcome", *odds, *[_solved_odds(m, gross_margin).alias(m) for m in SOLVER_BRACKETS], "status")
 
 
 def naive_prices(markets: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def opponent_adjusted_epa(plays: DataFrame) -> DataFrame:
                                     _prior("s", "n", before("team")).alias("def_prior"))
     # Each game, adjusted by the opponent's prior strength relative to the league.
     games = (matchups.withColumn("game_epa", F.try_divide(F.col("epa_sum"), F.col("epa_n").cast("double")))
-             .join(league, ["season", "week"], "left")
+             .join(F.broadcast(league), ["season", "week"], "left")  # a row per season-week
              .join(def_strength.withColumnRenamed("team", "defteam"), ["season", "week", "defteam"], "left")
              .join(off_strength.withColumnRenamed("team", "posteam"), ["season", "week", "posteam"], "left"))
     off_adj = F.col("game_epa") - F.coalesce(F.col("def_prior") - F.col("league_prior"), F.lit(0.0))

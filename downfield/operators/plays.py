@@ -56,11 +56,10 @@ def expected_pass_table(plays: DataFrame) -> DataFrame:
 def attach_expected_pass(plays: DataFrame, baseline: DataFrame) -> DataFrame:
     """Left-join each binned play to its situation's ``exp_pass_prob`` (NULL down matches NULL).
 
-    The baseline is an aggregate of bounded size; adaptive execution sees its
-    real size once it is built and broadcasts it, so the play side is never
-    shuffled for this join.
+    The baseline has at most seasons x downs x 36 rows whatever the play count,
+    so it is broadcast and the plays stay where they are.
     """
     p = plays.alias("p")
     b = baseline.alias("b")
     cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"b.{k}")) for k in SITUATION_KEYS]
-    return p.join(b, cond, "left").select("p.*", F.col("b.exp_pass_prob"))
+    return p.join(F.broadcast(b), cond, "left").select("p.*", F.col("b.exp_pass_prob"))

@@ -108,3 +108,29 @@ def situational_efficiency(plays: DataFrame) -> DataFrame:
             .groupBy("season", "week", F.col("posteam").alias("team"), "down", "ydstogo_bin", "yardline_bin")
             .agg(F.count(F.lit(1)).alias("plays"), F.avg("epa").alias("epa_per_play"),
                  safe_ratio(F.count_if(flag_is_one("pass")), F.count(F.lit(1))).alias("pass_rate")))
+
+
+def turnover_adjusted_efficiency(plays: DataFrame, rulings: DataFrame) -> DataFrame:
+    """Per (season, week, team, side): turnovers, and EPA per play with and without turnover plays.
+
+    ``plays`` and ``rulings`` are the current rows; a play without a ruling is no turnover.
+    ``side`` is 'off' for the offense's plays and 'def' for those it allowed; signs are not flipped.
+    """
+    intercepted = F.coalesce(F.col("interception") == 1, F.lit(False))
+    fumbled = F.coalesce(F.col("fumble_lost") == 1, F.lit(False))
+    kept = F.when(~F.col("turnover"), F.col("epa"))
+    sides = F.array(F.struct(F.col("posteam").alias("team"), F.lit("off").alias("side")),
+                    F.struct(F.col("defteam").alias("team"), F.lit("def").alias("side")))
+    rows = (plays.join(rulings, "play_uid", "left")
+            .select("season", "week", "epa", "pass", "rush", intercepted.alias("intercepted"), fumbled.alias("fumbled"),
+                    (intercepted | fumbled).alias("turnover"), F.inline(sides))
+            .filter(F.col("team").isNotNull()))
+    return rows.groupBy("season", "week", "team", "side").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if("intercepted").alias("interceptions"),
+        F.count_if("fumbled").alias("fumbles_lost"),
+        (F.count_if("turnover") / F.count(F.lit(1))).alias("turnover_rate"),
+        F.avg("epa").alias("epa_per_play"),
+        F.avg(kept).alias("adj_epa_per_play"),
+        F.avg(F.when(F.col("pass") == 1, kept)).alias("adj_pass_epa"),
+        F.avg(F.when(F.col("rush") == 1, kept)).alias("adj_rush_epa"))

@@ -74,3 +74,9 @@ def quote_board(spark: SparkSession, data_dir: str, margin: float = MARGIN) -> D
     """Basic-method prices published with decimal, American and fractional odds."""
     priced = mk.price_closed_form(tables.markets(spark, data_dir), "basic", margin)
     return mk.quote_board(priced)
+
+
+def price_without_normalizing(spark: SparkSession, data_dir: str, margin: float = MARGIN,
+                              gross_margin: float = GROSS_MARGIN) -> DataFrame:
+    """All seven margin methods on the probabilities as quoted, for comparing them with normalised prices."""
+    return mk.price_all_methods(tables.markets(spark, data_dir), margin, gross_margin, normalized=False)

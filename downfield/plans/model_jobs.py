@@ -210,10 +210,11 @@ def score_test_games(table: DataFrame, booster: boosting.Booster, config: Backte
     if with_points:
         test = booster.predict(test, model_key(config.name, F.col("season"), "home"), _x(), "_home")
         test = booster.predict(test, model_key(config.name, F.col("season"), "away"), _x(), "_away")
-        cols["pred_home_points"] = F.when(week1, F.lit(COLD_START_HOME_POINTS)).otherwise(
-            F.greatest(F.col("_home"), F.lit(0.0)))
-        cols["pred_away_points"] = F.when(week1, F.lit(COLD_START_AWAY_POINTS)).otherwise(
-            F.greatest(F.col("_away"), F.lit(0.0)))
+        # A season without a model (no training game) has no forecast, not one of 0 points.
+        cols["pred_home_points"] = F.when(week1, F.lit(COLD_START_HOME_POINTS)).when(
+            F.col("_home").isNotNull(), F.greatest(F.col("_home"), F.lit(0.0)))
+        cols["pred_away_points"] = F.when(week1, F.lit(COLD_START_AWAY_POINTS)).when(
+            F.col("_away").isNotNull(), F.greatest(F.col("_away"), F.lit(0.0)))
     if with_win:
         test = booster.predict(test, model_key(win_group(use_prior), F.col("season"), "win"), _x(), "_wp")
         cols["pred_home_wp"] = F.when(week1, F.lit(COLD_START_HOME_WP)).otherwise(F.col("_wp"))
@@ -227,7 +228,10 @@ def config_keys(booster: boosting.Booster, specs: list[ModelSpec]) -> list[str]:
 
 def save_models(spark: SparkSession, booster: boosting.Booster, specs: list[ModelSpec], config: str,
                 root: str) -> DataFrame:
-    """Writes one configuration's fitted ensembles as a tree-node table keyed by target and season."""
+    """Writes one configuration's fitted ensembles as tree-node tables, a folder per target.
+
+    Only the targets fitted in this run are written, so saved models of others stay in place.
+    """
     keys = set(config_keys(booster, specs))
     rows = []
     for r in booster.node_rows():
@@ -238,7 +242,8 @@ def save_models(spark: SparkSession, booster: boosting.Booster, specs: list[Mode
     schema = ("config string, target string, season int, loss string, base double, tree int, node int, "
               "feature int, bin int, threshold double, left int, right int, value double, cover double, gain double")
     nodes = spark.createDataFrame(rows, schema)
-    tables.write_parquet(nodes, f"{root}/models/{config}", partition_by=["target", "season"])
+    for target in sorted({s.target for s in specs}):
+        tables.write_parquet(nodes.filter(F.col("target") == target), f"{root}/models/{config}/{target}", partition_by=["season"])
     return nodes
 
 

@@ -174,3 +174,10 @@ def situational_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     p = play_ops.with_situation_bins(current_plays(spark, data_dir, PANEL_INPUT))
     return team_week.situational_efficiency(p).select(
         "season", "week", "team", "down", "ydstogo_bin", "yardline_bin", "plays", "epa_per_play", "pass_rate")
+
+
+def turnover_adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency of both sides of every team-week without the plays that ended in a turnover."""
+    plays = current_plays(spark, data_dir, ["play_uid", "season", "week", "posteam", "defteam", "epa", "pass", "rush"])
+    rulings = current.latest_by_key(tables.turnovers(spark, data_dir), ["play_uid"], ["charted_at"])
+    return team_week.turnover_adjusted_efficiency(plays, rulings.drop("charted_at"))

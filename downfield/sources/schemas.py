@@ -63,6 +63,10 @@ LEAGUES = _schema(
     ("playoff_weeks", I), ("founded", I),
 )
 
+TURNOVERS = _schema(
+    ("play_uid", L), ("interception", D), ("fumble_lost", D), ("charted_at", T),
+)
+
 MARKETS = _schema(
     ("market_id", S), ("game_id", S), ("league_id", S), ("market_type", S),
     ("book", S), ("outcome", S), ("prob", D), ("quoted_at", T),
@@ -80,5 +84,6 @@ BY_NAME: dict[str, StructType] = {
     "teams": TEAMS,
     "leagues": LEAGUES,
     "markets": MARKETS,
+    "turnovers": TURNOVERS,
     "forecasts": FORECASTS,
 }

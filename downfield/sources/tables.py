@@ -41,6 +41,10 @@ def markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "markets")
 
 
+def turnovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "turnovers")
+
+
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecasts")
 

@@ -15,7 +15,7 @@ import pytest
 
 from downfield.session import local_session
 
-FEED_TABLES = ("plays", "backup_plays", "games", "teams", "leagues", "markets", "forecasts")
+FEED_TABLES = ("plays", "backup_plays", "games", "teams", "leagues", "markets", "forecasts", "turnovers")
 
 
 def data_root() -> str:

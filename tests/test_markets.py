@@ -45,9 +45,8 @@ def test_closed_form_examples(examples):
     ("power", "k", 0.952759, [1.935571, 3.149036, 4.633938]),
     ("shin", "z", 0.025099, [1.927758, 3.161735, 4.651584]),
 ])
-@pytest.mark.parametrize("array_limit", [mk.ARRAY_LIMIT, 1])
-def test_solved_examples(examples, method, param, value, odds, array_limit):
-    priced = mk.price_solved(examples, method, array_limit=array_limit)
+def test_solved_examples(examples, method, param, value, odds):
+    priced = mk.price_solved(examples, method)
     assert odds_of(priced, "three") == odds
     params = {round(r[param], 6) for r in priced.filter(F.col("market_id") == "three").collect()}
     assert params == {value}
@@ -92,3 +91,28 @@ def test_bad_arguments_raise(examples):
         mk.price_closed_form(examples, "basic", margin=-0.1)
     with pytest.raises(ValueError):
         mk.price_solved(examples, "shin", gross_margin=1.0)
+
+
+def test_market_with_very_many_outcomes(spark):
+    n = 200_000
+    rows = spark.range(n).select(F.lit("title").alias("market_id"), F.col("id").cast("string").alias("outcome"),
+                                 ((F.col("id") % 7 + 1) / (4.0 * n)).alias("prob"))
+    total = mk.price_solved(rows, "odds_ratio").agg(F.sum(1 / F.col("odds"))).first()[0]
+    assert abs(total - 1.05) < 1e-9
+
+
+def test_board_of_even_money_back(spark):
+    board = mk.quote_board(mk.price_closed_form(market_rows(spark, [("m", "a", 0.92), ("m", "b", 0.046)]), "basic"))
+    odds = {r["outcome"]: r for r in board.collect()}
+    assert len(odds) == 2 and abs(odds["a"]["decimal"] - 1) < 1e-12
+
+
+def test_unnormalised_prices(spark):
+    example = {r["outcome"]: r for r in mk.price_all_methods(market_rows(spark, [("m", "a", 0.6), ("m", "b", 0.42)]), normalized=False).collect()}
+    assert [round(example[o]["basic"], 6) for o in "ab"] == [1.587302, 2.267574]
+    assert [round(example[o]["additive"], 6) for o in "ab"] == [1.6, 2.247191]
+    priced = market_jobs.price_without_normalizing(spark, data_dir("sf0.01"))
+    assert priced.where("abs(wpo - additive) > 1e-9").count() == 0
+    methods = ("odds_ratio", "power", "shin")
+    sums = priced.where("status = 'ok'").groupBy("market_id").agg(*[F.sum(1 / F.col(m)).alias(m) for m in methods]).collect()
+    assert sums and all(r[m] is None or abs(r[m] - 1.05) < 1e-9 for r in sums for m in methods)
