@@ -28,7 +28,9 @@ NEIGHBOURS = 20
 TERMS = 2_000
 LEAST_EXAMPLES = 5  # that hold a term
 LEAST_CHI_SQUARE = 20.0
+LEAST_EFFECT = 0.005  # chi-square per example; unlike chi-square it doesn't grow with the sample
 BLOCK = 64
+FIRST_BLOCKS = 4  # scored one by one, which is enough for most texts
 OTHER = b""  # stands for all words that are not terms
 
 
@@ -57,16 +59,34 @@ class CosineIndex:
             return []
         bound = np.round(sum(query[t] * self.most[t] for t in terms) + 1e-12, 11)
         found: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or (len(found) == k and (-bound[b], b * BLOCK) > found[-1]):
-                break
+        order = np.argsort(-bound, kind="stable")
+
+        def take(scores: np.ndarray, places: np.ndarray) -> None:
+            nonlocal found
+            found = sorted(found + [(-s, p) for s, p in zip(np.round(scores, 11).tolist(), places.tolist()) if s > 0 and self.order[p] != but])[:k]
+
+        for b in order[:FIRST_BLOCKS]:
             scores = np.zeros(BLOCK)
             for t in terms:
                 start, end = self.cuts[t][b], self.cuts[t][b + 1]
                 scores[self.places[t][start:end] - b * BLOCK] += query[t] * self.weights[t][start:end]
-            found += [(-round(scores[i], 11), int(b) * BLOCK + int(i)) for i in np.flatnonzero(scores > 0)
-                      if self.order[b * BLOCK + i] != but]
-            found = sorted(found)[:k]
+            take(scores, np.arange(BLOCK) + b * BLOCK)
+            if len(found) == k and bound[b] < -found[-1][0]:
+                return [(-score, self.order[place]) for score, place in found]
+        # The blocks that may still hold a nearer vector, or an equal one that comes first, are scored together.
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(bound[rest] > 0) & (bound[rest] >= (-found[-1][0] if len(found) == k else 0))]
+        if len(rest):
+            scores = np.zeros(self.blocks * BLOCK)
+            for t in terms:
+                scores[self.places[t]] += query[t] * self.weights[t]
+            places = np.sort((rest[:, None] * BLOCK + np.arange(BLOCK)).ravel())
+            own = np.round(scores[places], 11)
+            if len(own) > 2 * k:  # one more than k, as the left-out vector may be among them
+                least = np.partition(own, -k - 1)[-k - 1]
+                near = np.flatnonzero(own > least)
+                places = places[np.sort(np.concatenate([near, np.flatnonzero(own == least)[:k + 1]]))]
+            take(scores[places], places)
         return [(-score, self.order[place]) for score, place in found]
 
 
@@ -164,7 +184,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
                  neighbours: int = NEIGHBOURS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Model from up to ``examples`` labelled documents of each kind and the term counts of all documents.
 
-    The ``terms`` words that separate the two kinds best (chi-square) are kept. Without labels
+    Of the words that are more frequent in toxic examples, the ``terms`` that separate the two
+    kinds best (chi-square) are kept. Without labels
     every document scores 0.5; with labels but no such word, the share of toxic labels.
     """
     sample, worth = labelled_sample(docs, labels, label_col, F.lit(True) if train is None else train, examples, id_col, text_col)
@@ -175,7 +196,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     n1, n0 = total.get(1, 0), total.get(0, 0)
     n = n1 + n0
     chi = n * F.pow(bad * n0 - good * n1, 2.0) / ((bad + good) * F.lit(float(max(1, n1 * n0))) * (n - bad - good + 1e-9))
-    chosen = (by_label[0].join(by_label[1], "term", "full").where((bad + good >= LEAST_EXAMPLES) & (chi >= LEAST_CHI_SQUARE))
+    chosen = (by_label[0].join(by_label[1], "term", "full").where((bad + good >= LEAST_EXAMPLES) & (chi >= max(LEAST_CHI_SQUARE, LEAST_EFFECT * n))
+                     & (bad * n0 > good * n1))
               .orderBy(F.desc(chi), "term").limit(terms).collect())
     kept = frozenset(bytes(r.term) for r in chosen)
     texts = docs.select(F.col(text_col).cast("string"))
