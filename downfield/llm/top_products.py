@@ -25,6 +25,7 @@ BUCKET = 4096
 QUERY_BLOCK = 1024
 COORDINATES = 3
 STEEP = 0.8  # cosine threshold from which coordinates rule out more than lengths do
+SLACK = 1e-9  # for rounding in the bounds; products themselves are exact
 BLOCK = "n int, longest double, ids binary, vectors binary"
 
 
@@ -54,59 +55,74 @@ def _unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found, np.frombuffer(vectors, dtype=np.float64).reshape(len(found), -1)
 
 
-def candidates(query: np.ndarray, least: float, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Places of the vectors, given longest first, whose product with the query may reach ``least``."""
+def reach(least: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many of the vectors, given longest first, are long enough for each query's product to reach ``least``."""
+    needed = np.divide(least, sizes, out=np.full(len(least), -np.inf), where=(least > 0) & (sizes > 0))
+    return np.searchsorted(-lengths, -needed * (1 - SLACK), side="right")
+
+
+def aligned(query: np.ndarray, least: float, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Places of the vectors whose strongest coordinates allow a product of ``least`` (above 0) with the query."""
     size = np.sqrt(query @ query)
-    if least <= 0 or size == 0:
-        return np.arange(len(vectors))
-    slack = 1e-9
-    enough = int(np.searchsorted(-lengths, -(least / size) * (1 - slack), side="right"))
-    if not enough or least / (size * lengths[0]) < STEEP:
-        return np.arange(enough)
     unit = query / size
-    places = np.arange(enough)
-    cosine = np.minimum(1.0, least / (size * lengths[:enough]))
+    places = np.arange(len(vectors))
+    cosine = np.minimum(1.0, least / (size * lengths))
     for axis in np.argsort(-np.abs(unit))[:COORDINATES]:
         # cos(a + b) bounds: an answer's coordinate lies within the angle of the threshold around the query's.
         own = vectors[places, axis] / lengths[places]
         middle, spread = unit[axis] * cosine[places], np.sqrt((1 - unit[axis] ** 2) * (1 - cosine[places] ** 2))
         low = np.where(cosine[places] > -unit[axis], middle - spread, -1.0)
         high = np.where(cosine[places] > unit[axis], middle + spread, 1.0)
-        places = places[(own >= low - slack) & (own <= high + slack)]
+        places = places[(own >= low - SLACK) & (own <= high + SLACK)]
     return places
 
 
-def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to smaller ids."""
+def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and values of the k highest scores, ties to smaller ids."""
     places = np.arange(len(scores))
     if len(scores) > k:
         places = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return places[np.lexsort((ids[places], -scores[places]))[:k]]
+    places = places[np.lexsort((ids[places], -scores[places]))[:k]]
+    return ids[places], scores[places]
 
 
 def _pairs(row: dict, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query of a block, its place and the ids and scores of its best vectors in the other block."""
+    """For each query of a block that has any, its place and the ids and scores of its best vectors in the other block.
+
+    Only scores that reach the query's ``least`` count. Queries pruned by length are verified
+    together in one matrix product: a block's queries are of similar length, so they need
+    nearly the same vectors.
+    """
     query_ids, queries = _unpack(row["q_ids"], row["q_vectors"])
     ids, vectors = _unpack(row["ids"], row["vectors"])
     width = max(queries.shape[1], vectors.shape[1])
     queries, vectors = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, vectors))
-    lengths = np.sqrt((vectors * vectors).sum(axis=1))
-    least = np.frombuffer(row["least"]) if row["least"] else np.zeros(len(queries))
-    for at, query in enumerate(queries):
-        places = candidates(query, least[at], vectors, lengths)
-        places = places[ids[places] != query_ids[at]]
-        scores = vectors[places] @ query
-        top = best(scores, ids[places], k)
-        yield at, ids[places][top], scores[top]
+    lengths, sizes = (np.sqrt((x * x).sum(axis=1)) for x in (vectors, queries))
+    least = np.frombuffer(row["least"]) if row["least"] else np.full(len(queries), -np.inf)
+    enough = reach(least, sizes, lengths)
+    steep = (enough > 0) & (least > 0) & (least >= STEEP * sizes * lengths[0])
+    flat = np.flatnonzero((enough > 0) & ~steep)
+    products = queries[flat] @ vectors[:enough[flat].max(initial=0)].T
+    for at, scores in zip(flat, products):
+        places = np.flatnonzero((scores >= least[at]) & (ids[:len(scores)] != query_ids[at]))
+        yield at, *best(scores[places], ids[places], k)
+    for at in np.flatnonzero(steep):
+        places = aligned(queries[at], least[at], vectors[:enough[at]], lengths[:enough[at]])
+        scores = vectors[places] @ queries[at]
+        fit = (scores >= least[at]) & (ids[places] != query_ids[at])
+        yield at, *best(scores[fit], ids[places[fit]], k)
 
 
 def _first_scores(k: int):
-    """Adds to each query block the k-th best score of each query in one vector block (0 if it has fewer)."""
+    """Adds to each query block the k-th best score of each query in one vector block (no bound if it has fewer)."""
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                least = np.array([scores[-1] if len(scores) == k else 0.0 for _, _, scores in _pairs(row, k)])
+                least = np.full(len(row["q_ids"]) // 8, -np.inf)
+                for at, _, scores in _pairs(row, k):
+                    if len(scores) == k:
+                        least[at] = scores[-1]
                 yield pa.RecordBatch.from_pylist([{"q_ids": row["q_ids"], "q_vectors": row["q_vectors"], "least": least.tobytes()}])
 
     return run
@@ -120,6 +136,8 @@ def _search(k: int):
             for row in batch.to_pylist():
                 query_ids = np.frombuffer(row["q_ids"], dtype=np.int64)
                 found = [(np.full(len(ids), query_ids[at]), ids, scores.astype(np.int64)) for at, ids, scores in _pairs(row, k)]
+                if not found:
+                    continue
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
                                                  names=["query_id", "vec_id", "score"])
 
