@@ -29,13 +29,16 @@ SLACK = 1e-9  # for rounding in the bounds; products themselves are exact
 BLOCK = "n int, longest double, ids binary, vectors binary"
 
 
-def _pack(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
-    """Blocks of up to ``rows`` vectors, longest first, of columns id, length and v."""
+def _pack(vectors: DataFrame, total: int, rows: int, prefix: str) -> DataFrame:
+    """Blocks of up to ``rows`` vectors, longest first, of columns id, length and v.
+
+    Every block meets every query block, so ``total`` vectors get no more partitions than they fill blocks.
+    """
 
     def run(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
-                part = batch.slice(at, rows)
+                part = batch.slice(at, rows).sort_by([("length", "descending")])
                 lists = part.column("v")
                 sizes = np.diff(lists.offsets.to_numpy())
                 packed = np.zeros((part.num_rows, max(1, sizes.max(initial=0))))
@@ -46,7 +49,7 @@ def _pack(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
                     names=["n", "longest", "ids", "vectors"])
 
     ordered = vectors.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
-    packed = ordered.select("id", "length", "v").mapInArrow(run, BLOCK)
+    packed = ordered.select("id", "length", "v").coalesce(max(1, -(-total // rows))).mapInArrow(run, BLOCK)
     return packed.select(*[F.col(c).alias(prefix + c) for c in packed.columns])
 
 
@@ -160,8 +163,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
         return rows.agg(F.max(value).alias("v")).withColumn(
             "length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
 
-    blocks = reliable_checkpoint(_pack(clean(vectors), BUCKET, ""))
-    asked = _pack(clean(queries), QUERY_BLOCK, "q_")
+    blocks = reliable_checkpoint(_pack(clean(vectors), vectors.count(), BUCKET, ""))
+    asked = _pack(clean(queries), queries.count(), QUERY_BLOCK, "q_")
     longest = blocks.orderBy(F.desc("longest"), F.desc("n")).limit(1)
     asked = reliable_checkpoint(
         asked.crossJoin(longest).select("q_ids", "q_vectors", "ids", "vectors", F.lit(None).cast("binary").alias("least"))
