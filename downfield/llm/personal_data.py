@@ -10,6 +10,8 @@ DataFrame operations; a text's findings are kept under its hash, so copies are h
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ IDENTIFIER = r"(?<![0-9A-Za-z-])(?=(?:[A-Za-z-]*+[0-9]){5})[0-9A-Za-z-]++"
 ROUNDS = 3
 TRUSTED = 0.8
 SEEDS = 5
+GROUP = 256  # results appended to one array; appending copies the array
+PART = 4096  # characters
+SHARES = 32  # into which the copies of one text are split where findings rejoin their documents
 
 
 def _digits(text: Column) -> Column:
@@ -48,24 +53,48 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _in_turn(items: Column, fields: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Array of ``step(at, item)`` for each item in order, where ``at`` is the field ``end`` of the result before (0 at first).
+
+    ``fields`` is the type of a result. Results are gathered in groups, so that a text with very many items takes little longer for each.
+    """
+    def last_end(results: Column, otherwise: Column) -> Column:
+        return F.coalesce(F.try_element_at(results, F.lit(-1))["end"], otherwise)
+
+    def add_group(groups: Column, group: Column) -> Column:
+        at = last_end(F.try_element_at(groups, F.lit(-1)), F.lit(0))
+        none = F.from_json(F.lit("[]"), f"array<struct<{fields}>>")
+        return F.concat(groups, F.array(F.aggregate(group, none, lambda done, x: F.concat(done, F.array(step(last_end(done, at), x))))))
+
+    def all_groups(items: Column) -> Column:
+        starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(GROUP))).otherwise(F.array().cast("array<int>"))
+        groups = F.transform(starts, lambda first: F.slice(items, first, GROUP))
+        return F.flatten(F.aggregate(groups, F.from_json(F.lit("[]"), f"array<array<struct<{fields}>>>"), add_group))
+
+    return _once(items, all_groups)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if ``use`` needs it for every item of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, expression: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, found, before): code points, end exclusive, the text in between.
 
     The positions follow from the lengths of the matches and of the pieces between them.
     """
     all_found = F.regexp_extract_all(text, F.lit(expression), F.lit(0))
-    empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,found:string,before:string>>")
+    fields = "start:int,end:int,found:string,before:string"
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["before"])
-        end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), F.right(x["before"], F.lit(80)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(at: Column, x: Column) -> Column:
+        start = at + F.length(x["before"])
+        return F.struct(start.alias("start"), (start + F.length(x["found"])).alias("end"), x["found"].alias("found"),
+                        F.right(x["before"], F.lit(80)).alias("before"))
 
     pieces = F.zip_with(all_found, F.split(text, expression, -1), lambda f, b: F.struct(f.alias("found"), b.alias("before")))
     pieces = F.filter(pieces, lambda x: x["found"].isNotNull())
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(expression)), placed).otherwise(empty)
+    return F.when(F.regexp_like(text, F.lit(expression)), _in_turn(pieces, fields, place)).otherwise(F.from_json(F.lit("[]"), f"array<struct<{fields}>>"))
 
 
 def _format_spans(text: Column, kind: str) -> Column:
@@ -119,11 +148,13 @@ def personal_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | No
     An input column named ``personal`` gives way to the result.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != "personal"]
-    key, spans = free_name(docs, "text_key"), free_name(docs, "format_spans")
+    key, spans, share = (free_name(docs, c) for c in ("text_key", "format_spans", "share"))
     text = name(text_col).cast("string")
-    found = docs.select(*[name(c) for c in columns], F.md5(text).alias(key), F.coalesce(format_spans(text), F.array()).alias(spans))
-    known = _learned(docs, text_col)
-    return (found.join(known, name(key) == F.col("learned_key"), "left")
+    hashed = [name(f.name) for f in docs.schema if f.name in columns and "map<" not in f.dataType.simpleString()]
+    found = docs.select(*[name(c) for c in columns], F.md5(text).alias(key), F.pmod(F.xxhash64(*hashed), F.lit(SHARES)).alias(share),
+                        F.coalesce(format_spans(text), F.array()).alias(spans))
+    known = _learned(docs, text_col).withColumn("learned_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (found.join(known, (name(key) == F.col("learned_key")) & (name(share) == F.col("learned_share")), "left")
             .select(*[name(c) for c in columns], F.concat(name(spans), F.coalesce("learned", F.array())).alias("personal")))
 
 
@@ -143,20 +174,27 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str
     Overlapping spans are replaced together. ``length_col`` names a column that holds the
     text's length and is brought up to date. Texts without personal data stay as they are.
     """
-    spans = free_name(docs, "spans")
+    spans, pieces_col = free_name(docs, "spans"), free_name(docs, "pieces")
     marked = personal_spans(docs, text_col)
     text = name(text_col)
     ordered = F.array_sort(F.transform("personal", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def cut(state: Column, s: Column) -> Column:
-        apart = s["start"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], F.array(piece))).otherwise(state["out"]).alias("out"))
+    # Substrings are counted from the start of a string, so each is taken from the few parts of the text that hold it.
+    parts = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(PART)), lambda at: F.substring(text, at + 1, F.lit(PART)))
+
+    def cut_from(parts: Column) -> Column:
+        def cut(at: Column, s: Column) -> Column:
+            first = F.floor(at / PART).cast("int")
+            near = F.array_join(F.slice(parts, first + 1, F.floor(s["start"] / PART).cast("int") - first + 1), "")
+            piece = F.concat(F.substring(near, at - first * PART + 1, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))
+            return F.struct(F.greatest(at, s["end"]).alias("end"), F.when(s["start"] >= at, piece).otherwise("").alias("piece"))
+
+        return _in_turn(name(spans), "end:int,piece:string", cut)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate(name(spans), start, cut, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    out = marked.withColumn(spans, ordered).withColumn(text_col, F.when(F.size(name(spans)) > 0, masked).otherwise(text))
+    pieces = F.when(F.size(name(spans)) > 0, _once(parts, cut_from))
+    rest = F.substring(text, F.element_at(name(pieces_col), -1)["end"] + 1, F.length(text))
+    masked = F.concat(F.array_join(name(pieces_col)["piece"], ""), rest)
+    out = marked.withColumn(spans, ordered).withColumn(pieces_col, pieces).withColumn(text_col, F.when(F.size(name(spans)) > 0, masked).otherwise(text))
     if length_col:
         out = out.withColumn(length_col, F.when(F.size(name(spans)) > 0, F.length(text)).otherwise(name(length_col)).cast(docs.schema[length_col].dataType))
     return out.select(*[name(c) for c in docs.columns])

@@ -65,3 +65,12 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert found[len(cards)] == ["identifier"] and found[len(cards) + 1] == []
     masked = {r.id: r for r in mask_personal_data(docs, length_col="n").collect()}
     assert masked[len(cards)].text == "note the account number: [identifier] please" and all(r.n == len(r.text) for r in masked.values())
+
+
+def test_text_with_very_many_matches(spark):
+    """A made-up list of 30,000 addresses: positions stay right, and every one is masked."""
+    address = "ann.b@example.org"
+    docs = spark.createDataFrame([(1, f"{address} " * 30_000)], "doc_id long, text string")
+    spans = personal_spans(docs).first().personal
+    assert [(s.start, s.end) for s in spans] == [(i * 18, i * 18 + 17) for i in range(30_000)]
+    assert mask_personal_data(docs).first().text == "[email] " * 30_000
