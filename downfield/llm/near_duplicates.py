@@ -3,10 +3,11 @@
 A document is a weighted set of runs of five words: how often a run occurs times how rare its
 words are. Each of 64 samples (improved consistent weighted sampling) picks the same element
 from two such sets with the probability of their weighted Jaccard similarity. Samples are
-grouped into bands; documents that agree on a band are compared with the most central of them, and
-only a weighted Jaccard similarity of at least the threshold links them. Linked documents
-form classes. Exact copies collapse before any of this, so a text counts once however often
-it occurs.
+grouped into bands, and only a weighted Jaccard similarity of at least the threshold links
+documents that agree on a band. They are first compared with the most central document of a
+band, which joins most classes; then every two documents of a band that are still in different
+classes are compared. Linked documents form classes. Exact copies collapse before any of this,
+so a text counts once however often it occurs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
 from downfield.llm.batches import annotate, free_name, name, words
 from downfield.session import reliable_checkpoint
@@ -30,6 +31,7 @@ WORD_BINS = 1 << 16
 DRAWS = 1 << 14
 CHUNK = 4_096
 BROADCAST_ROWS = 500_000
+BLOCK_TEXTS, BLOCK_BYTES = 256, 1 << 20  # about as many texts of a band are compared in one piece
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -125,11 +127,16 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def _texts(wanted: DataFrame, first_ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """Text of every wanted node, as (node, text)."""
+    needed = reliable_checkpoint(wanted.distinct().join(first_ids, "node"))
+    texts = docs.join(_small(needed, needed.count()), F.col("doc").eqNullSafe(F.col("first_id")) & (F.unhex(F.md5("text")) == F.col("node")))
+    return reliable_checkpoint(texts.select("node", "text"))
+
+
 def _verified(pairs: DataFrame, first_ids: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
     """The pairs of texts (a, b) whose weighted Jaccard similarity reaches the threshold."""
-    needed = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first_ids, "node"))
-    texts = docs.join(_small(needed, needed.count()), F.col("doc").eqNullSafe(F.col("first_id")) & (F.unhex(F.md5("text")) == F.col("node")))
-    texts = reliable_checkpoint(texts.select("node", "text"))
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), first_ids, docs)
 
     def run(batches):
         known, shingles = None, None
@@ -146,6 +153,85 @@ def _verified(pairs: DataFrame, first_ids: DataFrame, docs: DataFrame, rarity, t
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary").distinct()
 
 
+def joining_pairs(texts: list[dict], band: int, rarity: np.ndarray, threshold: float):
+    """Yields pairs of nodes that reach the threshold, until they join all classes that such pairs connect.
+
+    ``texts`` have node, root (their class so far), bands, weight, text and ``right``. If some are on
+    the right, only pairs of a left and a right text count. Pairs that share a band before
+    number ``band`` are left to that one.
+    """
+    right, weight = np.array([t["right"] for t in texts]), np.array([t["weight"] for t in texts])
+    earlier = np.array([t["bands"] for t in texts])[:, :band]
+    numbers: dict[bytes, int] = {}
+    classes = np.array([numbers.setdefault(t["root"], len(numbers)) for t in texts])
+    across, least, sets = right.any(), threshold * (1 - 1e-9), None
+    for i in np.flatnonzero(~right):
+        others = (right if across else np.arange(len(texts)) > i) & (classes != classes[i])
+        others &= np.minimum(weight, weight[i]) >= least * np.maximum(weight, weight[i])
+        near = np.flatnonzero(others)
+        near = near[~(earlier[near] == earlier[i]).any(axis=1)]
+        if not len(near):
+            continue
+        if sets is None:
+            sets = [weighted_shingles(t["text"], rarity) for t in texts]
+            known, places = np.unique(np.concatenate([keys for keys, _ in sets]), return_inverse=True)
+            places = np.split(places, np.cumsum([len(keys) for keys, _ in sets])[:-1])
+            own = np.zeros(len(known))
+        own[places[i]] = sets[i][1]
+        smaller = np.minimum(own[np.concatenate([places[j] for j in near])], np.concatenate([sets[j][1] for j in near]))
+        own[places[i]] = 0
+        common = np.add.reduceat(smaller, np.cumsum([0, *(len(places[j]) for j in near[:-1])]))
+        for j in near[common >= least * (weight[i] + weight[near] - common)]:
+            if classes[i] != classes[j] and similarity(sets[i], sets[j]) >= threshold:
+                classes[classes == classes[j]] = classes[i]
+                yield texts[i]["node"], texts[j]["node"]
+
+
+def _between_classes(nodes: DataFrame, labels: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Pairs of texts (a, b) that share a band, reach the threshold and join all classes that such pairs connect.
+
+    The texts of a band are dealt over blocks by total weight, which differs little between
+    similar texts, and each pair of blocks is searched on its own. A large class has blocks of
+    its own, which need no comparison with each other.
+    """
+    level = F.floor(F.log("weight") / float(1e-3 - np.log(threshold))).alias("level")
+    members = (nodes.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
+               .select("node", "root", "weight", "size", level, "bands", F.posexplode("bands").alias("at", "band")))
+    # Of bands with the same texts only the first is searched.
+    several = (members.groupBy("band").agg(F.min("at").alias("at"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                           F.bit_xor(F.xxhash64("node")).alias("mark"))
+               .where("low != high").groupBy("low", "high", "n", "mark").agg(F.min(F.struct("at", "band"))["band"].alias("band")))
+    members = reliable_checkpoint(members.join(several.select("band"), "band"))
+    if members.isEmpty():
+        return members.select(F.col("node").alias("a"), F.col("node").alias("b"))
+
+    cells = members.groupBy("band", "level", "root").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+    large = (F.col("n") >= BLOCK_TEXTS) | (F.col("bytes") >= BLOCK_BYTES)
+    cells = cells.withColumn("own", F.when(large, F.col("root")).otherwise(F.lit(b"")))
+    parts = F.ceil(F.greatest(F.sum("n") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
+    dealt = cells.select("band", "level", "root", "own").join(cells.groupBy("band", "level", "own").agg(parts), ["band", "level", "own"])
+    block = F.struct("band", "level", "own", F.pmod(F.xxhash64("node"), "parts").alias("part")).alias("block")
+    placed = reliable_checkpoint(members.join(dealt, ["band", "level", "root"]).select(block, "at", "node", "root", "weight", "bands"))
+
+    blocks = placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    left = blocks.select(F.col("block").alias("a"), F.col("block.band").alias("band"), F.col("block.level").alias("level"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
+    right = blocks.select(F.col("block").alias("b"), F.col("block.band").alias("band"), F.explode(F.array("block.level", F.col("block.level") - 1)).alias("level"), "low", "high")
+    pairs = (left.join(right, ["band", "level"]).where("b >= a and least(low, low_a) != greatest(high, high_a)")
+             .select(F.struct("a", "b").alias("pair"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block")))
+    texts = _texts(placed.select("node"), nodes.select("node", "first_id"), docs).dropDuplicates(["node"])
+    on_right = ((F.col("pair.a") != F.col("pair.b")) & (F.col("block") == F.col("pair.b"))).alias("right")
+    groups = (placed.join(pairs, "block").join(texts, "node").groupBy("pair")
+              .agg(F.first("at").alias("at"), F.collect_list(F.struct(on_right, "node", "root", "weight", "bands", F.col("text").cast("binary").alias("text"))).alias("texts")))
+
+    def run(batches):
+        for batch in batches:
+            for at, texts in zip(batch.column(0), batch.column(1)):
+                found = list(joining_pairs(texts.as_py(), at.as_py(), rarity.value, threshold))
+                yield pa.RecordBatch.from_arrays([pa.array([pair[end] for pair in found], pa.binary()) for end in (0, 1)], names=["a", "b"])
+
+    return groups.select("at", "texts").mapInArrow(run, "a binary, b binary")
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """Top of the tree above each node (node, root), by doubling the steps up; a parent is smaller than its node."""
     roots = reliable_checkpoint(parents.select("node", F.col("parent").alias("root")))
@@ -202,20 +288,21 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         sampler = WeightedSampler()
 
         def sign(texts):
-            signed: dict[bytes, np.ndarray | None] = {}
+            signed: dict[bytes, tuple] = {}
             keys = [hashlib.md5(t).digest() if t is not None else None for t in texts]
             for key, text in zip(keys, texts):
                 if key is not None and key not in signed:
                     shingles = weighted_shingles(text, rarity.value)
-                    signed[key] = sampler.bands(*shingles) if len(shingles[0]) else None
-            return [keys, [signed.get(k) for k in keys]]
+                    signed[key] = (sampler.bands(*shingles), shingles[1].sum(), len(text)) if len(shingles[0]) else (None, None, None)
+            return [keys, *([signed[k][i] if k is not None else None for k in keys] for i in range(3))]
 
         return sign
 
-    fields = [StructField("node", BinaryType()), StructField("bands", ArrayType(LongType()))]
+    fields = [StructField("node", BinaryType()), StructField("bands", ArrayType(LongType())),
+              StructField("weight", DoubleType()), StructField("size", LongType())]
     signed = reliable_checkpoint(annotate(docs, "text", fields, start, keep=["doc"]))
     order = F.struct(F.col("doc").isNull().alias("no_id"), F.col("doc").alias("id"))
-    nodes = reliable_checkpoint(signed.where("bands is not null").groupBy("node").agg(F.min(order)["id"].alias("first_id"), F.first("bands").alias("bands")))
+    nodes = reliable_checkpoint(signed.where("bands is not null").groupBy("node").agg(F.min(order)["id"].alias("first_id"), *[F.first(c).alias(c) for c in ("bands", "weight", "size")]))
     first_ids = nodes.select("node", "first_id")
 
     # The leader of a band is the text that meets most others over all its bands: the original
@@ -227,16 +314,11 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     leaders = banded.join(central, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
     pairs = reliable_checkpoint(banded.join(leaders, "band").where("node != leader")
                                 .groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("shared")))
-    # Most documents join their class through the text they share most bands with; the other
+    # Most documents join their class through the leader they share most bands with; the other
     # pairs need a comparison only where they could still connect two classes.
     likely = pairs.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b"))
     linked = reliable_checkpoint(_verified(likely, first_ids, docs, rarity, threshold))
-    labels = connected(linked)
-    tops = [labels.select(F.col("node").alias(f"n{e}"), F.col("root").alias(f"r{e}")) for e in "ab"]
-    open_pairs = (pairs.join(likely, ["a", "b"], "left_anti")
-                  .join(tops[0], F.col("a") == F.col("na"), "left").join(tops[1], F.col("b") == F.col("nb"), "left")
-                  .where(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b"))
-    more = _verified(reliable_checkpoint(open_pairs), first_ids, docs, rarity, threshold)
+    more = _between_classes(nodes, connected(linked), docs, rarity, threshold)
     labels = connected(reliable_checkpoint(linked.unionByName(more)))
 
     classed = first_ids.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))

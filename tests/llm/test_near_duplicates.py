@@ -47,6 +47,22 @@ def test_whole_table(spark):
     assert drop_duplicates(docs).count() == len(set(want.values())) < len(want)
 
 
+def test_pairs_inside_a_family_with_one_template(spark):
+    rng = np.random.default_rng(4)
+    template, texts = [f"word{i}" for i in range(600)], []
+    for _ in range(150):
+        places = rng.choice(60, 16, replace=False) * 10
+        for own in (places[:10], [*places[:4], *places[10:]]):  # alike to 0.82; any other two texts to about 0.72
+            words = template.copy()
+            for p in own:
+                words[p] = template[rng.integers(600)] if p not in places[:4] else template[(p * 7 + places[0]) % 600]
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = brute_force(list(enumerate(texts)), word_rarity(docs.select("text")))
+    assert 100 < len(set(want.values())) < 200
+    assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == want
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(8)
     sampler, agreed, expected = WeightedSampler(), 0, []
