@@ -35,6 +35,7 @@ TRUSTED = 0.8
 SEEDS = 5
 GROUP = 256  # results appended to one array; appending copies the array
 PART = 4096  # characters
+CONTEXT = 80  # characters in front of an identifier that are searched for its two words
 SHARES = 32  # into which the copies of one text are split where findings rejoin their documents
 
 
@@ -90,7 +91,7 @@ def matches(text: Column, expression: str) -> Column:
     def place(at: Column, x: Column) -> Column:
         start = at + F.length(x["before"])
         return F.struct(start.alias("start"), (start + F.length(x["found"])).alias("end"), x["found"].alias("found"),
-                        F.right(x["before"], F.lit(80)).alias("before"))
+                        F.right(x["before"], F.lit(CONTEXT)).alias("before"))
 
     pieces = F.zip_with(all_found, F.split(text, expression, -1), lambda f, b: F.struct(f.alias("found"), b.alias("before")))
     pieces = F.filter(pieces, lambda x: x["found"].isNotNull())
@@ -109,18 +110,36 @@ def format_spans(text: Column) -> Column:
                       else _format_spans(text, k) for k in FORMATS])
 
 
+def _parts(text: Column) -> Column:
+    """The text in pieces of ``PART`` characters. Substrings are counted from the start of a string, so ``_cut`` takes them from these."""
+    return F.transform(F.sequence(F.lit(0), F.length(text), F.lit(PART)), lambda at: F.substring(text, at + 1, F.lit(PART)))
+
+
+def _cut(parts: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, from the few parts that hold it."""
+    first = F.floor(start / PART).cast("int")
+    near = F.array_join(F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1), "")
+    return F.substring(near, start - first * PART + 1, end - start)
+
+
 def _overlaps(spans: Column, start: Column, end: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Identifier-like tokens of distinct texts with the two words before them, and whether a fixed format covers them."""
-    tokens = matches(F.col("text"), IDENTIFIER)
+    """Spans of the fixed formats (seeds) and identifier-like tokens outside them, each with the two words before it."""
+    def instance(at: Column, found: Column, before: Column, seed: bool) -> Column:
+        return F.struct(at["start"].alias("start"), at["end"].alias("end"), found.alias("found"), before.alias("before"), F.lit(seed).alias("seed"))
+
+    known = _once(_parts(F.col("text")), lambda parts: F.transform("spans", lambda s: instance(
+        s, _cut(parts, s["start"], s["end"]), _cut(parts, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"]), True)))
+    tokens = F.filter(matches(F.col("text"), IDENTIFIER), lambda t: ~_overlaps(F.col("spans"), t["start"], t["end"]))
+    tokens = F.transform(tokens, lambda t: instance(t, t["found"], t["before"], False))
     before = r"(\p{L}+)\P{L}{1,3}(\p{L}+)[^\p{L}0-9]{0,3}$"
-    return (texts.select("key", "spans", F.explode(tokens).alias("t"))
+    return (texts.select("key", F.explode(F.concat(known, tokens)).alias("t"))
             .select("key", "t.start", "t.end", F.lower("t.found").alias("instance"),
                     F.lower(F.concat_ws(" ", F.regexp_extract("t.before", before, 1), F.regexp_extract("t.before", before, 2))).alias("pattern"),
-                    _overlaps(F.col("spans"), F.col("t.start"), F.col("t.end")).alias("seed"))
+                    "t.seed")
             .where("pattern != ' '").distinct())
 
 
@@ -161,7 +180,7 @@ def personal_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | No
 def _learned(docs: DataFrame, text_col: str) -> DataFrame:
     """Spans of further identifiers by text hash, as (learned_key, learned)."""
     text = name(text_col).cast("string")
-    texts = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit(r"[0-9]")))
+    texts = docs.select(text.alias("text")).where(F.regexp_like("text", F.lit(r"[0-9@]")))
     candidates = reliable_checkpoint(_candidates(texts.select(F.md5("text").alias("key"), "text", format_spans(F.col("text")).alias("spans"))))
     new = candidates.where("not seed").join(trusted_patterns(candidates.select("pattern", "instance", "seed")), "pattern")
     span = F.struct(F.lit("identifier").alias("kind"), "start", "end")
@@ -179,19 +198,14 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str
     text = name(text_col)
     ordered = F.array_sort(F.transform("personal", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    # Substrings are counted from the start of a string, so each is taken from the few parts of the text that hold it.
-    parts = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(PART)), lambda at: F.substring(text, at + 1, F.lit(PART)))
-
     def cut_from(parts: Column) -> Column:
         def cut(at: Column, s: Column) -> Column:
-            first = F.floor(at / PART).cast("int")
-            near = F.array_join(F.slice(parts, first + 1, F.floor(s["start"] / PART).cast("int") - first + 1), "")
-            piece = F.concat(F.substring(near, at - first * PART + 1, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))
+            piece = F.concat(_cut(parts, at, s["start"]), F.lit("["), s["kind"], F.lit("]"))
             return F.struct(F.greatest(at, s["end"]).alias("end"), F.when(s["start"] >= at, piece).otherwise("").alias("piece"))
 
         return _in_turn(name(spans), "end:int,piece:string", cut)
 
-    pieces = F.when(F.size(name(spans)) > 0, _once(parts, cut_from))
+    pieces = F.when(F.size(name(spans)) > 0, _once(_parts(text), cut_from))
     rest = F.substring(text, F.element_at(name(pieces_col), -1)["end"] + 1, F.length(text))
     masked = F.concat(F.array_join(name(pieces_col)["piece"], ""), rest)
     out = marked.withColumn(spans, ordered).withColumn(pieces_col, pieces).withColumn(text_col, F.when(F.size(name(spans)) > 0, masked).otherwise(text))

@@ -67,6 +67,17 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert masked[len(cards)].text == "note the account number: [identifier] please" and all(r.n == len(r.text) for r in masked.values())
 
 
+def test_every_format_teaches_its_context(spark):
+    cards = [" ".join(re.findall("....", n)) for n in (str(4111111111110000 + i) for i in range(150)) if luhn(n)]
+    known = {"please write to": [f"user{chr(97 + i)}@example.org" for i in range(12)], "seen from host": [f"10.0.0.{i}" for i in range(12)],
+             "you can call": [f"+49 170 123 45 {i}" for i in range(10, 22)], "paid by card": cards[:12]}
+    texts = [f"{context} {x} today" for context, found in known.items() for x in found]
+    new = [f"{context} ZX-7788{i}" for i, context in enumerate(known, 1)]
+    docs = spark.createDataFrame([(t,) for t in texts + new + ["nothing like ZX-77889"]], "text string")
+    found = {r.text: [s.kind for s in r.personal] for r in personal_spans(docs).collect()}
+    assert [found[t] for t in new] == [["identifier"]] * 4 and found["nothing like ZX-77889"] == []
+
+
 def test_text_with_very_many_matches(spark):
     """A made-up list of 30,000 addresses: positions stay right, and every one is masked."""
     address = "ann.b@example.org"
