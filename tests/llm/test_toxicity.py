@@ -32,6 +32,14 @@ def test_held_out_accuracy(spark):
     assert caught / sum(r.predicted for r in rows) > 0.95
 
 
+def test_words_in_few_toxic_examples(spark):
+    """Each of 103 offensive words is in about 39 of 4,000 toxic examples; the words are made up for the test."""
+    rows = [(i, f"you grob{i // 2 % 103} there n{i}" if i % 2 else f"you friend there n{i}") for i in range(8_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert min(model.score(f"oh you grob{i}".encode())[0] for i in range(103)) > 0.7 > model.score(b"oh you friend")[0]
+
+
 def test_odd_rows(spark):
     texts = ["you grobble fool today"] * 8 + ["what a fine calm day"] * 30 + [None, "", "grobble " * 50_000, "!!"]
     docs = spark.createDataFrame([(i, f"{t} n{i}" if t and i < 38 else t, "x") for i, t in enumerate(texts)], "doc_id int, text string, score string")
