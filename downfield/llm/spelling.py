@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.llm.batches import name
@@ -43,14 +43,14 @@ def path_nodes(words: DataFrame) -> DataFrame:
     """Nodes on the second half of every path: (id, depth, node, letter, word, path).
 
     ``words`` has ``word``, ``path`` (the word as it is or reversed) and ``back``. A node is a hash
-    of the letters above it, ``letter`` the code of the next one, and ``id`` the last node. At the
-    last node the letter is 0, and only there word and path are given.
+    of the letters above it, ``letter`` the code of the next one, and ``id`` another hash of the
+    whole path. At the last node the letter is 0, and only there word and path are given.
     """
 
     def run(batches):
         powers = [np.ones(1, np.uint64)] * 2
         for batch in batches:
-            columns, last = [[] for _ in range(6)], []
+            columns, last = [[] for _ in range(4)], []
             for path, back in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 codes = np.frombuffer(path.encode("utf-32-le"), np.uint32).astype(np.uint64)
                 size = len(codes)
@@ -59,22 +59,19 @@ def path_nodes(words: DataFrame) -> DataFrame:
                 mixed = (codes * np.uint64(2) + np.uint64(1 + back)) * _MIX
                 mixed ^= mixed >> np.uint64(32)
                 depth = np.arange(max(1, (size - 2) // 2), size + 1)
-                nodes = [np.cumsum(mixed * p[:size])[depth - 1] for p in powers]
-                made = [np.full(len(depth), nodes[0][-1]), np.full(len(depth), nodes[1][-1]), depth, *nodes, np.append(codes, np.uint64(0))[depth]]
+                made = [np.full(len(depth), (mixed * powers[1][:size]).sum()).view(np.int64), depth,
+                        np.cumsum(mixed * powers[0][:size])[depth - 1].view(np.int64), np.append(codes, np.uint64(0))[depth]]
                 for column, values in zip(columns, made):
-                    column.append(values.astype(np.int64))
+                    column.append(values)
                 last.append((last[-1] if last else -1) + len(depth))
             if last:
-                columns = [np.concatenate(c) for c in columns]
-                at = np.full(len(columns[0]), -1)
+                found = [pa.array(np.concatenate(c)).cast(t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int32()))]
+                at = np.full(len(found[0]), -1)
                 at[last] = np.arange(len(last))
                 at = pa.array(at, mask=at < 0)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), batch.column(0).take(at), batch.column(1).take(at)], names=fields)
+                yield pa.RecordBatch.from_arrays([*found, batch.column(0).take(at), batch.column(1).take(at)], names=["id", "depth", "node", "letter", "word", "path"])
 
-    schema = "id_x long, id_y long, depth long, x long, y long, letter long, word string, path string"
-    fields = [field.split()[0] for field in schema.split(", ")]
-    found = words.select("word", "path", F.col("back").cast("int")).mapInArrow(run, schema)
-    return found.select(F.struct("id_x", "id_y").alias("id"), "depth", F.struct("x", "y").alias("node"), "letter", "word", "path")
+    return words.select("word", "path", F.col("back").cast("int")).mapInArrow(run, "id long, depth int, node long, letter int, word string, path string")
 
 
 def _letters(text: Column, start: Column | int, count: Column | None = None) -> Column:
@@ -90,21 +87,20 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     both = words.select("word", F.inline(F.array(F.struct(F.col("word").alias("path"), F.lit(False).alias("back")),
                                                  F.struct(F.reverse("word").alias("path"), F.lit(True).alias("back")))))
-    passed = reliable_checkpoint(path_nodes(both))
     # Only nodes where words part or end stay; the letters between two of them become one edge.
-    parting = passed.groupBy("node").agg(F.min("letter").alias("low"), F.max("letter").alias("high")).where("low != high or high = 0").select("node")
-    paths = passed.join(parting, "node").groupBy("id").agg(
-        F.max("word").alias("word"), F.max("path").alias("path"), F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("nodes"))
-    paths = reliable_checkpoint(paths)
+    node = Window.partitionBy("node")
+    parting = path_nodes(both).withColumns({"low": F.min("letter").over(node), "high": F.max("letter").over(node)}).where("low != high or high = 0")
+    paths = reliable_checkpoint(parting.groupBy("id").agg(
+        F.max("word").alias("word"), F.max("path").alias("path"), F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("nodes")))
 
     steps = paths.select("path", "nodes", F.posexplode("nodes").alias("at", "up")).where("at < size(nodes) - 1").select("path", "up", F.col("nodes")[F.col("at") + 1].alias("down"))
-    label = _letters(F.col("path"), F.col("up.depth").cast("int") + 1, (F.col("down.depth") - F.col("up.depth")).cast("int"))
-    edges = reliable_checkpoint(steps.select(F.col("up.node").alias("from"), label.alias("label"), F.col("down.node").alias("to"))
-                                .withColumn("letter", F.left("label", F.lit(1))).dropDuplicates(["from", "letter"]))
-    ends = paths.select(F.col("id").alias("node"), F.col("word").alias("other"))
+    label = _letters(F.col("path"), F.col("up.depth") + 1, F.col("down.depth") - F.col("up.depth"))
+    edges = steps.select(F.col("up.node").alias("from"), label.alias("label"), F.col("down.node").alias("to")).distinct()
+    edges = reliable_checkpoint(edges.withColumn("letter", F.left("label", F.lit(1))))
+    ends = paths.select(F.element_at("nodes", -1)["node"].alias("node"), F.col("word").alias("other"))
 
     start = (paths.select("word", "path", F.explode("nodes").alias("at")).where("at.depth >= floor((length(path) - 1) / 2)")
-             .select("word", F.col("at.node").alias("node"), _letters(F.col("path"), F.col("at.depth").cast("int") + 1).alias("rest")))
+             .select("word", F.col("at.node").alias("node"), _letters(F.col("path"), F.col("at.depth") + 1).alias("rest")))
     rest, size = F.col("rest"), F.length("label")
     parted = start.join(edges, (F.col("node") == F.col("from")) & (F.left("rest", F.lit(1)) != F.col("letter")))
     tail = _letters(F.col("label"), 2)
@@ -123,7 +119,8 @@ def near_words(words: DataFrame) -> DataFrame:
     # Words of equal length find each other; of two others only the shorter one adds a letter.
     pair = F.struct("word", "other")
     mirrored = F.when(F.col("added"), F.array(pair, F.struct(F.col("other").alias("word"), F.col("word").alias("other")))).otherwise(F.array(pair))
-    return found.select(F.inline(mirrored)).distinct()
+    # Paths with equal hashes may add a wrong pair, but never hide a right one.
+    return found.where(F.levenshtein("word", "other", 1) == 1).select(F.inline(mirrored)).distinct()
 
 
 def spelling_variants(docs: DataFrame, text_col: str = "text", shortest: int = SHORTEST, least: int = LEAST, ratio: int = RATIO) -> DataFrame:
