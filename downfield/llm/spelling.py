@@ -40,18 +40,18 @@ def count_words(docs: DataFrame, text_col: str = "text", shortest: int = SHORTES
 
 
 def path_nodes(words: DataFrame) -> DataFrame:
-    """Nodes on the second half of every path: (id, depth, node, letter, word, path).
+    """Nodes on the second half of every path: (id, depth, node, letter, path, back).
 
-    ``words`` has ``word``, ``path`` (the word as it is or reversed) and ``back``. A node is a hash
-    of the letters above it, ``letter`` the code of the next one, and ``id`` another hash of the
-    whole path. At the last node the letter is 0, and only there word and path are given.
+    ``words`` has ``path`` (a word as it is or reversed) and ``back`` (0 or 1). A node is a hash of
+    the letters above it, ``letter`` the code of the next one, and ``id`` another hash of the whole
+    path. At the last node the letter is 0, and only there path and back are given.
     """
 
     def run(batches):
         powers = [np.ones(1, np.uint64)] * 2
         for batch in batches:
             columns, last = [[] for _ in range(4)], []
-            for path, back in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for path, back in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 codes = np.frombuffer(path.encode("utf-32-le"), np.uint32).astype(np.uint64)
                 size = len(codes)
                 if size > len(powers[0]):
@@ -69,9 +69,9 @@ def path_nodes(words: DataFrame) -> DataFrame:
                 at = np.full(len(found[0]), -1)
                 at[last] = np.arange(len(last))
                 at = pa.array(at, mask=at < 0)
-                yield pa.RecordBatch.from_arrays([*found, batch.column(0).take(at), batch.column(1).take(at)], names=["id", "depth", "node", "letter", "word", "path"])
+                yield pa.RecordBatch.from_arrays([*found, batch.column(0).take(at), batch.column(1).take(at)], names=["id", "depth", "node", "letter", "path", "back"])
 
-    return words.select("word", "path", F.col("back").cast("int")).mapInArrow(run, "id long, depth int, node long, letter int, word string, path string")
+    return words.select("path", "back").mapInArrow(run, "id long, depth int, node long, letter int, path string, back int")
 
 
 def _letters(text: Column, start: Column | int, count: Column | None = None) -> Column:
@@ -85,37 +85,39 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct values of at least two letters in ``word``.
     """
-    both = words.select("word", F.inline(F.array(F.struct(F.col("word").alias("path"), F.lit(False).alias("back")),
-                                                 F.struct(F.reverse("word").alias("path"), F.lit(True).alias("back")))))
+    ways = F.array(F.struct(F.col("word").alias("path"), F.lit(0).alias("back")), F.struct(F.reverse("word").alias("path"), F.lit(1).alias("back")))
     # Only nodes where words part or end stay; the letters between two of them become one edge.
     node = Window.partitionBy("node")
-    parting = path_nodes(both).withColumns({"low": F.min("letter").over(node), "high": F.max("letter").over(node)}).where("low != high or high = 0")
-    paths = reliable_checkpoint(parting.groupBy("id").agg(
-        F.max("word").alias("word"), F.max("path").alias("path"), F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("nodes")))
-
-    steps = paths.select("path", "nodes", F.posexplode("nodes").alias("at", "up")).where("at < size(nodes) - 1").select("path", "up", F.col("nodes")[F.col("at") + 1].alias("down"))
-    label = _letters(F.col("path"), F.col("up.depth") + 1, F.col("down.depth") - F.col("up.depth"))
-    edges = steps.select(F.col("up.node").alias("from"), label.alias("label"), F.col("down.node").alias("to")).distinct()
+    parting = (path_nodes(words.select(F.inline(ways))).withColumns({"low": F.min("letter").over(node), "high": F.max("letter").over(node)})
+               .where("low != high or high = 0").groupBy("id").agg(F.max("path").alias("path"), F.max("back").alias("back"),
+                                                                   F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("at")))
+    paths = reliable_checkpoint(parting.select("id", "path", "back", F.col("at.depth").alias("depths"), F.col("at.node").alias("nodes")))
+
+    steps = paths.select("path", "depths", "nodes", F.posexplode("nodes").alias("i", "from")).where("i < size(nodes) - 1")
+    label = _letters(F.col("path"), F.col("depths")[F.col("i")] + 1, F.col("depths")[F.col("i") + 1] - F.col("depths")[F.col("i")])
+    edges = steps.select("from", label.alias("label"), F.col("nodes")[F.col("i") + 1].alias("to")).repartition("from").distinct()
     edges = reliable_checkpoint(edges.withColumn("letter", F.left("label", F.lit(1))))
-    ends = paths.select(F.element_at("nodes", -1)["node"].alias("node"), F.col("word").alias("other"))
+    word = F.when(F.col("back") == 1, F.reverse("path")).otherwise(F.col("path"))
+    ends = paths.select(F.element_at("nodes", -1).alias("node"), word.alias("other"))
 
-    start = (paths.select("word", "path", F.explode("nodes").alias("at")).where("at.depth >= floor((length(path) - 1) / 2)")
-             .select("word", F.col("at.node").alias("node"), _letters(F.col("path"), F.col("at.depth") + 1).alias("rest")))
+    start = (paths.select("id", "path", "depths", F.posexplode("nodes").alias("i", "node")).where("depths[i] >= floor((length(path) - 1) / 2)")
+             .select("id", "node", _letters(F.col("path"), F.col("depths")[F.col("i")] + 1).alias("rest")))
     rest, size = F.col("rest"), F.length("label")
     parted = start.join(edges, (F.col("node") == F.col("from")) & (F.left("rest", F.lit(1)) != F.col("letter")))
     tail = _letters(F.col("label"), 2)
     replaced = F.when((rest != "") & (_letters(rest, F.lit(2), size - 1) == tail), F.struct(_letters(rest, size + 1).alias("rest"), F.lit(False).alias("added")))
     added = F.when(_letters(rest, F.lit(1), size - 1) == tail, F.struct(_letters(rest, size).alias("rest"), F.lit(True).alias("added")))
-    frontier = reliable_checkpoint(parted.select("word", F.col("to").alias("node"), F.inline(F.array_compact(F.array(replaced, added)))))
+    frontier = reliable_checkpoint(parted.select("id", F.col("to").alias("node"), F.inline(F.array_compact(F.array(replaced, added)))))
 
     found = None
     while not frontier.isEmpty():
-        arrived = frontier.where("rest = ''").join(ends, "node").select("word", "other", "added")
+        arrived = frontier.where("rest = ''").join(ends, "node").select("id", "other", "added")
         found = arrived if found is None else found.unionByName(arrived)
         ahead = frontier.where("rest != ''").join(edges, (F.col("node") == F.col("from")) & (F.left("rest", F.lit(1)) == F.col("letter")) & F.startswith("rest", "label"))
-        frontier = reliable_checkpoint(ahead.select("word", F.col("to").alias("node"), _letters(rest, size + 1).alias("rest"), "added"))
+        frontier = reliable_checkpoint(ahead.select("id", F.col("to").alias("node"), _letters(rest, size + 1).alias("rest"), "added"))
     if found is None:
         return words.select("word", F.col("word").alias("other")).limit(0)
+    found = found.join(paths.select("id", word.alias("word")), "id")
     # Words of equal length find each other; of two others only the shorter one adds a letter.
     pair = F.struct("word", "other")
     mirrored = F.when(F.col("added"), F.array(pair, F.struct(F.col("other").alias("word"), F.col("word").alias("other")))).otherwise(F.array(pair))
