@@ -74,3 +74,18 @@ def prior_form(panel: DataFrame, measures: Sequence[str], kinds: Sequence[str] =
             else:
                 raise ValueError(f"unknown form kind {kind!r}")
     return staged.select(*out, *exprs)
+
+
+def form_before(slots: DataFrame, panel: DataFrame, measure: str, entity: str = "team") -> DataFrame:
+    """``cume`` and ``roll3`` of each (season, week, team) of ``slots``, with or without a panel row that week.
+
+    The same means as in :func:`prior_form`, over the panel rows of earlier weeks. Each row
+    carries the means up to and including itself, and a slot takes those of the last row before it.
+    """
+    w = series_window(entity=entity)
+    after = panel.select("season", "week", entity, F.struct(
+        F.avg(measure).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cume"),
+        F.avg(measure).over(w.rowsBetween(1 - ROLL_ROWS, 0)).alias("roll3")).alias("_after"), F.lit(False).alias("_slot"))
+    asked = slots.select("season", "week", entity).distinct().withColumns({"_after": F.lit(None).cast(after.schema["_after"].dataType), "_slot": F.lit(True)})
+    last = F.last("_after", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("_last")
+    return after.unionByName(asked).select("season", "week", entity, "_slot", last).where("_slot").select("season", "week", entity, "_last.cume", "_last.roll3")

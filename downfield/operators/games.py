@@ -117,6 +117,21 @@ def impute_season_mean(games: DataFrame, columns: Sequence[str], group: str = "s
                            else F.col(c) for c in games.columns])
 
 
+def impute_earlier_mean(games: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill NULLs of ``columns`` with the column's mean over the season's games of earlier weeks.
+
+    Later games never change an earlier row. The means come from sums per season and week,
+    accumulated over that small table.
+    """
+    weekly = games.groupBy("season", "week").agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in columns], *[F.count(c).alias(f"_n_{c}") for c in columns])
+    w = Window.partitionBy("season").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    prior = weekly.select("season", "week", *[
+        F.try_divide(F.sum(f"_s_{c}").over(w), F.sum(f"_n_{c}").over(w).cast("double")).alias(f"_m_{c}") for c in columns])
+    return games.join(prior, ["season", "week"], "left").select(
+        *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) if c in columns else F.col(c) for c in games.columns])
+
+
 def matchup_differences(games: DataFrame, offense_form: DataFrame, defense_form: DataFrame,
                         measures: Sequence[str], kinds: Sequence[str] = ("cume", "roll3", "ewm")) -> DataFrame:
     """Per game, each offense's prior form minus the opposing defense's prior form allowed.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.operators import current, forecasts as fc
+from downfield.operators import current, forecasts as fc, markets as mk
 from downfield.session import output_dir
 from downfield.sources import tables
 
@@ -70,3 +70,21 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         fc.fixed_or_na(F.col("brier"), 3).alias("brier"),
         fc.fixed_or_na(F.col("log_loss"), 3).alias("log_loss"),
     ).orderBy("season", "model_name")
+
+
+def forecast_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier score and log loss of each model and of the bookmakers over the same games, per season.
+
+    The market's probability of a home win is the mean over all markets quoted before kickoff.
+    """
+    games = current.current_games(tables.games(spark, data_dir))
+    quotes = mk.dedupe(tables.markets(spark, data_dir))
+    fair = mk.normalize(quotes).where("status = 'ok'").select("market_id", "outcome", "prob_norm")
+    kickoffs = games.select("game_id", F.col("home_team").alias("outcome"), "kickoff_at")
+    market = (quotes.join(kickoffs, ["game_id", "outcome"]).where("quoted_at <= kickoff_at").join(fair, ["market_id", "outcome"])
+              .groupBy("game_id").agg(F.avg("prob_norm").alias("market")))
+    selected = fc.latest_forecasts(tables.forecasts(spark, data_dir), games).where("pred_home_wp is not null")
+    both = selected.join(fc.scored_games(games), "game_id").join(market, "game_id").withColumnRenamed("pred_home_wp", "model")
+    scores = [F.avg(score(F.col(side), F.col("home_win"))).alias(f"{side}_{name}")
+              for name, score in (("brier", fc.squared_miss), ("log_loss", fc.log_loss)) for side in ("model", "market")]
+    return both.groupBy("model_name", "season").agg(F.count("*").alias("n_games"), *scores)

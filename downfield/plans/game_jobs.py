@@ -120,3 +120,13 @@ def matchup_differences(spark: SparkSession, data_dir: str, min_plays: int = pla
                          [f"{m}_def" for m in EDGE_MEASURES])
     games = regular_games(spark, data_dir).select("game_id", "season", "week", "home_team", "away_team")
     return game_ops.matchup_differences(games, off, de, EDGE_MEASURES)
+
+
+def pregame_game_table(spark: SparkSession, data_dir: str, min_plays: int = play_jobs.MIN_PLAYS, out_dir: str | None = None) -> DataFrame:
+    """Opponent-adjusted and situational efficiency of both sides going into every regular game; written."""
+    plays = play_jobs.current_plays(spark, data_dir, ("season", "week", "posteam", "defteam", "epa", "down", "ydstogo", "yardline_100"))
+    games = current_games(spark, data_dir).where(game_ops.is_regular_game())
+    table = opponent.pregame_efficiency(plays, games, tables.teams(spark, data_dir), min_plays)
+    path = f"{output_dir(spark, out_dir)}/features/pregame_game_table"
+    tables.write_parquet(table, path)
+    return spark.read.parquet(path)

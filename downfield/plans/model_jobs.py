@@ -9,17 +9,16 @@ booster, so a backtest costs one set of Spark jobs per boosting round.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from downfield.operators import boosting, current, form, forecasts as fc, games as game_ops, holdout as ho, shapley
+from downfield.operators import boosting, current, form, forecasts as fc, games as game_ops, holdout as ho, opponent, shapley
 from downfield.operators import team_week
 from downfield.operators.games import has_result
-from downfield.plans import game_jobs, play_jobs
+from downfield.plans import game_jobs, model_store, play_jobs
 from downfield.plans.play_jobs import MIN_PLAYS
 from downfield.session import output_dir, reliable_checkpoint
 from downfield.sources import tables
@@ -96,31 +95,38 @@ def model_table(spark: SparkSession, data_dir: str, seed: int = ho.DEFAULT_SEED)
     return model_table_from(plays, games, seed)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric model inputs per finished regular game, keyed by game_id: the inputs in order, as columns
-    and as one vector. No identifier or label enters the inputs."""
-    table = game_jobs.imputed_matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0))
+def feature_matrix(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Numeric model inputs per finished regular game, keyed by game_id: ``features`` in order, as columns and as one vector.
+
+    Any column of the imputed pregame form and of the pregame game table can be chosen; both only
+    know earlier weeks. Identifiers and results are no features.
+    """
+    known = [*FEATURES, *[c for c in opponent.PREGAME_COLUMNS if c not in FEATURES]]
+    unknown = [f for f in features if f not in known]
+    if unknown or not features:
+        raise ValueError(f"not among the pregame features {known}: {unknown}")
+    table = game_jobs.imputed_matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0)).select("game_id", *FEATURES)
+    if not set(features) <= set(FEATURES):
+        table = table.join(game_jobs.pregame_game_table(spark, data_dir).drop("season", "week", "home_field"), "game_id")
     scored = holdout_games(spark, data_dir).select("game_id")
-    rows = table.join(scored, "game_id").select("game_id", *FEATURES)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    assembled = assembler.transform(rows)
-    return assembled.withColumn("feature_vector", vector_to_array("features")).drop("features")
+    rows = table.join(scored, "game_id").select("game_id", *features)
+    return rows.withColumn("feature_vector", F.array(*[F.col(f).cast("double") for f in features]))
 
 
 POINTS_TARGETS = (("home", "home_score"), ("away", "away_score"))
 
-# Smallest hessian sum per classifier leaf. A logistic row weighs at most 0.25,
-# so 10 means at least 40 games per leaf: depth-4 trees on a season's ~150
-# training games otherwise fit noise and lose to the constant home-win rate.
+# Trees on a season's few hundred training games fit noise unless a leaf holds many of them.
+# A logistic row weighs at most 0.25, so 10 means at least 40 games.
 WIN_MIN_CHILD_HESSIAN = 10.0
+POINTS_LEAF_GAMES = 40
 
 
 def booster_params(kind: str) -> boosting.BoostParams:
     """Shared settings: 50 rounds, learning rate 0.03, 0.8 row and column sampling, L2 1, seed 42."""
     if kind == "poisson":
-        return boosting.BoostParams(loss="poisson", max_depth=2, max_delta_step=0.7)
+        return boosting.BoostParams(loss="poisson", max_depth=2, max_delta_step=0.7, min_child_rows=POINTS_LEAF_GAMES)
     if kind == "squared":
-        return boosting.BoostParams(loss="squared", max_depth=2)
+        return boosting.BoostParams(loss="squared", max_depth=2, min_child_rows=POINTS_LEAF_GAMES)
     if kind == "win":
         return boosting.BoostParams(loss="logistic", max_depth=4, min_child_weight=WIN_MIN_CHILD_HESSIAN)
     raise ValueError(kind)
@@ -183,8 +189,8 @@ def training_rows(table: DataFrame, seasons: list[int], specs: list[ModelSpec])
     return stacked
 
 
-def fit_models(table: DataFrame, seasons: list[int], specs: list[ModelSpec]) -> boosting.Booster:
-    """All specs' per-season models grown together: one set of Spark jobs per boosting round."""
+def fit_models(table: DataFrame, seasons: list[int], specs: list[ModelSpec], root: str) -> boosting.Booster:
+    """All specs' per-season models: saved ones if their training rows are unchanged, the others grown together and saved."""
     unique = list(dict.fromkeys(specs))
     kinds = {(s.group, s.target): s.kind for s in unique}
 
@@ -192,8 +198,11 @@ def fit_models(table: DataFrame, seasons: list[int], specs: list[ModelSpec]) ->
         group, _, target = split_key(key)
         return booster_params(kinds[(group, target)])
 
-    return boosting.fit(training_rows(table, seasons, unique), FEATURES, booster_params("poisson"),
-                        params_for=params_for)
+    def folder_of(key: str) -> str:
+        group, _, target = split_key(key)
+        return f"{group}/{target}"
+
+    return model_store.fitted(training_rows(table, seasons, unique), FEATURES, params_for, root, folder_of)
 
 
 def _x() -> Column:
@@ -226,27 +235,6 @@ def config_keys(booster: boosting.Booster, specs: list[ModelSpec]) -> list[str]:
     return [k for k in booster.trees if (split_key(k)[0], split_key(k)[2]) in groups]
 
 
-def save_models(spark: SparkSession, booster: boosting.Booster, specs: list[ModelSpec], config: str,
-                root: str) -> DataFrame:
-    """Writes one configuration's fitted ensembles as tree-node tables, a folder per target.
-
-    Only the targets fitted in this run are written, so saved models of others stay in place.
-    """
-    keys = set(config_keys(booster, specs))
-    rows = []
-    for r in booster.node_rows():
-        if r[0] not in keys:
-            continue
-        _, season, target = split_key(r[0])
-        rows.append((config, target, season, booster.params_of(r[0]).loss, float(booster.base[r[0]]), *r[1:]))
-    schema = ("config string, target string, season int, loss string, base double, tree int, node int, "
-              "feature int, bin int, threshold double, left int, right int, value double, cover double, gain double")
-    nodes = spark.createDataFrame(rows, schema)
-    for target in sorted({s.target for s in specs}):
-        tables.write_parquet(nodes.filter(F.col("target") == target), f"{root}/models/{config}/{target}", partition_by=["season"])
-    return nodes
-
-
 @dataclass
 class BacktestResult:
     predictions: DataFrame
@@ -258,13 +246,12 @@ class BacktestResult:
 def run_backtest(spark: SparkSession, data_dir: str, config: BacktestConfig, with_win: bool = True,
                  with_points: bool = True, out_dir: str | None = None,
                  table: DataFrame | None = None) -> BacktestResult:
-    """Splits, fits every season's models together, scores the test games, saves the models."""
+    """Splits, fits (or reads back) every season's models, scores the test games."""
     table = table if table is not None else model_table(spark, data_dir)
     seasons = _fold_seasons(table)
     specs = config_specs(config, with_points, with_win)
-    booster = fit_models(table, seasons, specs)
+    booster = fit_models(table, seasons, specs, output_dir(spark, out_dir))
     preds = score_test_games(table, booster, config, with_points, with_win)
-    save_models(spark, booster, specs, config.name, output_dir(spark, out_dir))
     return BacktestResult(preds, booster, specs, table)
 
 
@@ -347,23 +334,9 @@ def shapley_summary(spark: SparkSession, data_dir: str, config: str = "poisson")
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished regular games with pregame form whose gaps are filled from earlier weeks only.
-
-    A NULL takes the mean of that column over the season's games of earlier
-    weeks (per-week sums accumulated over the small season-week table), so
-    later games never change an earlier game's inputs.
-    """
+    """Finished regular games with pregame form whose gaps are filled from earlier weeks only."""
     form = game_jobs.matchup_form(spark, data_dir).withColumn("home_field", F.lit(1.0))
-    cols = list(game_jobs.MATCHUP_FORM_COLUMNS)
-    weekly = form.groupBy("season", "week").agg(
-        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_n_{c}") for c in cols])
-    w = Window.partitionBy("season").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    prior = weekly.select("season", "week", *[
-        F.try_divide(F.sum(f"_s_{c}").over(w), F.sum(f"_n_{c}").over(w).cast("double")).alias(f"_m_{c}")
-        for c in cols])
-    filled = form.join(prior, ["season", "week"], "left").select(
-        "game_id", "season", "week", "home_field",
-        *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in cols])
+    filled = game_ops.impute_earlier_mean(form, game_jobs.MATCHUP_FORM_COLUMNS).select("game_id", "season", "week", *FEATURES)
     games = holdout_games(spark, data_dir).select(
         "game_id", (F.col("home_score") > F.col("away_score")).cast("int").alias("home_win"))
     return filled.join(games, "game_id")
@@ -372,6 +345,39 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 NEUTRAL_HOME_WP = 0.53
 
 
+def slot_key(season: Column | int, week: Column | int) -> Column:
+    """Name of the model that scores a season's week."""
+    return F.format_string("%d:%d", *[c if isinstance(c, Column) else F.lit(c) for c in (season, week)])
+
+
+def earlier_games(table: DataFrame, slots: list[tuple[int, int]], use_prior_seasons: bool = False) -> DataFrame:
+    """Every game once for each (season, week) of ``slots`` that it precedes, keyed by ``slot``.
+
+    A game precedes the later weeks of its season and, with ``use_prior_seasons``, all later seasons.
+    """
+    targets = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(w).alias("w")) for s, w in sorted(slots)])
+
+    def later(slot):
+        same = (slot["s"] == F.col("season")) & (slot["w"] > F.col("week"))
+        return same | (slot["s"] > F.col("season")) if use_prior_seasons else same
+
+    return table.withColumn("slot", F.explode(F.filter(targets, later))).withColumn("slot", slot_key(F.col("slot.s"), F.col("slot.w")))
+
+
+def walk_forward(spark: SparkSession, data_dir: str, use_prior_seasons: bool = False, out_dir: str | None = None) -> tuple[DataFrame, boosting.Booster]:
+    """Every game with its result and the prediction of a classifier that knows earlier weeks only, and these classifiers."""
+    table = reliable_checkpoint(point_in_time_features(spark, data_dir))
+    slots = [(r[0], r[1]) for r in table.select("season", "week").distinct().collect()]
+    if not slots:
+        return table.withColumn("pred_home_wp", F.lit(None).cast("double")), boosting.Booster(booster_params("win"), FEATURES, {}, {})
+    train = earlier_games(table, slots, use_prior_seasons).select(
+        F.col("slot").alias("model"), F.col("game_id").alias("row_key"), F.col("home_win").alias("label"), *FEATURES)
+    folder = "walk_forward_prior_seasons" if use_prior_seasons else "walk_forward"
+    booster = model_store.fitted(train, FEATURES, lambda _: booster_params("win"), output_dir(spark, out_dir), lambda _: folder)
+    scored = booster.predict(table, slot_key(F.col("season"), F.col("week")), _x(), "_wp")
+    return scored.withColumn("pred_home_wp", F.coalesce(F.col("_wp"), F.lit(NEUTRAL_HOME_WP))).drop("_wp"), booster
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str, use_prior_seasons: bool = False) -> DataFrame:
     """Each season-week's games scored by a classifier trained only on earlier weeks.
 
@@ -380,22 +386,90 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, use_prior_seasons:
     ``use_prior_seasons``, of every week of later seasons). Weeks without
     earlier games get the neutral 0.53.
     """
-    table = reliable_checkpoint(point_in_time_features(spark, data_dir))
-    slots = sorted((r[0], r[1]) for r in table.select("season", "week").distinct().collect())
-    targets = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(w).alias("w")) for s, w in slots])
+    return walk_forward(spark, data_dir, use_prior_seasons)[0].select("game_id", "season", "week", "pred_home_wp")
 
-    def later(slot):
-        same = (slot["s"] == F.col("season")) & (slot["w"] > F.col("week"))
-        return same | (slot["s"] > F.col("season")) if use_prior_seasons else same
 
-    train = table.select("*", F.explode(F.filter(targets, later)).alias("_slot")).select(
-        F.format_string("%d:%d", F.col("_slot.s"), F.col("_slot.w")).alias("model"),
-        F.col("game_id").alias("row_key"), F.col("home_win").alias("label"), *FEATURES)
-    booster = boosting.fit(train, FEATURES, booster_params("win"))
-    key = F.format_string("%d:%d", F.col("season"), F.col("week"))
-    scored = booster.predict(table, key, _x(), "_wp")
-    return scored.select("game_id", "season", "week",
-                         F.coalesce(F.col("_wp"), F.lit(NEUTRAL_HOME_WP)).alias("pred_home_wp"))
+def walk_forward_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy of the walk-forward classifiers per season and week.
+
+    Writes the predictions, these metrics, and each season's last model with its importances.
+    """
+    root = output_dir(spark, out_dir)
+    scored, booster = walk_forward(spark, data_dir, out_dir=out_dir)
+    path = f"{root}/predictions/walk_forward"
+    tables.write_parquet(scored.select("game_id", "season", "week", "home_win", "pred_home_wp"), path)
+    scored = spark.read.parquet(path)
+
+    last = scored.groupBy("season").agg(F.max("week").alias("week")).orderBy("season").collect()
+    keys = {f"{r.season}:{r.week}": r.season for r in last if f"{r.season}:{r.week}" in booster.trees}
+    model_store.save(spark, booster, dict.fromkeys(keys, ""), f"{root}/models/walk_forward_last")
+    gains = booster.gain_importances()
+    rows = [(season, f, float(v)) for key, season in keys.items() for f, v in zip(FEATURES, gains[key])]
+    tables.write_parquet(spark.createDataFrame(rows, "season int, feature string, importance double"), f"{root}/metrics/walk_forward/importances")
+
+    metrics = scored.groupBy("season", "week").agg(
+        F.count("*").alias("n_games"), F.avg(F.col("home_win").cast("double")).alias("actual_home_wp"),
+        F.avg(fc.squared_miss(F.col("pred_home_wp"), F.col("home_win"))).alias("brier"),
+        F.avg(fc.log_loss(F.col("pred_home_wp"), F.col("home_win"))).alias("log_loss"))
+    path = f"{root}/metrics/walk_forward/week"
+    tables.write_parquet(metrics, path)
+    return spark.read.parquet(path)
+
+
+def backtest_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backtested home win probability of each configuration against actual home wins, in ten bins; written per configuration."""
+    root = output_dir(spark, out_dir)
+    table = model_table(spark, data_dir)
+    specs = {name: config_specs(config, with_points=False) for name, config in CONFIGS.items()}
+    booster = fit_models(table, _fold_seasons(table), [s for group in specs.values() for s in group], root)
+    stacked = None
+    for name, config in CONFIGS.items():
+        preds = score_test_games(table, booster, config, with_points=False).withColumn("model_name", F.lit(name))
+        path = f"{root}/metrics/{name}/calibration"
+        tables.write_parquet(fc.calibration_bins(preds), path)
+        part = spark.read.parquet(path)
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked
+
+
+UPCOMING_TARGETS = {"home": ("home_score", "poisson"), "away": ("away_score", "poisson"), "win": ("home_win", "win")}
+
+
+def score_upcoming_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Points, margin and home win probability of every regular game still to be played; written.
+
+    The games of a week are scored by models of their own, fitted on the season's finished games
+    of earlier weeks, with form that only knows earlier weeks. Nothing that happens in the same
+    week or later changes a forecast. Without an earlier finished game it is the neutral one.
+    """
+    plays = current.current_plays(tables.read_table(spark, data_dir, "live_plays"), play_jobs.OFFENSE_INPUT)
+    games = current.current_games(tables.read_table(spark, data_dir, "live_games")).where(game_ops.is_regular_game())
+    panel = team_week.qualified(team_week.team_week_offense(plays), "plays", MIN_PLAYS)
+    sides = games.select("season", "week", F.explode(F.array("home_team", "away_team")).alias("team"))
+    known = game_ops.attach_sides(games, form.form_before(sides, panel, "epa_per_play"), ["cume", "roll3"]).withColumn("home_field", F.lit(1.0))
+    table = reliable_checkpoint(game_ops.impute_earlier_mean(known, game_jobs.MATCHUP_FORM_COLUMNS).select(
+        "game_id", "season", "week", "home_team", "away_team", "status", "home_score", "away_score",
+        (F.col("home_score") > F.col("away_score")).cast("int").alias("home_win"), *FEATURES))
+
+    upcoming = table.where("status != 'final'")
+    slots = [(r[0], r[1]) for r in upcoming.select("season", "week").distinct().collect()]
+    scored = upcoming.withColumns({f"_{target}": F.lit(None).cast("double") for target in UPCOMING_TARGETS})
+    finished = table.where((F.col("status") == "final") & has_result())
+    if slots and not finished.isEmpty():
+        labels = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(label).cast("double").alias("label")) for t, (label, _) in UPCOMING_TARGETS.items()]))
+        train = earlier_games(finished, slots).select("slot", F.col("game_id").alias("row_key"), *FEATURES, labels.alias("_t"))
+        train = train.select(F.concat_ws("/", "slot", "_t.target").alias("model"), "row_key", "_t.label", *FEATURES)
+        booster = model_store.fitted(reliable_checkpoint(train), FEATURES, lambda key: booster_params(UPCOMING_TARGETS[key.split("/")[1]][1]),
+                                     output_dir(spark, out_dir), lambda key: f"upcoming/{key.split('/')[1]}")
+        for target in UPCOMING_TARGETS:
+            key = F.concat_ws("/", slot_key(F.col("season"), F.col("week")), F.lit(target))
+            scored = booster.predict(scored.drop(f"_{target}"), key, _x(), f"_{target}")
+    home, away = F.coalesce("_home", F.lit(COLD_START_HOME_POINTS)), F.coalesce("_away", F.lit(COLD_START_AWAY_POINTS))
+    path = f"{output_dir(spark, out_dir)}/predictions/upcoming"
+    tables.write_parquet(scored.select(
+        "game_id", "season", "week", "home_team", "away_team", home.alias("pred_home_points"), away.alias("pred_away_points"),
+        (home - away).alias("pred_margin_home"), F.coalesce("_win", F.lit(COLD_START_HOME_WP)).alias("pred_home_wp")), path)
+    return spark.read.parquet(path)
 
 
 def prediction_outcomes(preds: DataFrame, config: str) -> DataFrame:
@@ -419,11 +493,10 @@ def model_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     table = table if table is not None else model_table(spark, data_dir)
     seasons = _fold_seasons(table)
     specs = {name: config_specs(config) for name, config in CONFIGS.items()}
-    booster = fit_models(table, seasons, [s for group in specs.values() for s in group])
+    booster = fit_models(table, seasons, [s for group in specs.values() for s in group], root)
     stacked = None
     for name, config in CONFIGS.items():
         result = BacktestResult(score_test_games(table, booster, config), booster, specs[name], table)
-        save_models(spark, booster, specs[name], name, root)
         preds = with_derived_columns(result.predictions).withColumn("model", F.lit(name))
         path = f"{root}/predictions/{name}"
         tables.write_parquet(preds.orderBy("season", "week", "game_id"), path)

@@ -123,12 +123,6 @@ METRIC_CSV_SCHEMA = ("model_name string, season int, n_games bigint, mae_margin
                      "brier double, log_loss double")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def comparison_report(spark: SparkSession, metric_dirs: dict[str, str], primary: str) -> DataFrame:
     """Publication table stacking every model's season metrics read from CSV.
 
@@ -136,11 +130,11 @@ def comparison_report(spark: SparkSession, metric_dirs: dict[str, str], primary:
     is missing. Errors are written with 2 decimals, probability scores with 3,
     and an empty metric as 'N/A'.
     """
-    if not path_exists(spark, metric_dirs[primary]):
+    if not tables.path_exists(spark, metric_dirs[primary]):
         raise FileNotFoundError(f"season metrics of {primary!r} not found at {metric_dirs[primary]}")
     stacked = None
     for name, path in metric_dirs.items():
-        if not path_exists(spark, path):
+        if not tables.path_exists(spark, path):
             continue
         part = tables.read_csv(spark, path, METRIC_CSV_SCHEMA).withColumn("model_name", F.lit(name))
         stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)

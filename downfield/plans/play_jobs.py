@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.operators import current, form, plays as play_ops, team_week
+from downfield.operators import current, form, plays as play_ops, ratings, team_week
 from downfield.session import output_dir
 from downfield.sources import tables
 from downfield.sources.schemas import EXCLUSION_FLAGS
@@ -181,3 +181,9 @@ def turnover_adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFram
     plays = current_plays(spark, data_dir, ["play_uid", "season", "week", "posteam", "defteam", "epa", "pass", "rush"])
     rulings = current.latest_by_key(tables.turnovers(spark, data_dir), ["play_uid"], ["charted_at"])
     return team_week.turnover_adjusted_efficiency(plays, rulings.drop("charted_at"))
+
+
+def ridge_team_ratings(spark: SparkSession, data_dir: str, penalty: float = ratings.PENALTY) -> DataFrame:
+    """Every team's offense and defense effect on EPA per play before each week, estimated jointly per league and season."""
+    plays = current_plays(spark, data_dir, ["league_id", "season", "week", "posteam", "defteam", "epa"])
+    return ratings.ridge_ratings(plays, penalty)

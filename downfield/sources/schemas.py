@@ -81,6 +81,8 @@ BY_NAME: dict[str, StructType] = {
     "plays": PLAYS,
     "backup_plays": BACKUP_PLAYS,
     "games": GAMES,
+    "live_plays": PLAYS,
+    "live_games": GAMES,
     "teams": TEAMS,
     "leagues": LEAGUES,
     "markets": MARKETS,

@@ -7,7 +7,8 @@ prune columns and push filters into the Parquet scan from the first operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from downfield.sources import schemas
 
@@ -61,6 +62,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``values`` of the dataset at ``path``; all others keep their rows.
+
+    ``df`` only has rows of these partitions. One that it has no row of becomes empty. Running
+    again after a stop completes the replacement.
+    """
+    rows = Observation()
+    counted = df.observe(rows, *[F.count_if(F.col(column) == v).alias(f"n{i}") for i, v in enumerate(values)], F.count(F.lit(1)).alias("n"))
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for i, value in enumerate(values):
+        if not rows.get[f"n{i}"] and path_exists(df.sparkSession, f"{path}/{column}={value}"):
+            write_parquet(df.drop(column).limit(0), f"{path}/{column}={value}")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV table at ``path`` (header row, no index)."""
     df.write.mode("overwrite").option("header", True).csv(path)
@@ -69,3 +84,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV table written by :func:`write_csv` with a declared schema."""
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
