@@ -10,12 +10,12 @@ booster, so a backtest costs one set of Spark jobs per boosting round.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.operators import boosting, current, form, forecasts as fc, games as game_ops, holdout as ho, opponent, shapley
+from downfield.operators import boosting, current, form, forecasts as fc, games as game_ops, holdout as ho, opponent, shapley, tuning
 from downfield.operators import team_week
 from downfield.operators.games import has_result
 from downfield.plans import game_jobs, model_store, play_jobs
@@ -118,15 +118,16 @@ POINTS_TARGETS = (("home", "home_score"), ("away", "away_score"))
 # Trees on a season's few hundred training games fit noise unless a leaf holds many of them.
 # A logistic row weighs at most 0.25, so 10 means at least 40 games.
 WIN_MIN_CHILD_HESSIAN = 10.0
-POINTS_LEAF_GAMES = 40
+# For points, cross-validation on training games (leaves of 1 to 40 games) favours small leaves.
+POINTS_LEAF_GAMES = {"poisson": 1, "squared": 5}
 
 
 def booster_params(kind: str) -> boosting.BoostParams:
     """Shared settings: 50 rounds, learning rate 0.03, 0.8 row and column sampling, L2 1, seed 42."""
     if kind == "poisson":
-        return boosting.BoostParams(loss="poisson", max_depth=2, max_delta_step=0.7, min_child_rows=POINTS_LEAF_GAMES)
+        return boosting.BoostParams(loss="poisson", max_depth=2, max_delta_step=0.7, min_child_rows=POINTS_LEAF_GAMES[kind])
     if kind == "squared":
-        return boosting.BoostParams(loss="squared", max_depth=2, min_child_rows=POINTS_LEAF_GAMES)
+        return boosting.BoostParams(loss="squared", max_depth=2, min_child_rows=POINTS_LEAF_GAMES[kind])
     if kind == "win":
         return boosting.BoostParams(loss="logistic", max_depth=4, min_child_weight=WIN_MIN_CHILD_HESSIAN)
     raise ValueError(kind)
@@ -432,6 +433,49 @@ def backtest_calibration(spark: SparkSession, data_dir: str, out_dir: str | None
     return stacked
 
 
+TUNED_DEPTHS = (1, 2, 3)
+TUNED_ROUNDS = (25, 50, 100)
+LEAST_TUNED_GAMES = 10
+
+
+def tune_points_models(spark: SparkSession, data_dir: str, depths: Sequence[int] = TUNED_DEPTHS, rounds: Sequence[int] = TUNED_ROUNDS,
+                       out_dir: str | None = None) -> DataFrame:
+    """Cross-validated deviance of each tree depth and number of rounds, per season and side; the best setting's models are saved.
+
+    Only training games are read. All folds and depths grow together with the models on all
+    training games, of which the chosen ones are kept up to their number of rounds.
+    """
+    root = output_dir(spark, out_dir)
+    games = model_table(spark, data_dir).where("not is_test")
+    enough = games.groupBy("season").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TUNED_GAMES).select("season")
+    sides = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(label).cast("double").alias("label")) for side, label in POINTS_TARGETS]))
+    rows = (tuning.with_folds(games.join(enough, "season"), "season", "game_id", ho.DEFAULT_SEED)
+            .select(F.col("game_id").alias("row_key"), "season", "fold", *FEATURES, sides).withColumn("model", F.concat_ws("/", F.col("season").cast("string"), "side")))
+    rows = reliable_checkpoint(rows.drop("season", "side"))
+    candidates = [replace(booster_params("poisson"), max_depth=depth, rounds=max(rounds)) for depth in depths]
+    booster = tuning.fit_candidates(rows, FEATURES, candidates)
+
+    means = rows.join(tuning.left_out_means(rows), ["model", "fold"])
+    deviance = tuning.poisson_deviance(F.col("label"), F.greatest("mean", F.lit(tuning.LEAST_PREDICTION)))
+    baseline = means.groupBy("model").agg(F.avg(deviance).alias("baseline_deviance"))
+    predicted = tuning.cross_validated(rows, booster, len(candidates), rounds, _x())
+    deviance = tuning.poisson_deviance(F.col("label"), F.greatest("prediction", F.lit(tuning.LEAST_PREDICTION)))
+    depth = F.array(*[F.lit(d) for d in depths])[F.col("candidate")].alias("max_depth")
+    compared = predicted.groupBy("model", depth, "rounds").agg(F.avg(deviance).alias("cv_deviance")).join(baseline, "model")
+    best = F.row_number().over(Window.partitionBy("model").orderBy("cv_deviance", "rounds", "max_depth")) == 1
+    season, side = F.split_part("model", F.lit("/"), F.lit(1)).cast("int").alias("season"), F.split_part("model", F.lit("/"), F.lit(2)).alias("side")
+    path = f"{root}/metrics/tuning"
+    tables.write_parquet(compared.select(season, side, "max_depth", "rounds", "cv_deviance", "baseline_deviance", best.alias("chosen")), path)
+
+    compared = spark.read.parquet(path)
+    chosen = {}
+    for r in compared.where("chosen").collect():  # one per season and side
+        chosen[f"{r.season}/{r.side}|{list(depths).index(r.max_depth)}|{tuning.WHOLE}"] = r.rounds
+    booster.trees = {key: booster.trees[key][:n] for key, n in chosen.items()}
+    model_store.save(spark, booster, dict.fromkeys(chosen, ""), f"{root}/models/tuned_points")
+    return compared
+
+
 UPCOMING_TARGETS = {"home": ("home_score", "poisson"), "away": ("away_score", "poisson"), "win": ("home_win", "win")}
 
 
