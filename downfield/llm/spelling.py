@@ -9,7 +9,8 @@ found a neighbour.
 
 Near the root a node has very many words below it. Of two words one letter apart, either the
 first or the last half is equal, so the trie also holds all words reversed, and edits are only
-made in the second half of a path.
+made in the second half of a path: those after the middle in words as they are, the others in
+reversed ones.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ LEAST = 2
 RATIO = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that their powers never vanish
+_FACTOR = 0x9E3779B97F4A7C15  # odd, so that its powers never vanish
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -42,25 +43,25 @@ def count_words(docs: DataFrame, text_col: str = "text", shortest: int = SHORTES
 def path_nodes(words: DataFrame) -> DataFrame:
     """Nodes on the second half of every path: (id, depth, node, letter, path, back).
 
-    ``words`` has ``path`` (a word as it is or reversed) and ``back`` (0 or 1). A node is a hash of
-    the letters above it, ``letter`` the code of the next one, and ``id`` another hash of the whole
-    path. At the last node the letter is 0, and only there path and back are given.
+    ``words`` has ``id``, ``path`` (a word as it is or reversed) and ``back`` (0 or 1). A node is a
+    hash of the letters above it, and ``letter`` the code of the next one. At the last node the
+    letter is 0, and only there path and back are given.
     """
 
     def run(batches):
-        powers = [np.ones(1, np.uint64)] * 2
+        powers = np.ones(1, np.uint64)
         for batch in batches:
             columns, last = [[] for _ in range(4)], []
-            for path, back in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, path, back in zip(*[c.to_pylist() for c in batch.columns]):
                 codes = np.frombuffer(path.encode("utf-32-le"), np.uint32).astype(np.uint64)
                 size = len(codes)
-                if size > len(powers[0]):
-                    powers = [np.cumprod(np.full(2 * size, f, np.uint64)) for f in _FACTORS]
+                if size > len(powers):
+                    powers = np.cumprod(np.full(2 * size, _FACTOR, np.uint64))
                 mixed = (codes * np.uint64(2) + np.uint64(1 + back)) * _MIX
                 mixed ^= mixed >> np.uint64(32)
-                depth = np.arange(max(1, (size - 2) // 2), size + 1)
-                made = [np.full(len(depth), (mixed * powers[1][:size]).sum()).view(np.int64), depth,
-                        np.cumsum(mixed * powers[0][:size])[depth - 1].view(np.int64), np.append(codes, np.uint64(0))[depth]]
+                half = max(1, (size - 2) // 2)  # a word of one letter less may start here
+                depth = np.arange(max(1, size - 1 - half) if back else half, size + 1)
+                made = [np.full(len(depth), key), depth, np.cumsum(mixed * powers[:size])[depth - 1].view(np.int64), np.append(codes, np.uint64(0))[depth]]
                 for column, values in zip(columns, made):
                     column.append(values)
                 last.append((last[-1] if last else -1) + len(depth))
@@ -69,9 +70,9 @@ def path_nodes(words: DataFrame) -> DataFrame:
                 at = np.full(len(found[0]), -1)
                 at[last] = np.arange(len(last))
                 at = pa.array(at, mask=at < 0)
-                yield pa.RecordBatch.from_arrays([*found, batch.column(0).take(at), batch.column(1).take(at)], names=["id", "depth", "node", "letter", "path", "back"])
+                yield pa.RecordBatch.from_arrays([*found, batch.column(1).take(at), batch.column(2).take(at)], names=["id", "depth", "node", "letter", "path", "back"])
 
-    return words.select("path", "back").mapInArrow(run, "id long, depth int, node long, letter int, path string, back int")
+    return words.select("id", "path", "back").mapInArrow(run, "id long, depth int, node long, letter int, path string, back int")
 
 
 def _letters(text: Column, start: Column | int, count: Column | None = None) -> Column:
@@ -83,12 +84,13 @@ def _letters(text: Column, start: Column | int, count: Column | None = None) ->
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (word, other), both ways round, of words that one inserted, deleted or replaced letter turns into each other.
 
-    ``words`` has distinct values of at least two letters in ``word``.
+    ``words`` has distinct values of at least two letters in ``word`` and keeps its rows in place when read again.
     """
     ways = F.array(F.struct(F.col("word").alias("path"), F.lit(0).alias("back")), F.struct(F.reverse("word").alias("path"), F.lit(1).alias("back")))
     # Only nodes where words part or end stay; the letters between two of them become one edge.
     node = Window.partitionBy("node")
-    parting = (path_nodes(words.select(F.inline(ways))).withColumns({"low": F.min("letter").over(node), "high": F.max("letter").over(node)})
+    numbered = words.select(F.inline(ways)).withColumn("id", F.monotonically_increasing_id())
+    parting = (path_nodes(numbered).withColumns({"low": F.min("letter").over(node), "high": F.max("letter").over(node)})
                .where("low != high or high = 0").groupBy("id").agg(F.max("path").alias("path"), F.max("back").alias("back"),
                                                                    F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("at")))
     paths = reliable_checkpoint(parting.select("id", "path", "back", F.col("at.depth").alias("depths"), F.col("at.node").alias("nodes")))
@@ -100,7 +102,9 @@ def near_words(words: DataFrame) -> DataFrame:
     word = F.when(F.col("back") == 1, F.reverse("path")).otherwise(F.col("path"))
     ends = paths.select(F.element_at("nodes", -1).alias("node"), word.alias("other"))
 
-    start = (paths.select("id", "path", "depths", F.posexplode("nodes").alias("i", "node")).where("depths[i] >= floor((length(path) - 1) / 2)")
+    half = "greatest(1, cast(floor((length(path) - 1) / 2) as int))"
+    start = (paths.select("id", "path", "depths", F.expr(f"if(back = 1, length(path) - {half}, {half})").alias("first"), F.posexplode("nodes").alias("i", "node"))
+             .where("depths[i] >= first")
              .select("id", "node", _letters(F.col("path"), F.col("depths")[F.col("i")] + 1).alias("rest")))
     rest, size = F.col("rest"), F.length("label")
     parted = start.join(edges, (F.col("node") == F.col("from")) & (F.left("rest", F.lit(1)) != F.col("letter")))
