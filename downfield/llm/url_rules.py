@@ -1,7 +1,8 @@
 """URL verdicts from pattern rules, each indexed by its rarest literal word.
 
 A rule can only match a URL that holds all of the rule's whole words, so it is filed under
-the one that occurs in the fewest URLs. The words of a URL fetch the candidate rules, and
+the one that occurs in the fewest URLs; one without a word of ASCII letters or digits is
+filed under the empty word, which every URL gets. The words of a URL fetch the candidate rules, and
 only those run their regular expression. All steps are DataFrame operations.
 """
 
@@ -76,7 +77,7 @@ def _row(rule: SiteRule | HostWords) -> tuple:
 def _table(spark: SparkSession, rules: Sequence[SiteRule | HostWords]) -> DataFrame:
     """The given rules as rows; they come from the caller's code, so their number is bounded."""
     names = ("rule", "verdict", "strength", "expression", "words")
-    rows = [F.struct(*[(F.array(*map(F.lit, v)) if n == "words" else F.lit(v).cast("int" if n == "strength" else "string")).alias(n)
+    rows = [F.struct(*[(F.array(*map(F.lit, v or [""])) if n == "words" else F.lit(v).cast("int" if n == "strength" else "string")).alias(n)
                        for n, v in zip(names, _row(r))]) for r in dict.fromkeys(rules)]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
@@ -92,7 +93,7 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[SiteRule
     pages = pages.select(*[name(c) for c in pages.columns if c.lower() not in {"host", "path", "rule", "verdict"}])
     host, path = url_parts(name(url_col).cast("string"))
     whole = F.concat(F.col("host"), F.lit("\n"), F.col("path"))
-    tokens = F.array_distinct(F.split(F.translate(whole, UPPER, LOWER), "[^a-z0-9]+"))
+    tokens = F.array_union(F.array(F.lit("")), F.split(F.translate(whole, UPPER, LOWER), "[^a-z0-9]+"))
     urls = pages.select(host.alias("host"), path.alias("path")).distinct()
     found = urls.select("host", "path", F.explode(tokens).alias("word"))
 

@@ -51,6 +51,14 @@ def test_odd_urls(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_rules_without_an_ascii_word(spark):
+    sites = (SiteRule("пример.рф/", "block"), SiteRule("пример.рф/да/", "allow"), SiteRule("org/", "allow"))
+    pages = spark.createDataFrame([(u,) for u in ("h://пример.рф/x", "h://www.пример.рф/да/", "h://другой.рф/", "h://a.org/", None)], "url string")
+    rows = judge_urls(pages, rules=sites).collect()
+    check(rows, sites)
+    assert sorted(r.rule or "" for r in rows) == ["", "", "org/", "пример.рф/", "пример.рф/да/"]
+
+
 def test_rule_that_ends_inside_a_word(spark):
     sites = (SiteRule("a.org/en", "block"), SiteRule("b.org", "block"), SiteRule("org/q.x/", "allow"), HostWords(("b", "c")))
     pages = spark.createDataFrame([(u,) for u in ("h://a.org/english", "h://b.org/", "h://b.org", "h://x.org/q.x/1", "h://x.org/qqx/1")], "url string")
