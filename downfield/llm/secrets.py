@@ -42,6 +42,9 @@ EXPRESSIONS = {
     "private_key": re.compile(rb"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )*PRIVATE KEY-----"),
 }
 
+#: Where an expression fails, it fails at every other keyword of this run too.
+RUNS = {"web_token": re.compile(rb"[\w-]+")}
+
 HEX = re.compile(rb"[0-9a-f]{32,}")
 
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -106,6 +109,8 @@ class SecretSearch:
                 free[kind] = match.end()
                 if _valid(kind, match):
                     spans.append((start, KINDS.index(kind), match.end()))
+            elif kind in RUNS:
+                free[kind] = RUNS[kind].match(text, start).end()
         spans += [(m.start(), KINDS.index("hex"), m.end()) for m in HEX.finditer(text)]
         spans.sort()
         return self._in_code_points(text, spans)
