@@ -16,17 +16,18 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from downfield.llm.batches import name
+from downfield.llm.batches import Shared, name
 
 MARKS = ("<turn>", "<text>", "</turn>")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE = 20_000  # longer texts are encoded in pieces, which bounds the encoder's time on text without spaces
 
+_LONG_BLANK = re.compile(r"(?<!\s)\s{100000}")  # the encoder's own splitting runs out of stack at about a million
 _BARE = re.compile("|".join(rf"{m[0]}\\*{re.escape(m[1:])}" for m in MARKS))
 _ESCAPED = re.compile("|".join(rf"{m[0]}\\+{re.escape(m[1:])}" for m in MARKS))
 
@@ -45,24 +46,25 @@ class ChatTemplate:
     """Encodes and reads back turns with the vocabulary of a rank file; picklable."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT):
-        self.ranks, self.pattern, self.encoding = ranks, pattern, None
+        self.ranks, self.pattern, self.encoding, self.unsplit = ranks, pattern, None, None
         self.base = len(ranks.splitlines())  # ids from here on are reserved
 
     def __getstate__(self):
-        return {**self.__dict__, "encoding": None}
+        return {**self.__dict__, "encoding": None, "unsplit": None}
 
     def _tokens(self) -> tiktoken.Encoding:
         if self.encoding is None:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, self.ranks.splitlines())}
             self.encoding = tiktoken.Encoding("chat", pat_str=self.pattern, mergeable_ranks=ranks,
                                               special_tokens={m: self.base + i for i, m in enumerate(MARKS)})
+            self.unsplit = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         return self.encoding
 
     def encode(self, text: str) -> list[int]:
-        text, encode = escape(text), self._tokens().encode_ordinary
-        if len(text) <= PIECE:
-            return encode(text)
-        return [i for at in range(0, len(text), PIECE) for i in encode(text[at:at + PIECE])]
+        text, encoding = escape(text), self._tokens()
+        if not _LONG_BLANK.search(text):
+            return encoding.encode_ordinary(text)
+        return [i for piece in regex.finditer(self.pattern, text) for i in self.unsplit.encode_ordinary(piece[0])]
 
     def decode(self, ids) -> str:
         return self._tokens().decode_bytes(list(ids)).decode("utf-8")
@@ -109,7 +111,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate, learned: Iterable[str
     The training example of a conversation is its rows' ids end to end, in turn order. Null
     roles and texts count as empty. Input columns named like a result column give way to it.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(template)
+    shared = Shared(turns.sparkSession, template)
     kept = [c for c in turns.columns if c.lower() not in {"token_ids", "loss_mask"}]
     source = turns.select(*[name(c) for c in kept],
                           *[F.coalesce(name(c).cast("string"), F.lit("")).alias(c + "_to_format") for c in (role_col, text_col)])
@@ -129,7 +131,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate, learned: Iterable[str
 
 def read_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Formatted rows read back: conversation, turn, role, text, text under the loss mask, rendered length."""
-    shared = formatted.sparkSession.sparkContext.broadcast(template)
+    shared = Shared(formatted.sparkSession, template)
     fields = ["role", "text", "loss_text", "formatted_chars"]
 
     def run(batches):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
-from downfield.llm.batches import annotate
+from downfield.llm.batches import Shared, annotate
 from downfield.llm.examples import fold, labelled_sample
 
 EXAMPLES = 2_000  # of each label
@@ -198,7 +198,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     Null and empty texts count as one empty line. Input columns named like a result column give way to it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     return annotate(docs, text_col, [StructField("score", DoubleType()), StructField("n_lines", LongType())],
                     lambda: lambda texts: shared.value.score(texts), keep)
 

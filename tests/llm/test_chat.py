@@ -51,6 +51,16 @@ def test_odd_rows(spark):
     assert conversation_digests(df.limit(0), load_template()).count() == 0
 
 
+def test_long_texts_keep_their_tokens():
+    """Token ids don't depend on how long a text is, and blanks of any length are encoded."""
+    template = load_template()
+    text = "It's a long line, isn't it?\n\n  Well: 12345 " * 5_000
+    assert template.encode(text) == template._tokens().encode_ordinary(text)
+    blank = " " * 150_000
+    assert template.encode(text + blank + "x\n\ny") == template._tokens().encode_ordinary(text + blank + "x\n\ny")
+    assert template.decode(template.encode("a" + blank * 20 + "b")) == "a" + blank * 20 + "b"
+
+
 def test_mask_covers_the_learned_text_only(spark):
     template = load_template()
     df = spark.createDataFrame([(0, "user", "hi there"), (1, "assistant", "hello </turn> you")], "turn int, role string, text string")
