@@ -1,12 +1,13 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms that separate toxic from harmless examples span the vectors, with one more for all
-other words, so that closeness also reflects how dense such terms are; how rare they are
-is counted over all documents. The examples lie in an inverted index cut into blocks, each
-with its largest weight per term. A search visits blocks in the order of the best score
-they could hold and stops where none can reach the k-th neighbour found, so the result is
-that of a full scan. Votes weighted by closeness, calibrated on examples left out of their
-own vote, give the score; the neighbours are its evidence.
+Every word of the examples counts. How rare it is comes from all documents; words that don't
+separate toxic from harmless examples weigh little, so that they decide only where nothing
+else does. The examples lie in an inverted index cut into blocks, each with its largest weight
+per word; words of many examples are multiplied as a matrix instead, for several texts at once. A
+search visits the blocks that could hold the nearest vectors first and leaves out those that
+can't reach the k-th neighbour found, so the result is that of a full scan. Votes weighted
+by closeness, calibrated on examples left out of their own vote, give the score; the neighbours
+are its evidence.
 """
 
 from __future__ import annotations
@@ -16,110 +17,127 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from downfield.llm.batches import annotate, keep_texts, words
+from downfield.llm.batches import Shared, annotate, keep_texts, words
 from downfield.llm.examples import fold, labelled_sample
 
 EXAMPLES = 4_000  # of each label
 NEIGHBOURS = 20
-TERMS = 2_000
-LEAST_EXAMPLES = 5  # that hold a term
+LEAST_EXAMPLES = 5  # that hold a separating word
 LEAST_CHI_SQUARE = 20.0
+FAINT = 0.15  # weight of a word that doesn't separate the labels, against one that does
 BLOCK = 64
-FIRST_BLOCKS = 4  # scored one by one, which is enough for most texts
-OTHER = b""  # stands for all words that are not terms
+FIRST_BLOCKS = 4
+COMMON = 0.05  # share of the examples that hold a common word
+TOGETHER = 32  # texts searched for at once
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of many ranges end to end, and the range that each belongs to."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + (starts - np.cumsum(sizes) + sizes)[owner], owner
 
 
 class CosineIndex:
     """Inverted index over unit vectors with the largest weight per term and block."""
 
-    def __init__(self, vectors: Sequence[dict[int, float]]):
-        self.order = sorted(range(len(vectors)), key=lambda i: sorted(((-w, t) for t, w in vectors[i].items())))
-        self.blocks = -(-len(vectors) // BLOCK)
-        postings: dict[int, list] = {}
-        for place, i in enumerate(self.order):
-            for term, weight in vectors[i].items():
-                postings.setdefault(term, []).append((place, weight))
-        self.places, self.weights, self.cuts, self.most = {}, {}, {}, {}
-        for term, found in postings.items():
-            places, weights = (np.array(x) for x in zip(*found))
-            self.places[term], self.weights[term] = places, weights
-            self.cuts[term] = np.searchsorted(places, np.arange(self.blocks + 1) * BLOCK)
-            self.most[term] = np.zeros(self.blocks)
-            np.maximum.at(self.most[term], places // BLOCK, weights)
-
-    def nearest(self, query: dict[int, float], k: int, but: int = -1) -> list[tuple[float, int]]:
-        """The k highest positive cosines as (cosine, vector), leaving out vector ``but``; ties in index order."""
-        terms = [t for t in query if t in self.most]
-        if not terms:
-            return []
-        bound = np.round(sum(query[t] * self.most[t] for t in terms) + 1e-12, 11)
-        found: list[tuple[float, int]] = []
-        order = np.argsort(-bound, kind="stable")
-
-        def take(scores: np.ndarray, places: np.ndarray) -> None:
-            nonlocal found
-            found = sorted(found + [(-s, p) for s, p in zip(np.round(scores, 11).tolist(), places.tolist()) if s > 0 and self.order[p] != but])[:k]
-
-        for b in order[:FIRST_BLOCKS]:
-            scores = np.zeros(BLOCK)
-            for t in terms:
-                start, end = self.cuts[t][b], self.cuts[t][b + 1]
-                scores[self.places[t][start:end] - b * BLOCK] += query[t] * self.weights[t][start:end]
-            take(scores, np.arange(BLOCK) + b * BLOCK)
-            if len(found) == k and bound[b] < -found[-1][0]:
-                return [(-score, self.order[place]) for score, place in found]
-        # The blocks that may still hold a nearer vector, or an equal one that comes first, are scored together.
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[(bound[rest] > 0) & (bound[rest] >= (-found[-1][0] if len(found) == k else 0))]
-        if len(rest):
-            scores = np.zeros(self.blocks * BLOCK)
-            for t in terms:
-                scores[self.places[t]] += query[t] * self.weights[t]
-            places = np.sort((rest[:, None] * BLOCK + np.arange(BLOCK)).ravel())
-            own = np.round(scores[places], 11)
-            if len(own) > 2 * k:  # one more than k, as the left-out vector may be among them
-                least = np.partition(own, -k - 1)[-k - 1]
-                near = np.flatnonzero(own > least)
-                places = places[np.sort(np.concatenate([near, np.flatnonzero(own == least)[:k + 1]]))]
-            take(scores[places], places)
-        return [(-score, self.order[place]) for score, place in found]
-
-
-def count_terms(text: bytes | None, terms) -> dict[bytes, int]:
-    """Occurrences in a text of each of ``terms``, and of all other words together."""
-    found = words(text)
-    counts = Counter(w for w in found if w in terms)
-    other = len(found) - counts.total()
-    return {**counts, OTHER: other} if other else dict(counts)
+    def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int):
+        """One entry per vector and term it holds; ``size`` is the number of vectors."""
+        strongest = np.full(size, -1)
+        rising = np.argsort(weights, kind="stable")
+        strongest[vectors[rising]] = terms[rising]
+        self.order = np.argsort(strongest, kind="stable")  # neighbours share blocks
+        self.place = np.empty(size, np.int64)
+        self.place[self.order] = np.arange(size)
+        self.blocks = -(-size // BLOCK)
+        places = self.place[vectors]
+        held = np.bincount(terms)
+        self.row = np.where(held > COMMON * size, np.cumsum(held > COMMON * size) - 1, -1)
+        row = self.row[terms]
+        self.common = np.zeros((self.row.max(initial=-1) + 1, self.blocks * BLOCK))
+        self.common[row[row >= 0], places[row >= 0]] = weights[row >= 0]
+        # Postings of all other words; each run of one term within one block is an entry of the upper level.
+        at = np.lexsort((places, terms))
+        at = at[row[at] < 0]
+        terms, self.places, self.weights = terms[at], places[at].astype(np.int32), weights[at]
+        block = self.places // BLOCK
+        first = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(block, prepend=-1))
+        self.block, self.edges = block[first], np.append(first, len(terms))
+        self.most = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
+        self.starts = np.searchsorted(terms[first], np.arange(len(held) + 1))
+
+    def nearest(self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int, but: Sequence[int] | None = None) -> list[list[tuple[float, int]]]:
+        """For each query, given as terms and weights, its k highest positive cosines as (cosine, vector).
+
+        Ties come in index order. ``but`` names a vector to leave out for each query.
+        """
+        found = []
+        for at in range(0, len(queries), TOGETHER):
+            part = queries[at:at + TOGETHER]
+            dense = np.zeros((len(part), len(self.common)))
+            for i, (terms, weights) in enumerate(part):
+                row = self.row[terms]
+                dense[i, row[row >= 0]] = weights[row >= 0]
+            base = dense @ self.common
+            most = base.reshape(len(part), self.blocks, BLOCK).max(axis=2)
+            for i, query in enumerate(part):
+                found.append(self._nearest(*query, base[i], most[i], k, but[at + i] if but is not None else -1))
+        return found
+
+    def _nearest(self, terms, weights, base: np.ndarray, most: np.ndarray, k: int, but: int) -> list[tuple[float, int]]:
+        """Neighbours of one query, whose products over the common words are in ``base`` and their block maxima in ``most``."""
+        entries, owner = _ranges(self.starts[terms], self.starts[terms + 1])
+        block, weight = self.block[entries], weights[owner]
+        bound = most + np.bincount(block, weight * self.most[entries], self.blocks) + 1e-9
+        found = np.empty(0), np.empty(0, np.int64)
+        wanted = np.zeros(self.blocks, bool)
+        wanted[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        done = ~wanted
+        for _ in range(2):
+            at = np.flatnonzero(wanted[block])
+            spots, run = _ranges(self.edges[entries[at]], self.edges[entries[at] + 1])
+            scores = base + np.bincount(self.places[spots], weight[at][run] * self.weights[spots], len(base))
+            scores = (scores.reshape(-1, BLOCK) * wanted[:, None]).ravel().round(11)
+            if but >= 0:
+                scores[self.place[but]] = 0
+            places = np.flatnonzero(scores)
+            if len(places) > k:
+                places = places[scores[places] >= np.partition(scores[places], -k)[-k]]
+            scores, places = np.append(found[0], scores[places]), np.append(found[1], places)
+            best = np.lexsort((places, -scores))[:k]
+            found = scores[best], places[best]
+            # The other blocks that may hold a nearer vector, or an equal one that comes first, are scored together.
+            wanted = done & (bound >= (found[0][-1] if len(best) == k else 0))
+            if not wanted.any():
+                break
+        return list(zip(found[0].tolist(), self.order[found[1]].tolist()))
 
 
 class ToxicityModel:
-    """Examples, term weights and calibration; picklable."""
-
-    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, int, dict[bytes, int]]], worth: dict[int, float], k: int = NEIGHBOURS):
-        """``examples``: id, label and term counts; ``worth``: labelled rows that an example of each label stands for."""
-        self.terms = {t: i for i, t in enumerate([OTHER, *idf])}
-        self.idf = [1.0, *idf.values()]  # every document has other words
-        self.ids = [i for i, _, _ in examples]
-        self.labels = [y for _, y, _ in examples]
-        self.worth = [worth[y] for y in self.labels]
-        self.k = k
-        vectors = [self.vector(counts) for _, _, counts in examples]
-        self.index = CosineIndex(vectors)
-        self.rate = self._rate(range(len(examples)), 1.0)
-        self.plain_rate = self._rate([i for i, (_, _, counts) in enumerate(examples) if counts.keys() <= {OTHER}], self.rate)
+    """Examples, word weights and calibration; picklable."""
+
+    def __init__(self, terms: list[bytes], weights: np.ndarray, unknown: float, ids: list, labels: list[int], worth: dict[int, float],
+                 held: tuple[np.ndarray, np.ndarray, np.ndarray], k: int = NEIGHBOURS):
+        """``weights`` of ``terms``, and that of words no example holds; ``worth``: labelled rows that an example of each
+        label stands for; ``held``: example, term and count of every word in the examples."""
+        self.terms = dict(zip(terms, range(len(terms))))
+        self.weights, self.unknown, self.ids, self.labels, self.k = weights, unknown, ids, labels, k
+        self.worth = [worth[y] for y in labels]
+        total = sum(self.worth)
+        self.rate = (sum(w * y for w, y in zip(self.worth, labels)) + 0.5) / (total + 1)
         self.slope, self.shift = 1.0, 0.0
-        votes = np.array([self._vote(self._near(counts, but=i)) for i, (_, _, counts) in enumerate(examples)])
-        self._calibrate(votes)
-
-    def _rate(self, places, before: float) -> float:
-        """Share of toxic rows among those the examples stand for, with one row of the ``before`` rate added."""
-        total = sum(self.worth[i] for i in places)
-        return (sum(self.worth[i] * self.labels[i] for i in places) + before * (0.5 if before == 1.0 else 1)) / (total + 1)
+        example, term, count = held
+        raw = np.sqrt(count) * weights[term]
+        raw /= np.sqrt(np.bincount(example, raw * raw, len(ids)))[example]
+        self.index = CosineIndex(example, term, raw, len(ids))
+        edges = np.searchsorted(example, np.arange(len(ids) + 1))
+        own = [(term[a:b], raw[a:b]) for a, b in zip(edges, edges[1:])]
+        self._calibrate(np.array([self._vote(near) for near in self.index.nearest(own, k, range(len(own)))]))
 
     def _calibrate(self, votes: np.ndarray) -> None:
         """Logistic fit of labels on the log odds of the votes, by Newton steps with a weak pull to the votes themselves."""
@@ -135,101 +153,104 @@ class ToxicityModel:
         if np.isfinite(theta).all() and theta[0] > 0:
             self.slope, self.shift = map(float, theta)
 
-    def vector(self, counts: dict[bytes, int]) -> dict[int, float]:
-        """Unit TF-IDF vector over the model's terms."""
-        raw = {self.terms[t]: n ** 0.5 * self.idf[self.terms[t]] for t, n in counts.items()}
-        length = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / length for t, w in raw.items()} if length > 0 else {}
-
-    def count(self, text: bytes | None) -> dict[bytes, int]:
-        """Occurrences of each term in a text."""
-        return count_terms(text, self.terms)
-
-    def _near(self, counts: dict[bytes, int], but: int = -1) -> list[tuple[float, int]]:
-        """Neighbours of a text; one without terms is as close to every other such text and needs none."""
-        return [] if counts.keys() <= {OTHER} else self.index.nearest(self.vector(counts), self.k, but)
+    def _vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Terms of a text and their weights in its unit vector."""
+        counts = Counter(words(text))
+        known = np.array([(self.terms[t], n) for t, n in counts.items() if t in self.terms], np.int64).reshape(-1, 2)
+        terms, numbers = known.T
+        raw = np.sqrt(numbers) * self.weights[terms]
+        others = counts.total() - numbers.sum()
+        return terms, raw / np.sqrt(raw @ raw + others * self.unknown ** 2 + 1e-300)
 
     def _vote(self, near: list[tuple[float, int]]) -> float:
-        if not near:
-            return min(max(self.plain_rate, 1e-4), 1 - 1e-4)
-        total = sum(c * c * self.worth[i] for c, i in near)
-        toxic = sum(c * c * self.worth[i] * self.labels[i] for c, i in near)
+        """Share of toxic rows among those the neighbours stand for; one row at the rate of all is added."""
+        top = near[0][0] if near else 1.0
+        total = sum((c / top) ** 2 * self.worth[i] for c, i in near)
+        toxic = sum((c / top) ** 2 * self.worth[i] * self.labels[i] for c, i in near)
         return (toxic + 0.05 * self.rate) / (total + 0.05)
 
-    def score(self, text: bytes | None) -> tuple[float, list[dict]]:
-        """Probability that the text is toxic, and its neighbours."""
-        near = self._near(self.count(text))
-        vote = self._vote(near)
-        odds = self.slope * np.log(vote / (1 - vote)) + self.shift
-        return float(1 / (1 + np.exp(-odds))), [{"id": self.ids[i], "cosine": c, "toxic": self.labels[i]} for c, i in near]
+    def score(self, texts: list[bytes | None]) -> tuple[list[float], list[list[dict]]]:
+        """Probability that each text is toxic, and its neighbours."""
+        found = self.index.nearest([self._vector(t) for t in texts], self.k)
+        votes = np.array([self._vote(near) for near in found])
+        scores = 1 / (1 + np.exp(-(self.slope * np.log(votes / (1 - votes)) + self.shift)))
+        return scores.tolist(), [[{"id": self.ids[i], "cosine": c, "toxic": self.labels[i]} for c, i in near] for near in found]
+
+
+def _held_words(batches):
+    """Words and their counts of each text; passes on id and label."""
+    for batch in batches:
+        found = [Counter(words(t)) for t in batch.column(2).cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in found], pa.list_(pa.binary())),
+                                          pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["id", "label", "terms", "counts"])
 
 
-def _term_counts(texts: DataFrame, terms: frozenset | None = None) -> DataFrame:
-    """Number of texts that hold each word (of ``terms`` only, if given), summed up within each task first."""
+def _document_counts(texts: DataFrame, terms: frozenset) -> DataFrame:
+    """Number of texts that hold each of ``terms``, summed up within each batch first."""
     shared = texts.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches):
         for batch in batches:
             held: Counter = Counter()
             for text in batch.column(0).cast(pa.binary()).to_pylist():
-                found = set(words(text))
-                held.update(found if shared.value is None else found & shared.value)
+                held.update(shared.value.intersection(words(text)))
             yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["term", "n"])
 
     return texts.mapInArrow(run, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None, examples: int = EXAMPLES, terms: int = TERMS,
-                 neighbours: int = NEIGHBOURS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Model from up to ``examples`` labelled documents of each kind and the term counts of all documents.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None, examples: int = EXAMPLES, neighbours: int = NEIGHBOURS,
+                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Model from up to ``examples`` labelled documents of each kind and the word counts of all documents.
 
-    The ``terms`` words that separate the two kinds best (chi-square) are kept. Without labels
-    every document scores 0.5; with labels but no such word, the share of toxic labels.
+    A word separates the labels if its chi-square over the examples is high; all others weigh
+    ``FAINT`` as much. Without labels every document scores 0.5.
     """
     sample, worth = labelled_sample(docs, labels, label_col, F.lit(True) if train is None else train, examples, id_col, text_col)
-    sample = sample.persist()
-    total = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    by_label = [_term_counts(sample.where(F.col("label") == y).select("text")).withColumnRenamed("n", f"n{y}") for y in (0, 1)]
-    bad, good = F.coalesce("n1", F.lit(0)), F.coalesce("n0", F.lit(0))
-    n1, n0 = total.get(1, 0), total.get(0, 0)
-    n = n1 + n0
-    chi = n * F.pow(bad * n0 - good * n1, 2.0) / ((bad + good) * F.lit(float(max(1, n1 * n0))) * (n - bad - good + 1e-9))
-    chosen = (by_label[0].join(by_label[1], "term", "full").where((bad + good >= LEAST_EXAMPLES) & (chi >= LEAST_CHI_SQUARE))
-              .orderBy(F.desc(chi), "term").limit(terms).collect())
-    kept = frozenset(bytes(r.term) for r in chosen)
-    texts = docs.select(F.col(text_col).cast("string"))
-    count = {bytes(r.term): r.n for r in _term_counts(texts, kept).collect()} if kept else {}
-    everything = docs.count() if kept else 0
-    idf = {t: float(np.log((1 + everything) / (1 + count.get(t, 0))) + 1) for t in sorted(kept)}
-
-    def held(batches):
-        for batch in batches:
-            found = [count_terms(t, kept) for t in batch.column(2).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in found], pa.list_(pa.binary())),
-                                              pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["id", "label", "terms", "counts"])
-
     id_type = sample.schema["id"].dataType.simpleString()
-    rows = sample.mapInArrow(held, f"id {id_type}, label int, terms array<binary>, counts array<int>").orderBy("id").collect()
-    sample.unpersist()
-    return ToxicityModel(idf, [(r.id, r.label, dict(zip(map(bytes, r.terms), r.counts))) for r in rows], worth, neighbours)
+    rows = sample.mapInArrow(_held_words, f"id {id_type}, label int, terms array<binary>, counts array<int>").toArrow().sort_by("id").combine_chunks()
+    ids, toxic = rows["id"].to_pylist(), rows["label"].to_numpy().astype(np.int64)
+    held = [rows[c].combine_chunks() for c in ("terms", "counts")]
+    example = np.repeat(np.arange(len(ids)), pc.list_value_length(held[0]).to_numpy(zero_copy_only=False))
+    found = held[0].flatten().dictionary_encode()
+    term, terms = found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
+    count = held[1].flatten().to_numpy()
+
+    size, n1 = len(ids), int(toxic.sum())
+    n0 = size - n1
+    bad = np.bincount(term, toxic[example], len(terms))
+    good = np.bincount(term, minlength=len(terms)) - bad
+    chi = size * (bad * n0 - good * n1) ** 2 / ((bad + good) * max(1, n1 * n0) * (size - bad - good + 1e-9))
+    separating = (bad + good >= LEAST_EXAMPLES) & (chi >= LEAST_CHI_SQUARE)
+
+    texts = docs.select(F.col(text_col).cast("string"))
+    everything = docs.count() if terms else 0
+    seen = _document_counts(texts, frozenset(terms)).toArrow() if terms else None
+    places = dict(zip(terms, range(len(terms))))
+    number = np.zeros(len(terms))
+    if seen is not None:
+        number[[places[t] for t in seen["term"].to_pylist()]] = seen["n"].to_numpy()
+    rarity = np.log((1 + everything) / (1 + number)) + 1
+    return ToxicityModel(terms, rarity * np.where(separating, 1.0, FAINT), FAINT * (np.log(1 + everything) + 1), ids, toxic.tolist(), worth,
+                         (example, term, count), neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Each document with its toxicity ``score`` (0 to 1) and ``evidence``, the nearest examples.
 
-    Null, empty and wholly neutral texts get the rate of toxic labels among neutral examples.
-    Input columns named like a result column give way to it.
+    Null and empty texts, and those without any word of the examples, get the rate of toxic labels
+    and no evidence. Input columns named like a result column give way to it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     near = StructType([StructField("id", LongType()), StructField("cosine", DoubleType()), StructField("toxic", IntegerType())])
     fields = [StructField("score", DoubleType()), StructField("evidence", ArrayType(near))]
-    return annotate(docs, text_col, fields, lambda: lambda texts: list(zip(*map(shared.value.score, texts))) or [[], []], keep)
+    return annotate(docs, text_col, fields, lambda: lambda texts: shared.value.score(texts), keep)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
     """The documents that score below ``threshold``, with their own columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return keep_texts(docs, text_col, lambda: lambda texts: [shared.value.score(t)[0] < threshold for t in texts])
+    shared = Shared(docs.sparkSession, model)
+    return keep_texts(docs, text_col, lambda: lambda texts: [s < threshold for s in shared.value.score(texts)[0]])
 
 
 def toxicity_scores(spark, data_dir: str) -> DataFrame:

@@ -10,20 +10,29 @@ from tests.conftest import data_dir
 
 
 def test_index_equals_full_scan():
+    """Terms 0 to 5 are in very many vectors, the others in few; some vectors are empty and some equal."""
     rng = np.random.default_rng(2)
-    vectors = []
-    for _ in range(900):
-        terms = rng.choice(30, rng.integers(0, 5), replace=False)
-        weights = rng.integers(1, 4, len(terms)).astype(float)
-        vectors.append(dict(zip(map(int, terms), weights / (np.linalg.norm(weights) or 1))))
-    index = CosineIndex(vectors)
-    for but, query in enumerate(vectors[:150]):
-        cosines = [0.0 if i == but else sum(w * v.get(t, 0) for t, w in query.items()) for i, v in enumerate(vectors)]
-        near = index.nearest(query, 7, but)
-        assert np.allclose([c for c, _ in near], [c for c in sorted(cosines, reverse=True)[:7] if c > 0])
+    dense = np.zeros((900, 60))
+    for vector in dense:
+        terms = np.unique(np.append(rng.choice(6, rng.integers(0, 3)), rng.choice(60, rng.integers(0, 5))).astype(int))
+        vector[terms] = rng.integers(1, 4, len(terms))
+        vector /= np.linalg.norm(vector) or 1
+    vectors, terms = np.nonzero(dense)
+    index = CosineIndex(vectors, terms, dense[vectors, terms], len(dense))
+    assert 0 < len(index.common) < 60
+    queries = [(np.flatnonzero(v), v[v > 0]) for v in dense[:150]]
+    for but, near in enumerate(index.nearest(queries, 7, range(150))):
+        cosines = dense @ dense[but]
+        cosines[but] = 0
+        assert np.allclose([c for c, _ in near], [c for c in np.sort(cosines)[::-1][:7] if c > 0])
         assert all(abs(cosines[i] - c) < 1e-9 for c, i in near) and len({i for _, i in near}) == len(near)
 
 
+def test_every_text_with_known_words_has_evidence(spark):
+    rows = toxicity_scores(spark, data_dir("sf0.01")).join(spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet"), "doc_id")
+    assert rows.where("size(evidence) < 20 and length(text) > 200").count() == 0
+
+
 def test_held_out_accuracy(spark):
     rows = (toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
             .join(spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet"), "doc_id").select("predicted", "toxic").collect())
@@ -37,7 +46,7 @@ def test_words_in_few_toxic_examples(spark):
     rows = [(i, f"you grob{i // 2 % 103} there n{i}" if i % 2 else f"you friend there n{i}") for i in range(8_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
-    assert min(model.score(f"oh you grob{i}".encode())[0] for i in range(103)) > 0.7 > model.score(b"oh you friend")[0]
+    assert min(model.score([f"oh you grob{i}".encode() for i in range(103)])[0]) > 0.7 > model.score([b"oh you friend"])[0][0]
 
 
 def test_odd_rows(spark):
