@@ -157,6 +157,12 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str = "source", id_c
             .select(*[name(c) for c in docs.columns if c != size], "source_size", "target", "copies"))
 
 
+def take_copies(mixed: DataFrame) -> DataFrame:
+    """The mix itself: each row of :func:`mix_sources` as often as ``copies`` says, numbered by ``copy`` from 1."""
+    kept = [name(c) for c in mixed.columns if c.lower() not in {"copies", "copy"}]
+    return mixed.where("copies > 0").select(*kept, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+
+
 def count_words(text_col: str = "text"):
     """Number of runs of characters other than ASCII white space; null has none."""
     return F.coalesce(F.regexp_count(name(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
