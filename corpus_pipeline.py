@@ -1,6 +1,8 @@
 """Training corpus from raw documents: five filters, each written to the output folder before the next one reads it.
 
-``run(spark, data_dir)`` needs the tables documents, labels and benchmark in ``data_dir``.
+``run(spark, data_dir)`` needs the tables documents, labels and benchmark in ``data_dir``. Null and empty
+texts pass all filters but have no words to mix, so they aren't in the result; an empty table gives an
+empty one. Columns of documents named like a column of the mix give way to it.
 """
 
 from __future__ import annotations
@@ -8,11 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from downfield.llm.decontaminate import drop_contaminated
 from downfield.llm.examples import fold
-from downfield.llm.mixing import count_words, mix_sources
+from downfield.llm.mixing import count_words, mix_sources, take_copies
 from downfield.llm.near_duplicates import drop_duplicates
 from downfield.llm.personal_data import mask_personal_data
 from downfield.llm.toxicity import drop_toxic, fit_toxicity
@@ -40,9 +41,8 @@ def mask_people(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their words, their source's target, and how often the mix takes them (``copies``)."""
-    sized = docs.drop("size", "taken").withColumn("size", count_words())
-    return mix_sources(sized, "size").withColumn("taken", F.col("copies") * F.col("size"))
+    """The final corpus: each document as often as the mix takes it, with its words and its source's target."""
+    return take_copies(mix_sources(docs.drop("size").withColumn("size", count_words()), "size"))
 
 
 STAGES = [
