@@ -2,10 +2,11 @@
 
 Each game's offensive EPA per play is credited against the quality of the
 defense faced, as that defense was known before the game: its season-to-date
-EPA per play allowed minus the league's season-to-date EPA per play. A team's
+EPA per play allowed minus its own league's season-to-date EPA per play. Only
+regular games count, and those still to be played get a row too. A team's
 adjusted offense entering week t is the mean of its adjusted games before t
 (and symmetrically for defense). Every running quantity is a prefix sum over
-a (season, team) series, or over the small (season, week) league table, so the
+a (season, team) series, or over the small (league, season, week) table, so the
 job needs no range join and never pairs games with each other.
 """
 
@@ -21,56 +22,64 @@ def _prior(w_sum: str, w_cnt: str, window) -> F.Column:
     return F.try_divide(F.sum(w_sum).over(window), F.sum(w_cnt).over(window).cast("double"))
 
 
-def before(part: str):
+def before(*part: str):
     """Rows of the same season and ``part`` with a smaller week."""
-    return Window.partitionBy("season", part).orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy("season", *part).orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
 
 
-def opponent_adjusted_epa(plays: DataFrame) -> DataFrame:
-    """(season, week, team): raw and schedule-adjusted offense and defense entering the week."""
-    matchups = (plays.filter(F.col("posteam").isNotNull() & F.col("defteam").isNotNull())
-                .groupBy("season", "week", "posteam", "defteam")
-                .agg(F.sum("epa").alias("epa_sum"), F.count("epa").alias("epa_n")))
-    league_weeks = matchups.groupBy("season", "week").agg(F.sum("epa_sum").alias("s"), F.sum("epa_n").alias("n"))
-    lw = Window.partitionBy("season").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    league = league_weeks.select("season", "week", _prior("s", "n", lw).alias("league_prior"))
+def opponent_adjusted_epa(plays: DataFrame, regular_games: DataFrame) -> DataFrame:
+    """(league_id, season, week, team): raw and schedule-adjusted offense and defense entering the week.
+
+    ``regular_games`` has ``league_id`` and one row per game; it gives season, week and league, and
+    a row to both teams of every game, played or not.
+    """
+    slots = regular_games.select("game_id", "league_id", "season", "week", F.inline(F.array(
+        F.struct(F.col("home_team").alias("posteam"), F.col("away_team").alias("defteam")),
+        F.struct(F.col("away_team").alias("posteam"), F.col("home_team").alias("defteam")))))
+    sums = (plays.filter(F.col("posteam").isNotNull() & F.col("defteam").isNotNull())
+            .groupBy("game_id", "posteam", "defteam").agg(F.sum("epa").alias("epa_sum"), F.count("epa").alias("epa_n")))
+    matchups = (slots.join(sums, ["game_id", "posteam", "defteam"], "left")
+                .groupBy("league_id", "season", "week", "posteam", "defteam")
+                .agg(F.sum("epa_sum").alias("epa_sum"), F.coalesce(F.sum("epa_n"), F.lit(0)).alias("epa_n")))
+    league_weeks = matchups.groupBy("league_id", "season", "week").agg(F.sum("epa_sum").alias("s"), F.sum("epa_n").alias("n"))
+    league = league_weeks.select("league_id", "season", "week", _prior("s", "n", before("league_id")).alias("league_prior"))
     # Team-week totals on each side, then each team's strength known before the week.
-    off_weeks = matchups.groupBy("season", "week", F.col("posteam").alias("team")).agg(
+    off_weeks = matchups.groupBy("league_id", "season", "week", F.col("posteam").alias("team")).agg(
         F.sum("epa_sum").alias("s"), F.sum("epa_n").alias("n"))
-    def_weeks = matchups.groupBy("season", "week", F.col("defteam").alias("team")).agg(
+    def_weeks = matchups.groupBy("league_id", "season", "week", F.col("defteam").alias("team")).agg(
         F.sum("epa_sum").alias("s"), F.sum("epa_n").alias("n"))
-    off_strength = off_weeks.select("season", "week", "team",
-                                    _prior("s", "n", before("team")).alias("off_prior"))
-    def_strength = def_weeks.select("season", "week", "team",
-                                    _prior("s", "n", before("team")).alias("def_prior"))
+    off_strength = off_weeks.select("league_id", "season", "week", "team",
+                                    _prior("s", "n", before("league_id", "team")).alias("off_prior"))
+    def_strength = def_weeks.select("league_id", "season", "week", "team",
+                                    _prior("s", "n", before("league_id", "team")).alias("def_prior"))
     # Each game, adjusted by the opponent's prior strength relative to the league.
     games = (matchups.withColumn("game_epa", F.try_divide(F.col("epa_sum"), F.col("epa_n").cast("double")))
-             .join(F.broadcast(league), ["season", "week"], "left")  # a row per season-week
-             .join(def_strength.withColumnRenamed("team", "defteam"), ["season", "week", "defteam"], "left")
-             .join(off_strength.withColumnRenamed("team", "posteam"), ["season", "week", "posteam"], "left"))
+             .join(league, ["league_id", "season", "week"], "left")
+             .join(def_strength.withColumnRenamed("team", "defteam"), ["league_id", "season", "week", "defteam"], "left")
+             .join(off_strength.withColumnRenamed("team", "posteam"), ["league_id", "season", "week", "posteam"], "left"))
     off_adj = F.col("game_epa") - F.coalesce(F.col("def_prior") - F.col("league_prior"), F.lit(0.0))
     def_adj = F.col("game_epa") - F.coalesce(F.col("off_prior") - F.col("league_prior"), F.lit(0.0))
-    offense = games.select("season", "week", F.col("posteam").alias("team"),
+    offense = games.select("league_id", "season", "week", F.col("posteam").alias("team"),
                            F.col("game_epa").alias("raw"), off_adj.alias("adj"))
-    defense = games.select("season", "week", F.col("defteam").alias("team"),
+    defense = games.select("league_id", "season", "week", F.col("defteam").alias("team"),
                            F.col("game_epa").alias("raw"), def_adj.alias("adj"))
     off_form = _prior_game_means(offense, "off")
     def_form = _prior_game_means(defense, "def")
-    return (off_form.join(def_form, ["season", "week", "team"], "full")
-            .select("season", "week", "team", "off_epa", "adj_off_epa", "def_epa", "adj_def_epa",
+    return (off_form.join(def_form, ["league_id", "season", "week", "team"], "full")
+            .select("league_id", "season", "week", "team", "off_epa", "adj_off_epa", "def_epa", "adj_def_epa",
                     F.coalesce("off_games", F.lit(0)).cast("long").alias("prior_games")))
 
 
 def _prior_game_means(games: DataFrame, side: str) -> DataFrame:
-    """Per (season, week, team): means over the team's games of earlier weeks, each game weighted once."""
-    weekly = games.groupBy("season", "week", "team").agg(
+    """Per (season, week, team): means over the team's played games of earlier weeks, each game weighted once."""
+    weekly = games.groupBy("league_id", "season", "week", "team").agg(
         F.sum("raw").alias("rs"), F.count("raw").alias("rn"), F.sum("adj").alias("as_"),
-        F.count("adj").alias("an"), F.count(F.lit(1)).alias("g"))
-    w = before("team")
+        F.count("adj").alias("an"))
+    w = before("league_id", "team")
     return weekly.select(
-        "season", "week", "team",
+        "league_id", "season", "week", "team",
         _prior("rs", "rn", w).alias(f"{side}_epa"), _prior("as_", "an", w).alias(f"adj_{side}_epa"),
-        F.coalesce(F.sum("g").over(w), F.lit(0)).alias(f"{side}_games"))
+        F.coalesce(F.sum("rn").over(w), F.lit(0)).alias(f"{side}_games"))
 
 
 SITUATIONS = {"late_down": "down in (3, 4)", "short": "ydstogo <= 3", "red_zone": "yardline_100 <= 20"}

@@ -103,9 +103,9 @@ def select_top_features(spark: SparkSession, data_dir: str, min_correlation: flo
 
 
 def opponent_adjusted_epa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule-adjusted offense and defense EPA per play per team entering each week."""
-    plays = play_jobs.current_plays(spark, data_dir, ("season", "week", "posteam", "defteam", "epa"))
-    return opponent.opponent_adjusted_epa(plays)
+    """Schedule-adjusted offense and defense EPA per play of each team entering every week it plays in."""
+    plays = play_jobs.current_plays(spark, data_dir, ("game_id", "posteam", "defteam", "epa"))
+    return opponent.opponent_adjusted_epa(plays, current_games(spark, data_dir).where(game_ops.is_regular_game()))
 
 
 # Measures compared between an offense and the defense it faces.
