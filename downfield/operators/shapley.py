@@ -2,9 +2,10 @@
 
 For a tree, the value of a feature subset S at row x is the tree's expected
 output when features in S follow x and the others are averaged over the
-training cover of each branch (Lundberg et al. 2018). With few features every
-subset is enumerated, which is exact. Rows are processed per partition with
-NumPy on Arrow batches; the trees travel with the task (a few kilobytes per
+training cover of each branch (Lundberg et al. 2018). A leaf only depends on the
+features on its path, and the sums over their subsets are the coefficients of a
+product of one linear factor per feature, so the work grows with leaves and depth,
+not with the number of features. Rows are processed per partition with NumPy on Arrow batches; the trees travel with the task (a few kilobytes per
 model), and only per-(model, feature) sums leave each task.
 """
 
@@ -23,19 +24,21 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _subset_value(tree: dict, nid: int, X: np.ndarray, mask: int) -> np.ndarray:
-    f = tree["feat"][nid]
-    if f < 0:
-        return np.full(X.shape[0], tree["val"][nid])
-    left, right = 2 * nid + 1, 2 * nid + 2
-    lv = _subset_value(tree, left, X, mask)
-    rv = _subset_value(tree, right, X, mask)
-    if mask >> f & 1:
-        return np.where(X[:, f] <= tree["thr"][nid], lv, rv)
-    cl, cr = tree["cover"][left] or 0.0, tree["cover"][right] or 0.0
-    if cl + cr <= 0:
-        return 0.5 * (lv + rv)
-    return (cl * lv + cr * rv) / (cl + cr)
+def _leaves(tree: dict) -> Iterator[tuple[float, dict[int, tuple[float, list[tuple[float, bool]]]]]]:
+    """Each leaf's value and, per feature on its path, the share of cover that goes its way and the tests a row must pass."""
+    waiting = [(0, {})]
+    while waiting:
+        node, path = waiting.pop()
+        feature = tree["feat"][node]
+        if feature < 0:
+            yield tree["val"][node], path
+            continue
+        cover = [tree["cover"][2 * node + side] or 0.0 for side in (1, 2)]
+        total = sum(cover)
+        share, tests = path.get(feature, (1.0, []))
+        for side, below in ((1, True), (2, False)):
+            part = cover[side - 1] / total if total > 0 else 0.5
+            waiting.append((2 * node + side, {**path, feature: (share * part, [*tests, (tree["thr"][node], below)])}))
 
 
 def shapley_values(trees: list[dict], learning_rate: float, X: np.ndarray) -> tuple[np.ndarray, float]:
@@ -43,20 +46,23 @@ def shapley_values(trees: list[dict], learning_rate: float, X: np.ndarray) -> tu
 
     The raw score of a row equals base + expected + phi[r].sum().
     """
-    n, m = X.shape
-    weights = [math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) for k in range(m)]
-    phi = np.zeros((n, m))
-    expected = 0.0
+    phi, expected = np.zeros(X.shape), 0.0
     for tree in trees:
-        values = [_subset_value(tree, 0, X, mask) for mask in range(1 << m)]
-        expected += learning_rate * float(values[0][0]) if n else 0.0
-        for j in range(m):
-            bit = 1 << j
-            for mask in range(1 << m):
-                if mask & bit:
-                    continue
-                phi[:, j] += weights[bin(mask).count("1")] * (values[mask | bit] - values[mask])
-    return learning_rate * phi, expected
+        for value, path in _leaves(tree):
+            expected += learning_rate * value * math.prod(share for share, _ in path.values())
+            follows = {f: np.all([(X[:, f] <= limit) == below for limit, below in tests], axis=0).astype(float) for f, (_, tests) in path.items()}
+            size = len(path)
+            for feature, (share, _) in path.items():
+                # Coefficient k sums up, over all sets of k other features, the odds of this leaf if they follow the row.
+                sums = np.ones((1, len(X)))
+                for other in path.keys() - {feature}:
+                    longer = np.zeros((len(sums) + 1, len(X)))
+                    longer[:-1] += sums * path[other][0]
+                    longer[1:] += sums * follows[other]
+                    sums = longer
+                weights = [1 / (size * math.comb(size - 1, k)) for k in range(size)]
+                phi[:, feature] += learning_rate * value * (follows[feature] - share) * (weights @ sums)
+    return phi, expected
 
 
 def partition_sums(ensembles: dict[str, list[dict]], learning_rate: float, features: list[str]):
