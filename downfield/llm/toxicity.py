@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from downfield.llm.batches import Shared, annotate, keep_texts, words
+from downfield.llm.batches import Shared, annotate, keep_texts, name, words
 from downfield.llm.examples import fold, labelled_sample
 
 EXAMPLES = 4_000  # of each label
@@ -199,6 +199,28 @@ def _document_counts(texts: DataFrame, terms: frozenset) -> DataFrame:
     return texts.mapInArrow(run, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
+def _read_examples(sample: DataFrame) -> tuple[list, np.ndarray, list[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids and labels of the examples, their different words, and example, word and count of every word they hold."""
+    id_type = sample.schema["id"].dataType.simpleString()
+    rows = sample.mapInArrow(_held_words, f"id {id_type}, label int, terms array<binary>, counts array<int>").toArrow().sort_by("id").combine_chunks()
+    lists = [rows[c].combine_chunks() for c in ("terms", "counts")]
+    found = lists[0].flatten().dictionary_encode()
+    example = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(lists[0]).to_numpy(zero_copy_only=False))
+    held = example, found.indices.to_numpy().copy(), lists[1].flatten().to_numpy().copy()
+    return rows["id"].to_pylist(), rows["label"].to_numpy().astype(np.int64), found.dictionary.to_pylist(), held
+
+
+def _rarity(docs: DataFrame, terms: list[bytes], text_col: str) -> tuple[np.ndarray, float]:
+    """Inverse document frequency of ``terms`` over all documents, and that of a word no document holds."""
+    everything = docs.count() if terms else 0
+    number = np.zeros(len(terms))
+    if terms:
+        seen = _document_counts(docs.select(name(text_col).cast("string")), frozenset(terms)).toArrow()
+        places = pc.index_in(seen["term"], value_set=pa.array(terms, pa.binary())).to_numpy()
+        number[places] = seen["n"].to_numpy()
+    return np.log((1 + everything) / (1 + number)) + 1, float(np.log(1 + everything) + 1)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None, examples: int = EXAMPLES, neighbours: int = NEIGHBOURS,
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Model from up to ``examples`` labelled documents of each kind and the word counts of all documents.
@@ -207,15 +229,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     ``FAINT`` as much. Without labels every document scores 0.5.
     """
     sample, worth = labelled_sample(docs, labels, label_col, F.lit(True) if train is None else train, examples, id_col, text_col)
-    id_type = sample.schema["id"].dataType.simpleString()
-    rows = sample.mapInArrow(_held_words, f"id {id_type}, label int, terms array<binary>, counts array<int>").toArrow().sort_by("id").combine_chunks()
-    ids, toxic = rows["id"].to_pylist(), rows["label"].to_numpy().astype(np.int64)
-    held = [rows[c].combine_chunks() for c in ("terms", "counts")]
-    example = np.repeat(np.arange(len(ids)), pc.list_value_length(held[0]).to_numpy(zero_copy_only=False))
-    found = held[0].flatten().dictionary_encode()
-    term, terms = found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
-    count = held[1].flatten().to_numpy()
-
+    ids, toxic, terms, held = _read_examples(sample)
+    example, term, _ = held
     size, n1 = len(ids), int(toxic.sum())
     n0 = size - n1
     bad = np.bincount(term, toxic[example], len(terms))
@@ -223,16 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     chi = size * (bad * n0 - good * n1) ** 2 / ((bad + good) * max(1, n1 * n0) * (size - bad - good + 1e-9))
     separating = (bad + good >= LEAST_EXAMPLES) & (chi >= LEAST_CHI_SQUARE)
 
-    texts = docs.select(F.col(text_col).cast("string"))
-    everything = docs.count() if terms else 0
-    seen = _document_counts(texts, frozenset(terms)).toArrow() if terms else None
-    places = dict(zip(terms, range(len(terms))))
-    number = np.zeros(len(terms))
-    if seen is not None:
-        number[[places[t] for t in seen["term"].to_pylist()]] = seen["n"].to_numpy()
-    rarity = np.log((1 + everything) / (1 + number)) + 1
-    return ToxicityModel(terms, rarity * np.where(separating, 1.0, FAINT), FAINT * (np.log(1 + everything) + 1), ids, toxic.tolist(), worth,
-                         (example, term, count), neighbours)
+    rarity, unknown = _rarity(docs, terms, text_col)
+    return ToxicityModel(terms, rarity * np.where(separating, 1.0, FAINT), FAINT * unknown, ids, toxic.tolist(), worth, held, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
