@@ -38,8 +38,9 @@ def stream_path(data_dir: str, name: str) -> str:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return (spark.readStream.schema(schemas.BY_NAME[name]).option("maxFilesPerTrigger", 1)
-            .parquet(stream_path(data_dir, name)))
+    """The feed as a stream. All files that wait are one micro-batch: a batch is merged with the whole
+    table, so one batch per file would cost files times table."""
+    return spark.readStream.schema(schemas.BY_NAME[name]).parquet(stream_path(data_dir, name))
 
 
 def _upsert_stream(spark: SparkSession, data_dir: str, feed: str, name: str, columns, keys, order,

@@ -28,9 +28,14 @@ def stream_root(spark: SparkSession, name: str, source_dir: str, out_dir: str |
     return f"{output_dir(spark, out_dir)}/streams/{name}/{tag}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replayed batch replaces its own folder only."""
-    df.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id:012d}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's rows, one per key, and return their folder; a replayed batch replaces its own folder only.
+
+    The first batch has nothing before it, so its rows are a snapshot.
+    """
+    path = f"{root}/changes/batch={batch_id:012d}" if batch_id else f"{root}/snapshots/upto={batch_id:012d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
 
 
 def _committed(spark: SparkSession, root: str, folder: str, prefix: str) -> list[tuple[int, str]]:
@@ -49,8 +54,8 @@ def _committed(spark: SparkSession, root: str, folder: str, prefix: str) -> list
     return sorted(out)
 
 
-def read_changes(spark: SparkSession, root: str, schema: str, through: int | None = None) -> DataFrame:
-    """Rows of the latest compacted snapshot plus every committed batch after it.
+def changed_folders(spark: SparkSession, root: str, through: int | None = None) -> list[str]:
+    """The latest compacted snapshot and every committed batch after it.
 
     ``through`` limits the view to batches up to that id (used while compacting).
     """
@@ -61,15 +66,17 @@ def read_changes(spark: SparkSession, root: str, schema: str, through: int | Non
         paths.append(snapshots[-1][1])
     paths += [p for n, p in _committed(spark, root, "changes", "batch=")
               if n > start and (through is None or n <= through)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return paths
 
 
 def current_view(spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str],
                  through: int | None = None) -> DataFrame:
     """The maintained table: the latest row per key across the snapshot and later batches."""
-    return latest_by_key(read_changes(spark, root, schema, through), keys, order)
+    paths = changed_folders(spark, root, through)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if len(paths) == 1 else latest_by_key(rows, keys, order)  # a single folder has one row per key
 
 
 COMPACT_EVERY = 8
