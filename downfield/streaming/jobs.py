@@ -8,7 +8,6 @@ a replayed micro-batch rewrites only its own output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,8 +124,9 @@ def stream_team_week_offense(spark: SparkSession, data_dir: str, out_dir: str |
         previous = counted.select("play_uid", F.col("ingested_at").alias("_prev_at"),
                                   *[F.col(c).alias(f"_prev_{c}") for c in CONTRIBUTION])
         newer = (latest.join(previous, "play_uid", "left")
-                 .filter(F.col("_prev_at").isNull() | (F.col("ingested_at") > F.col("_prev_at")))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+                 .filter(F.col("_prev_at").isNull() | (F.col("ingested_at") > F.col("_prev_at"))))
+        # Written with the versions they replace, the changes are read back instead of joined again.
+        newer = spark.read.schema(newer.schema).parquet(st.write_batch(newer, root, batch_id))
         additions = newer.select(*CONTRIBUTION, F.lit(1).alias("sign"))
         retractions = newer.filter(F.col("_prev_at").isNotNull()).select(
             *[F.col(f"_prev_{c}").alias(c) for c in CONTRIBUTION], F.lit(-1).alias("sign"))
@@ -137,9 +137,7 @@ def stream_team_week_offense(spark: SparkSession, data_dir: str, out_dir: str |
                   .groupBy("season", "week", "team").agg(*[F.sum(n).alias(n) for n in names])
                   .filter(F.col("plays") > 0))
         st.write_version(merged, root, batch_id)
-        st.write_batch(newer.select("play_uid", "ingested_at", *CONTRIBUTION), root, batch_id)
         st.maybe_compact(spark, root, COUNTED_SCHEMA, ["play_uid"], ["ingested_at"], batch_id)
-        newer.unpersist()
 
     writer = plays.writeStream.foreachBatch(merge)
     st.run_available(writer, f"{root}/_checkpoint")

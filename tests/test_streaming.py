@@ -58,3 +58,22 @@ def test_many_batches_compact_into_snapshots(spark):
     assert os.path.isdir(os.path.join(root.replace("file:", ""), "snapshots"))
     want = duck_for(data_dir("sf0.01")).execute(reference_sql.load("stream_play_upsert")).df()
     assert_same_rows(got, want)
+
+
+def test_waiting_files_are_merged_at_once(spark):
+    """Six waiting files cost one pass over the table; files that come later, with corrections, are merged into it."""
+    from downfield.streaming import tables as st
+
+    work = tempfile.mkdtemp(prefix="stream-waiting-")
+    feed, out = os.path.join(work, "plays.parquet"), os.path.join(work, "out")
+    source = spark.read.parquet(os.path.join(data_dir("sf0.01"), "plays.parquet"))
+    source.where("week < 10").repartition(6).write.parquet(feed)
+    jobs.stream_team_week_offense(spark, work, out_dir=out)
+    root = st.stream_root(spark, "team_week_offense", work, out).replace("file:", "")
+    assert len(os.listdir(os.path.join(root, "versions"))) == 1
+    for part in range(2):  # corrections of plays already counted come with the second file
+        source.where(f"week >= 10 and play_uid % 2 = {part} or week < 10 and {part} = 1").coalesce(1).write.mode("append").parquet(feed)
+        merged = jobs.stream_team_week_offense(spark, work, out_dir=out)
+    whole = jobs.stream_team_week_offense(spark, data_dir("sf0.01"), out_dir=os.path.join(work, "out2"))
+    assert_same_rows(merged, whole.toPandas(), tol=1e-9)
+    assert len(os.listdir(os.path.join(root, "versions"))) == 3
