@@ -45,27 +45,31 @@ def ridge_ratings(plays: DataFrame, penalty: float = PENALTY, last_week: int = L
     # The league's mean is no rating of its own: it follows from the others and is eliminated.
     nodes = edges.groupBy(*NODE).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     totals = nodes.where("side = 0").groupBy(*SYSTEM).agg(F.sum("n").alias("total"), F.sum("s").alias("epa"))
+    # Numbers stand for systems and nodes in the steps, which shuffle little else.
+    totals = reliable_checkpoint(totals.withColumn("system", F.monotonically_increasing_id()))
+    named = reliable_checkpoint(nodes.join(totals, SYSTEM).withColumn("node", F.monotonically_increasing_id()))
+    facing = named.select(*SYSTEM, F.col("team").alias("other"), (1 - F.col("side")).alias("side"), F.col("node").alias("to"))
+    links = reliable_checkpoint(edges.select(*NODE, "other", "n").join(named.select(*NODE, "node"), NODE).join(facing, [*SYSTEM, "other", "side"]).select("node", "to", "n"))
     weight = F.col("n") + penalty
-    state = (nodes.join(totals, SYSTEM).withColumn("r", F.col("s") - F.col("n") * F.col("epa") / F.col("total"))
-             .select(*NODE, "n", "total", F.lit(0.0).alias("x"), "r", (F.col("r") / weight).alias("p")))
-    state = reliable_checkpoint(state.join(state.groupBy(*SYSTEM).agg(F.sum(F.col("r") * F.col("p")).alias("rz")), SYSTEM))
+    state = (named.withColumn("r", F.col("s") - F.col("n") * F.col("epa") / F.col("total"))
+             .select("node", "system", "n", "total", F.lit(0.0).alias("x"), "r", (F.col("r") / weight).alias("p")))
+    state = reliable_checkpoint(state.join(state.groupBy("system").agg(F.sum(F.col("r") * F.col("p")).alias("rz")), "system"))
 
     for _ in range(MOST_STEPS):
         if state.where(F.col("rz") > TOLERANCE * penalty).isEmpty():
             break
-        facing = state.select(*SYSTEM, F.col("team").alias("other"), (1 - F.col("side")).alias("side"), "p")
-        pulled = edges.join(facing, [*SYSTEM, "other", "side"]).groupBy(*NODE).agg(F.sum(F.col("n") * F.col("p")).alias("pull"))
-        moved = state.join(pulled, NODE).withColumn("q", weight * F.col("p") + F.col("pull"))
-        sums = moved.groupBy(*SYSTEM).agg(F.sum(F.col("n") * F.col("p")).alias("np"), F.sum(F.col("p") * F.col("q")).alias("pq"))
+        pulled = links.join(state.select(F.col("node").alias("to"), "p"), "to").groupBy("node").agg(F.sum(F.col("n") * F.col("p")).alias("pull"))
+        moved = state.join(pulled, "node").withColumn("q", weight * F.col("p") + F.col("pull"))
+        sums = moved.groupBy("system").agg(F.sum(F.col("n") * F.col("p")).alias("np"), F.sum(F.col("p") * F.col("q")).alias("pq"))
         length = F.coalesce(F.try_divide("rz", F.col("pq") - F.col("np") * F.col("np") / F.col("total")), F.lit(0.0))
-        moved = moved.join(sums, SYSTEM).withColumn("length", length).select(
-            *NODE, "n", "total", "rz", "p", (F.col("x") + F.col("length") * F.col("p")).alias("x"),
+        moved = moved.join(sums, "system").withColumn("length", length).select(
+            "node", "system", "n", "total", "rz", "p", (F.col("x") + F.col("length") * F.col("p")).alias("x"),
             (F.col("r") - F.col("length") * (F.col("q") - F.col("n") * F.col("np") / F.col("total"))).alias("r"))
-        left = moved.groupBy(*SYSTEM).agg(F.sum(F.col("r") * F.col("r") / weight).alias("left"))
+        left = moved.groupBy("system").agg(F.sum(F.col("r") * F.col("r") / weight).alias("left"))
         turn = F.coalesce(F.try_divide("left", "rz"), F.lit(0.0))
-        state = reliable_checkpoint(moved.join(left, SYSTEM).select(
-            *NODE, "n", "total", "x", "r", (F.col("r") / weight + turn * F.col("p")).alias("p"), F.col("left").alias("rz")))
+        state = reliable_checkpoint(moved.join(left, "system").select(
+            "node", "system", "n", "total", "x", "r", (F.col("r") / weight + turn * F.col("p")).alias("p"), F.col("left").alias("rz")))
     else:
         raise RuntimeError(f"ratings did not settle within {MOST_STEPS} steps")
     sides = [F.coalesce(F.max(F.when(F.col("side") == side, F.col("x"))), F.lit(0.0)).alias(name) for side, name in enumerate(("off_rating", "def_rating"))]
-    return state.groupBy(*SYSTEM, "team").agg(*sides)
+    return state.select("node", "x").join(named.select(*NODE, "node"), "node").groupBy(*SYSTEM, "team").agg(*sides)
