@@ -1,23 +1,18 @@
-"""Spelling variants: words one letter apart, found by walking a trie that is a table of edges.
-
-All words form one trie whose edges carry several letters where nothing branches off. A state is
-a word, the letters it has left, a node and the edits made. Two words part at a node that lies on
-both paths; there a state takes another word's edge, which replaces or adds one letter. From then
-on states only follow edges that spell their next letters, all together and one edge at a time: each step
-joins the frontier with the edge table. States with no letter left at the end of another word have
-found a neighbour.
-
-Near the root a node has very many words below it. Of two words one letter apart, either the
-first or the last half is equal, so the trie also holds all words reversed, and edits are only
-made in the second half of a path: those after the middle in words as they are, the others in
-reversed ones.
+"""Spelling variants: words one letter apart, found in a trie that is a table of nodes.
+
+All words form one trie. The id of a node is a sum over the letters above it, so the node that a
+path reaches without one of its letters follows from the sums before and behind that letter, with
+no step between. A word walks once over each of its letters. Where it arrives at the end of another
+word, that word lacks one letter; where two words arrive after they left out the same place, they differ in
+that letter. Joins find both, and only words that meet at a node are ever compared: at most one for
+each letter of the alphabet and place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downfield.llm.batches import name
@@ -40,93 +35,56 @@ def count_words(docs: DataFrame, text_col: str = "text", shortest: int = SHORTES
     return counts.groupBy(F.translate("word", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def path_nodes(words: DataFrame) -> DataFrame:
-    """Nodes on the second half of every path: (id, depth, node, letter, path, back).
+def shorter_paths(words: DataFrame) -> DataFrame:
+    """Nodes that the path of each word (id, word) reaches without one letter: (id, place, node, first).
 
-    ``words`` has ``id``, ``path`` (a word as it is or reversed) and ``back`` (0 or 1). A node is a
-    hash of the letters above it, and ``letter`` the code of the next one. At the last node the
-    letter is 0, and only there path and back are given.
+    Place 0 stands for the whole word. ``first`` is false for a letter equal to the one before it,
+    which leaves the same letters when left out.
     """
 
     def run(batches):
         powers = np.ones(1, np.uint64)
         for batch in batches:
-            columns, last = [[] for _ in range(4)], []
-            for key, path, back in zip(*[c.to_pylist() for c in batch.columns]):
-                codes = np.frombuffer(path.encode("utf-32-le"), np.uint32).astype(np.uint64)
+            ids, places, nodes, firsts = [], [], [], []
+            for key, word in zip(*[c.to_pylist() for c in batch.columns]):
+                codes = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
                 size = len(codes)
                 if size > len(powers):
                     powers = np.cumprod(np.full(2 * size, _FACTOR, np.uint64))
-                mixed = (codes * np.uint64(2) + np.uint64(1 + back)) * _MIX
+                mixed = (codes + np.uint64(1)) * _MIX
                 mixed ^= mixed >> np.uint64(32)
-                half = max(1, (size - 2) // 2)  # a word of one letter less may start here
-                depth = np.arange(max(1, size - 1 - half) if back else half, size + 1)
-                made = [np.full(len(depth), key), depth, np.cumsum(mixed * powers[:size])[depth - 1].view(np.int64), np.append(codes, np.uint64(0))[depth]]
-                for column, values in zip(columns, made):
-                    column.append(values)
-                last.append((last[-1] if last else -1) + len(depth))
-            if last:
-                found = [pa.array(np.concatenate(c)).cast(t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int32()))]
-                at = np.full(len(found[0]), -1)
-                at[last] = np.arange(len(last))
-                at = pa.array(at, mask=at < 0)
-                yield pa.RecordBatch.from_arrays([*found, batch.column(1).take(at), batch.column(2).take(at)], names=["id", "depth", "node", "letter", "path", "back"])
+                here = mixed * powers[:size]
+                moved = np.append(mixed[1:] * powers[:size - 1], np.uint64(0))  # the letters behind, one place nearer to the root
+                before, behind = np.cumsum(here), np.cumsum(moved[::-1])[::-1]
+                nodes += [before[-1:], before - here + behind]
+                ids.append(np.full(size + 1, key))
+                places.append(np.arange(size + 1, dtype=np.int32))
+                firsts += [[True, True], codes[1:] != codes[:-1]]
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, places, [n.view(np.int64) for n in nodes], firsts)],
+                                                 names=["id", "place", "node", "first"])
 
-    return words.select("id", "path", "back").mapInArrow(run, "id long, depth int, node long, letter int, path string, back int")
-
-
-def _letters(text: Column, start: Column | int, count: Column | None = None) -> Column:
-    """Letters of a text from position ``start`` (first: 1), all or ``count`` of them."""
-    start = F.lit(start) if isinstance(start, int) else start
-    return F.substr(text, start, F.length(text) if count is None else count)
+    return words.select("id", "word").mapInArrow(run, "id long, place int, node long, first boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """Pairs (word, other), both ways round, of words that one inserted, deleted or replaced letter turns into each other.
+    """Pairs (word, n, other, other_n), both ways round, of words that one inserted, deleted or replaced letter turns into each other.
 
-    ``words`` has distinct values of at least two letters in ``word`` and keeps its rows in place when read again.
+    ``words`` has distinct values of at least two letters in ``word``, their numbers in ``n``, and keeps its rows in place when read again.
     """
-    ways = F.array(F.struct(F.col("word").alias("path"), F.lit(0).alias("back")), F.struct(F.reverse("word").alias("path"), F.lit(1).alias("back")))
-    # Only nodes where words part or end stay; the letters between two of them become one edge.
-    node = Window.partitionBy("node")
-    numbered = words.select(F.inline(ways)).withColumn("id", F.monotonically_increasing_id())
-    parting = (path_nodes(numbered).withColumns({"low": F.min("letter").over(node), "high": F.max("letter").over(node)})
-               .where("low != high or high = 0").groupBy("id").agg(F.max("path").alias("path"), F.max("back").alias("back"),
-                                                                   F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("at")))
-    paths = reliable_checkpoint(parting.select("id", "path", "back", F.col("at.depth").alias("depths"), F.col("at.node").alias("nodes")))
-
-    steps = paths.select("path", "depths", "nodes", F.posexplode("nodes").alias("i", "from")).where("i < size(nodes) - 1")
-    label = _letters(F.col("path"), F.col("depths")[F.col("i")] + 1, F.col("depths")[F.col("i") + 1] - F.col("depths")[F.col("i")])
-    edges = steps.select("from", label.alias("label"), F.col("nodes")[F.col("i") + 1].alias("to")).repartition("from").distinct()
-    edges = reliable_checkpoint(edges.withColumn("letter", F.left("label", F.lit(1))))
-    word = F.when(F.col("back") == 1, F.reverse("path")).otherwise(F.col("path"))
-    ends = paths.select(F.element_at("nodes", -1).alias("node"), word.alias("other"))
-
-    half = "greatest(1, cast(floor((length(path) - 1) / 2) as int))"
-    start = (paths.select("id", "path", "depths", F.expr(f"if(back = 1, length(path) - {half}, {half})").alias("first"), F.posexplode("nodes").alias("i", "node"))
-             .where("depths[i] >= first")
-             .select("id", "node", _letters(F.col("path"), F.col("depths")[F.col("i")] + 1).alias("rest")))
-    rest, size = F.col("rest"), F.length("label")
-    parted = start.join(edges, (F.col("node") == F.col("from")) & (F.left("rest", F.lit(1)) != F.col("letter")))
-    tail = _letters(F.col("label"), 2)
-    replaced = F.when((rest != "") & (_letters(rest, F.lit(2), size - 1) == tail), F.struct(_letters(rest, size + 1).alias("rest"), F.lit(False).alias("added")))
-    added = F.when(_letters(rest, F.lit(1), size - 1) == tail, F.struct(_letters(rest, size).alias("rest"), F.lit(True).alias("added")))
-    frontier = reliable_checkpoint(parted.select("id", F.col("to").alias("node"), F.inline(F.array_compact(F.array(replaced, added)))))
-
-    found = None
-    while not frontier.isEmpty():
-        arrived = frontier.where("rest = ''").join(ends, "node").select("id", "other", "added")
-        found = arrived if found is None else found.unionByName(arrived)
-        ahead = frontier.where("rest != ''").join(edges, (F.col("node") == F.col("from")) & (F.left("rest", F.lit(1)) == F.col("letter")) & F.startswith("rest", "label"))
-        frontier = reliable_checkpoint(ahead.select("id", F.col("to").alias("node"), _letters(rest, size + 1).alias("rest"), "added"))
-    if found is None:
-        return words.select("word", F.col("word").alias("other")).limit(0)
-    found = found.join(paths.select("id", word.alias("word")), "id")
-    # Words of equal length find each other; of two others only the shorter one adds a letter.
-    pair = F.struct("word", "other")
-    mirrored = F.when(F.col("added"), F.array(pair, F.struct(F.col("other").alias("word"), F.col("word").alias("other")))).otherwise(F.array(pair))
-    # Paths with equal hashes may add a wrong pair, but never hide a right one.
-    return found.where(F.levenshtein("word", "other", 1) == 1).select(F.inline(mirrored)).distinct()
+    numbered = words.select(F.monotonically_increasing_id().alias("id"), "word", "n")
+    paths = shorter_paths(numbered)
+    left_out = paths.where("place > 0")
+    replaced = (left_out.select("node", "place", "id").join(left_out.select("node", "place", F.col("id").alias("other_id")), ["node", "place"])
+                .where("id < other_id").select("id", "other_id"))
+    ends = paths.where("place = 0").select("node", F.col("id").alias("other_id"))
+    added = left_out.where("first").select("node", "id").join(ends, "node").select("id", "other_id")
+    pairs = replaced.unionByName(added).join(numbered, "id").drop("id")
+    pairs = pairs.join(numbered.select(F.col("id").alias("other_id"), F.col("word").alias("other"), F.col("n").alias("other_n")), "other_id")
+    # Paths with equal ids may add a wrong pair, but never hide a right one.
+    both = F.array(F.struct("word", "n", "other", "other_n"),
+                   F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
+    return pairs.where(F.levenshtein("word", "other", 1) == 1).select(F.inline(both))
 
 
 def spelling_variants(docs: DataFrame, text_col: str = "text", shortest: int = SHORTEST, least: int = LEAST, ratio: int = RATIO) -> DataFrame:
@@ -143,8 +101,7 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", shortest: int = S
     if shortest < 2:
         raise ValueError("shortest must be at least 2")
     words = reliable_checkpoint(count_words(docs, text_col, shortest, least))
-    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
-    nearest = (near_words(words).join(others, "other").groupBy("word")
+    nearest = (near_words(words).groupBy("word")
                .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("minus"), F.col("other").alias("form"))).alias("best")))
     form = (-F.col("best.minus") >= ratio * F.col("n"))
     found = words.join(nearest, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),

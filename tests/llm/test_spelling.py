@@ -61,3 +61,11 @@ def test_dense_alphabet_and_odd_rows(spark):
     for shortest in (2, 3, 7):
         assert sorted(map(tuple, spelling.spelling_variants(df, shortest=shortest, ratio=3).collect())) == brute_force(texts * 2, shortest, 3)
     assert spelling.spelling_variants(df.limit(0)).count() == 0
+
+
+def test_a_word_walks_once_over_each_letter(spark):
+    df = spark.createDataFrame([(1, "letters"), (2, "leters"), (3, "lettars")], "id long, word string")
+    rows = spelling.shorter_paths(df).collect()
+    assert len(rows) == 8 + 7 + 8
+    nodes = {(r.id, r.place): r.node for r in rows}
+    assert nodes[1, 3] == nodes[1, 4] == nodes[2, 0] and nodes[1, 5] == nodes[3, 5] and len(set(nodes.values())) == 23 - 4
