@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
-from downfield.llm.batches import annotate, free_name, name, words
+from downfield.llm.batches import annotate, free_name, name, pieces, words
 from downfield.session import reliable_checkpoint
 
 SHINGLE = 5
@@ -51,7 +51,7 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
 
     def run(batches):
         counts, total = np.zeros(WORD_BINS, np.int64), 0
-        for batch in batches:
+        for batch in pieces(batches):
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 found = set(words(text))
                 bins = np.fromiter(map(crc32, found), np.int64, len(found)) % WORD_BINS
@@ -140,7 +140,7 @@ def _verified(pairs: DataFrame, first_ids: DataFrame, docs: DataFrame, rarity, t
 
     def run(batches):
         known, shingles = None, None
-        for batch in batches:
+        for batch in pieces(batches):
             keep = []
             for a, b, key in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(1).to_pylist()):
                 if key != known:

@@ -13,16 +13,17 @@ are its evidence.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from downfield.llm.batches import Shared, annotate, keep_texts, name, words
+from downfield.llm.batches import Shared, annotate, keep_texts, name, pieces, words
 from downfield.llm.examples import fold, labelled_sample
 
 EXAMPLES = 4_000  # of each label
@@ -48,35 +49,42 @@ class CosineIndex:
 
     def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int):
         """One entry per vector and term it holds; ``size`` is the number of vectors."""
+        most = np.zeros(size)
+        np.maximum.at(most, vectors, weights)
+        top = np.flatnonzero(weights == most[vectors])
         strongest = np.full(size, -1)
-        rising = np.argsort(weights, kind="stable")
-        strongest[vectors[rising]] = terms[rising]
+        strongest[vectors[top]] = terms[top]
         self.order = np.argsort(strongest, kind="stable")  # neighbours share blocks
-        self.place = np.empty(size, np.int64)
+        self.place = np.empty(size, np.int32)
         self.place[self.order] = np.arange(size)
         self.blocks = -(-size // BLOCK)
-        places = self.place[vectors]
         held = np.bincount(terms)
-        self.row = np.where(held > COMMON * size, np.cumsum(held > COMMON * size) - 1, -1)
-        row = self.row[terms]
-        self.common = np.zeros((self.row.max(initial=-1) + 1, self.blocks * BLOCK))
-        self.common[row[row >= 0], places[row >= 0]] = weights[row >= 0]
-        # Postings of all other words; each run of one term within one block is an entry of the upper level.
-        at = np.lexsort((places, terms))
-        at = at[row[at] < 0]
-        terms, self.places, self.weights = terms[at], places[at].astype(np.int32), weights[at]
+        self.row = np.where(held > COMMON * size, np.cumsum(held > COMMON * size) - 1, -1).astype(np.int32)
+        # Postings of all rarer words; each run of one term within one block is an entry of the upper level.
+        at = np.flatnonzero(self.row[terms] < 0)
+        at = at[np.lexsort((self.place[vectors[at]], terms[at]))]
+        rarer, self.places, self.weights = terms[at], self.place[vectors[at]], weights[at]
         block = self.places // BLOCK
-        first = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(block, prepend=-1))
-        self.block, self.edges = block[first], np.append(first, len(terms))
+        first = np.flatnonzero(np.append(True, (rarer[1:] != rarer[:-1]) | (block[1:] != block[:-1]))[:len(rarer)])
+        self.block, self.edges = block[first], np.append(first, len(rarer))
         self.most = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
-        self.starts = np.searchsorted(terms[first], np.arange(len(held) + 1))
-
-    def nearest(self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int, but: Sequence[int] | None = None) -> list[list[tuple[float, int]]]:
+        self.starts = np.searchsorted(rarer[first], np.arange(len(held) + 1))
+        del rarer, block, first
+        at = np.flatnonzero(self.row[terms] >= 0)
+        self.frequent = self.row[terms[at]], self.place[vectors[at]], weights[at]
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """Weights of the common words as a matrix (word, vector); made where the index is searched."""
+        made = np.zeros((self.row.max(initial=-1) + 1, self.blocks * BLOCK))
+        made[self.frequent[:2]] = self.frequent[2]
+        return made
+
+    def nearest(self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int, but: Sequence[int] | None = None) -> Iterator[list[tuple[float, int]]]:
         """For each query, given as terms and weights, its k highest positive cosines as (cosine, vector).
 
         Ties come in index order. ``but`` names a vector to leave out for each query.
         """
-        found = []
         for at in range(0, len(queries), TOGETHER):
             part = queries[at:at + TOGETHER]
             dense = np.zeros((len(part), len(self.common)))
@@ -86,8 +94,7 @@ class CosineIndex:
             base = dense @ self.common
             most = base.reshape(len(part), self.blocks, BLOCK).max(axis=2)
             for i, query in enumerate(part):
-                found.append(self._nearest(*query, base[i], most[i], k, but[at + i] if but is not None else -1))
-        return found
+                yield self._nearest(*query, base[i], most[i], k, but[at + i] if but is not None else -1)
 
     def _nearest(self, terms, weights, base: np.ndarray, most: np.ndarray, k: int, but: int) -> list[tuple[float, int]]:
         """Neighbours of one query, whose products over the common words are in ``base`` and their block maxima in ``most``."""
@@ -121,26 +128,32 @@ class CosineIndex:
 class ToxicityModel:
     """Examples, word weights and calibration; picklable."""
 
-    def __init__(self, terms: list[bytes], weights: np.ndarray, unknown: float, ids: list, labels: list[int], worth: dict[int, float],
+    def __init__(self, terms: pa.Array, weights: np.ndarray, unknown: float, ids: list, labels: list[int], worth: dict[int, float],
                  held: tuple[np.ndarray, np.ndarray, np.ndarray], k: int = NEIGHBOURS):
         """``weights`` of ``terms``, and that of words no example holds; ``worth``: labelled rows that an example of each
-        label stands for; ``held``: example, term and count of every word in the examples."""
-        self.terms = dict(zip(terms, range(len(terms))))
-        self.weights, self.unknown, self.ids, self.labels, self.k = weights, unknown, ids, labels, k
+        label stands for; ``held``: where each example's words begin, and term and count of every word in the examples."""
+        self.terms, self.weights, self.unknown, self.ids, self.labels, self.k = terms, weights, unknown, ids, labels, k
         self.worth = [worth[y] for y in labels]
         total = sum(self.worth)
         self.rate = (sum(w * y for w, y in zip(self.worth, labels)) + 0.5) / (total + 1)
         self.slope, self.shift = 1.0, 0.0
-        example, term, count = held
-        raw = np.sqrt(count) * weights[term]
+        edges, term, count = held
+        example = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(edges))
+        raw = np.sqrt(count)
+        raw *= weights[term]
         raw /= np.sqrt(np.bincount(example, raw * raw, len(ids)))[example]
         self.index = CosineIndex(example, term, raw, len(ids))
-        edges = np.searchsorted(example, np.arange(len(ids) + 1))
-        own = [(term[a:b], raw[a:b]) for a, b in zip(edges, edges[1:])]
-        self._calibrate(np.array([self._vote(near) for near in self.index.nearest(own, k, range(len(own)))]))
+        self.own = edges, term, raw
+
+    def own_votes(self, examples: Sequence[int]) -> list[float]:
+        """Votes of all other examples on the given ones; only before the calibration."""
+        edges, term, raw = self.own
+        own = [(term[edges[i]:edges[i + 1]], raw[edges[i]:edges[i + 1]]) for i in examples]
+        return [self._vote(near) for near in self.index.nearest(own, self.k, examples)]
 
-    def _calibrate(self, votes: np.ndarray) -> None:
-        """Logistic fit of labels on the log odds of the votes, by Newton steps with a weak pull to the votes themselves."""
+    def calibrate(self, votes: np.ndarray) -> None:
+        """Logistic fit of labels on the log odds of their own votes, by Newton steps with a weak pull to the votes themselves."""
+        del self.own
         if not len(votes):
             return
         x, y, w = np.log(votes / (1 - votes)), np.array(self.labels, float), np.array(self.worth)
@@ -153,10 +166,15 @@ class ToxicityModel:
         if np.isfinite(theta).all() and theta[0] > 0:
             self.slope, self.shift = map(float, theta)
 
+    @cached_property
+    def places(self) -> dict[bytes, int]:
+        """Number of each term; made where texts are scored."""
+        return dict(zip(self.terms.to_pylist(), range(len(self.terms))))
+
     def _vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a text and their weights in its unit vector."""
         counts = Counter(words(text))
-        known = np.array([(self.terms[t], n) for t, n in counts.items() if t in self.terms], np.int64).reshape(-1, 2)
+        known = np.array([(self.places[t], n) for t, n in counts.items() if t in self.places], np.int64).reshape(-1, 2)
         terms, numbers = known.T
         raw = np.sqrt(numbers) * self.weights[terms]
         others = counts.total() - numbers.sum()
@@ -171,7 +189,7 @@ class ToxicityModel:
 
     def score(self, texts: list[bytes | None]) -> tuple[list[float], list[list[dict]]]:
         """Probability that each text is toxic, and its neighbours."""
-        found = self.index.nearest([self._vector(t) for t in texts], self.k)
+        found = list(self.index.nearest([self._vector(t) for t in texts], self.k))
         votes = np.array([self._vote(near) for near in found])
         scores = 1 / (1 + np.exp(-(self.slope * np.log(votes / (1 - votes)) + self.shift)))
         return scores.tolist(), [[{"id": self.ids[i], "cosine": c, "toxic": self.labels[i]} for c, i in near] for near in found]
@@ -179,48 +197,75 @@ class ToxicityModel:
 
 def _held_words(batches):
     """Words and their counts of each text; passes on id and label."""
-    for batch in batches:
+    for batch in pieces(batches):
         found = [Counter(words(t)) for t in batch.column(2).cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in found], pa.list_(pa.binary())),
                                           pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["id", "label", "terms", "counts"])
 
 
-def _document_counts(texts: DataFrame, terms: frozenset) -> DataFrame:
+def _document_counts(texts: DataFrame, terms: pa.Array) -> DataFrame:
     """Number of texts that hold each of ``terms``, summed up within each batch first."""
-    shared = texts.sparkSession.sparkContext.broadcast(terms)
+    shared = Shared(texts.sparkSession, terms)
 
     def run(batches):
+        counted = frozenset(shared.value.to_pylist())
         for batch in batches:
             held: Counter = Counter()
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                held.update(shared.value.intersection(words(text)))
+            for part in pieces([batch]):
+                for text in part.column(0).cast(pa.binary()).to_pylist():
+                    held.update(counted.intersection(words(text)))
             yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["term", "n"])
 
     return texts.mapInArrow(run, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _read_examples(sample: DataFrame) -> tuple[list, np.ndarray, list[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids and labels of the examples, their different words, and example, word and count of every word they hold."""
+def _read_examples(sample: DataFrame) -> tuple[list, np.ndarray, pa.Array, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids and labels of the examples by id, their different words, and where each one's words begin, with word and count of all."""
     id_type = sample.schema["id"].dataType.simpleString()
-    rows = sample.mapInArrow(_held_words, f"id {id_type}, label int, terms array<binary>, counts array<int>").toArrow().sort_by("id").combine_chunks()
-    lists = [rows[c].combine_chunks() for c in ("terms", "counts")]
-    found = lists[0].flatten().dictionary_encode()
-    example = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(lists[0]).to_numpy(zero_copy_only=False))
-    held = example, found.indices.to_numpy().copy(), lists[1].flatten().to_numpy().copy()
-    return rows["id"].to_pylist(), rows["label"].to_numpy().astype(np.int64), found.dictionary.to_pylist(), held
-
-
-def _rarity(docs: DataFrame, terms: list[bytes], text_col: str) -> tuple[np.ndarray, float]:
+    rows = sample.mapInArrow(_held_words, f"id {id_type}, label int, terms array<binary>, counts array<int>").toArrow()
+    order = pc.sort_indices(rows["id"])
+    ids, labels = rows["id"].take(order).to_pylist(), rows["label"].take(order).to_numpy().astype(np.int64)
+    # Words become numbers before the rows are put in order, so that their text is never copied.
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    found = pc.list_flatten(rows["terms"]).dictionary_encode().unify_dictionaries()
+    terms = found.chunk(0).dictionary if found.num_chunks else pa.array([], pa.binary())
+    term = np.concatenate([np.empty(0, np.int32), *(c.indices.to_numpy() for c in found.chunks)])
+    count = pc.list_flatten(rows["counts"]).to_numpy()
+    del rows, found
+    ends, order = np.cumsum(sizes), order.to_numpy()
+    at, _ = _ranges((ends - sizes)[order], ends[order])
+    term, count = term[at], count[at]
+    del at
+    first = np.argsort(np.unique(term, return_index=True)[1])  # words are numbered as they first occur
+    number = np.empty(len(terms), np.int32)
+    number[first] = np.arange(len(terms))
+    return ids, labels, terms.take(pa.array(first)), (np.append(0, np.cumsum(sizes[order])), number[term], count)
+
+
+def _rarity(docs: DataFrame, terms: pa.Array, text_col: str) -> tuple[np.ndarray, float]:
     """Inverse document frequency of ``terms`` over all documents, and that of a word no document holds."""
-    everything = docs.count() if terms else 0
+    everything = docs.count() if len(terms) else 0
     number = np.zeros(len(terms))
-    if terms:
-        seen = _document_counts(docs.select(name(text_col).cast("string")), frozenset(terms)).toArrow()
-        places = pc.index_in(seen["term"], value_set=pa.array(terms, pa.binary())).to_numpy()
+    if len(terms):
+        seen = _document_counts(docs.select(name(text_col).cast("string")), terms).toArrow()
+        places = pc.index_in(seen["term"], value_set=terms).to_numpy()
         number[places] = seen["n"].to_numpy()
     return np.log((1 + everything) / (1 + number)) + 1, float(np.log(1 + everything) + 1)
 
 
+def _own_votes(spark: SparkSession, model: ToxicityModel) -> np.ndarray:
+    """Vote on each example by the others, searched for by all cores."""
+    shared = Shared(spark, model)
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.own_votes(batch.column(0).to_pylist()), pa.float64())], names=["example", "vote"])
+
+    votes = spark.range(len(model.ids)).mapInArrow(run, "example long, vote double").toArrow().sort_by("example")["vote"].to_numpy()
+    shared.packed.destroy()
+    return votes
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None, examples: int = EXAMPLES, neighbours: int = NEIGHBOURS,
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Model from up to ``examples`` labelled documents of each kind and the word counts of all documents.
@@ -230,16 +275,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     """
     sample, worth = labelled_sample(docs, labels, label_col, F.lit(True) if train is None else train, examples, id_col, text_col)
     ids, toxic, terms, held = _read_examples(sample)
-    example, term, _ = held
+    edges, term, _ = held
     size, n1 = len(ids), int(toxic.sum())
     n0 = size - n1
-    bad = np.bincount(term, toxic[example], len(terms))
+    bad = np.bincount(term, np.repeat(toxic, np.diff(edges)), len(terms))
     good = np.bincount(term, minlength=len(terms)) - bad
     chi = size * (bad * n0 - good * n1) ** 2 / ((bad + good) * max(1, n1 * n0) * (size - bad - good + 1e-9))
     separating = (bad + good >= LEAST_EXAMPLES) & (chi >= LEAST_CHI_SQUARE)
 
     rarity, unknown = _rarity(docs, terms, text_col)
-    return ToxicityModel(terms, rarity * np.where(separating, 1.0, FAINT), FAINT * unknown, ids, toxic.tolist(), worth, held, neighbours)
+    model = ToxicityModel(terms, rarity * np.where(separating, 1.0, FAINT), FAINT * unknown, ids, toxic.tolist(), worth, held, neighbours)
+    model.calibrate(_own_votes(docs.sparkSession, model))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
