@@ -16,23 +16,16 @@ def feature_correlations(games: DataFrame, candidates: Sequence[str],
                          targets: Sequence[tuple[str, str]] = TARGETS) -> DataFrame:
     """(feature, corr_<t>..., max_corr) for candidates with a positive sample std.
 
-    One global aggregation computes every candidate's standard deviation and
-    pairwise-complete |r| with each target; the single wide result row is then
-    unpivoted. Candidates with std 0 or NULL are omitted.
+    Every game gives one row per candidate, and one grouped aggregation computes the standard
+    deviation and the pairwise-complete |r| with each target. Its few sums stay the same
+    however many candidates there are. Candidates with std 0 or NULL are omitted.
     """
-    aggs = []
-    for c in candidates:
-        col = F.col(c).cast("double")
-        aggs.append(F.stddev_samp(col).alias(f"{c}__std"))
-        for label, target in targets:
-            aggs.append(abs_pearson(F.col(target).cast("double"), col).alias(f"{c}__{label}"))
-    wide = games.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}__std").alias("std"),
-                        *[F.col(f"{c}__{label}").alias(f"corr_{label}") for label, _ in targets])
-               for c in candidates]
-    long = wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in candidates])
+    long = games.select(*[F.col(target).cast("double").alias(f"_{label}") for label, target in targets], F.inline(values))
+    scored = long.groupBy("feature").agg(
+        F.stddev_samp("value").alias("std"), *[abs_pearson(F.col(f"_{label}"), F.col("value")).alias(f"corr_{label}") for label, _ in targets])
     corr_cols = [f"corr_{label}" for label, _ in targets]
-    return (long.filter(F.col("std").isNotNull() & (F.col("std") > 0))
+    return (scored.filter(F.col("std").isNotNull() & (F.col("std") > 0))
             .select("feature", *corr_cols, F.greatest(*[F.col(c) for c in corr_cols]).alias("max_corr")))
 
 

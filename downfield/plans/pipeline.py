@@ -4,8 +4,10 @@
 row per regular game: both teams' same-week offense and defense panels and
 their prior form, prefixed ``home_off_``, ``home_def_``, ``away_off_``,
 ``away_def_``, plus ``home_field``. Missing feature values are filled with
-their season mean over games (scores are never imputed). It is one lazy plan;
-the wide table is checkpointed once before screening reads it twice.
+their season mean over games (scores are never imputed). The panels have one
+row per team and week and are checkpointed, because both sides of a game and the
+season means read them; the plays are read once for each panel. The wide table is
+checkpointed once before screening reads it twice.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def team_blocks(plays: DataFrame, min_plays: int = play_jobs.MIN_PLAYS,
     team-week panels count only valid modelling plays (regular season,
     scrimmage, no exclusion flag); ``plays`` must then carry the flag inputs.
     """
-    baseline = play_ops.expected_pass_table(plays)
+    baseline = reliable_checkpoint(play_ops.expected_pass_table(plays))
     if valid_only:
         plays = plays.filter(play_ops.valid_play_expr())
     offense = team_week.qualified(team_week.team_week_offense_with_expected(plays, baseline), "plays", min_plays)
@@ -69,6 +71,7 @@ def game_features(plays: DataFrame, games: DataFrame, min_plays: int = play_jobs
     if feature_set not in ("all", "pregame"):
         raise ValueError("feature_set must be 'all' or 'pregame'")
     baseline, offense, defense = team_blocks(plays, min_plays, valid_only)
+    offense, defense = reliable_checkpoint(offense), reliable_checkpoint(defense)
     regular = game_ops.regular_season_games(games)
     off_cols = list(OFFENSE_BLOCK)
     def_cols = [DEFENSE_RENAMES.get(c, c) for c in DEFENSE_BLOCK]
