@@ -244,13 +244,17 @@ def _roots(parents: DataFrame) -> DataFrame:
             return roots
 
 
-def connected(pairs: DataFrame) -> DataFrame:
+def connected(pairs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Smallest node of the component of every node that occurs in the pairs (a, b), as (node, root).
 
     Each node hangs below its smallest smaller neighbour; the trees become single nodes, and
-    the pairs left between them are treated alike until none is left.
+    the pairs left between them are treated alike until none is left. ``labels`` are components
+    found before; the pairs join them, so only what lies between them is searched.
     """
-    labels = None
+    if labels is not None:
+        pairs = reliable_checkpoint(_between(pairs, labels))
+        if pairs.isEmpty():
+            return labels
     while True:
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
         step = _roots(pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
@@ -259,7 +263,7 @@ def connected(pairs: DataFrame) -> DataFrame:
         else:
             up = step.select(F.col("node").alias("old"), F.col("root").alias("new"))
             moved = labels.join(up, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
-            labels = reliable_checkpoint(moved.unionByName(step).distinct())
+            labels = reliable_checkpoint(moved.unionByName(step))  # a root has no label of its own before it moves
         pairs = reliable_checkpoint(_between(pairs, step))
         if pairs.isEmpty():
             return labels
@@ -318,8 +322,8 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # pairs need a comparison only where they could still connect two classes.
     likely = pairs.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b"))
     linked = reliable_checkpoint(_verified(likely, first_ids, docs, rarity, threshold))
-    more = _between_classes(nodes, connected(linked), docs, rarity, threshold)
-    labels = connected(reliable_checkpoint(linked.unionByName(more)))
+    labels = connected(linked)
+    labels = connected(_between_classes(nodes, labels, docs, rarity, threshold), labels)
 
     classed = first_ids.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), F.col("first_id").alias("id"), F.col("node").alias("node")))

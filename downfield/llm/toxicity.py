@@ -225,11 +225,10 @@ def _read_examples(sample: DataFrame) -> tuple[list, np.ndarray, pa.Array, tuple
     rows = sample.mapInArrow(_held_words, f"id {id_type}, label int, terms array<binary>, counts array<int>").toArrow()
     order = pc.sort_indices(rows["id"])
     ids, labels = rows["id"].take(order).to_pylist(), rows["label"].take(order).to_numpy().astype(np.int64)
-    # Words become numbers before the rows are put in order, so that their text is never copied.
+    # Words become numbers before the rows are put in order, so that their text is copied only once.
     sizes = pc.list_value_length(rows["terms"]).to_numpy()
-    found = pc.list_flatten(rows["terms"]).dictionary_encode().unify_dictionaries()
-    terms = found.chunk(0).dictionary if found.num_chunks else pa.array([], pa.binary())
-    term = np.concatenate([np.empty(0, np.int32), *(c.indices.to_numpy() for c in found.chunks)])
+    found = pc.list_flatten(rows["terms"]).combine_chunks().dictionary_encode()  # else each part of the table has a dictionary of its own
+    terms, term = found.dictionary, found.indices.to_numpy()
     count = pc.list_flatten(rows["counts"]).to_numpy()
     del rows, found
     ends, order = np.cumsum(sizes), order.to_numpy()
@@ -275,6 +274,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     """
     sample, worth = labelled_sample(docs, labels, label_col, F.lit(True) if train is None else train, examples, id_col, text_col)
     ids, toxic, terms, held = _read_examples(sample)
+    pa.default_memory_pool().release_unused()  # Arrow would keep the memory of the tables read
     edges, term, _ = held
     size, n1 = len(ids), int(toxic.sum())
     n0 = size - n1
@@ -286,6 +286,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None
     rarity, unknown = _rarity(docs, terms, text_col)
     model = ToxicityModel(terms, rarity * np.where(separating, 1.0, FAINT), FAINT * unknown, ids, toxic.tolist(), worth, held, neighbours)
     model.calibrate(_own_votes(docs.sparkSession, model))
+    pa.default_memory_pool().release_unused()
     return model
 
 

@@ -81,6 +81,16 @@ def test_components(spark):
     assert labels == {**dict.fromkeys(range(1, 41), 0), **dict.fromkeys((60, 55, 70), 50), 81: 80} | {k: k for k in (0, 50, 80) if k in labels}
 
 
+def test_pairs_join_components_found_before(spark):
+    known = [(i, i + 1) for i in range(10, 20)] + [(30, 31), (31, 32), (40, 41)]
+    later = {"between": [(20, 32), (31, 5), (5, 6), (60, 61), (41, 70), (70, 3)], "inside": [(10, 20), (32, 30)], "none": []}
+    labels = connected(spark.createDataFrame(known, "a long, b long"))
+    for more in later.values():
+        found = connected(spark.createDataFrame(more, "a long, b long"), labels).collect()
+        at_once = connected(spark.createDataFrame(known + more, "a long, b long")).collect()
+        assert sorted(r for r in found if r.node != r.root) == sorted(r for r in at_once if r.node != r.root)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(120))
     near = text.replace("word60", "other")

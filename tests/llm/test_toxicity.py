@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import resource
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from downfield.llm.toxicity import CosineIndex, drop_toxic, fit_toxicity, score_toxicity, toxicity_scores
@@ -49,6 +53,18 @@ def test_words_in_few_toxic_examples(spark):
     assert min(model.score([f"oh you grob{i}".encode() for i in range(103)])[0]) > 0.7 > model.score([b"oh you friend"])[0][0]
 
 
+def test_fit_gives_back_the_memory_of_tables_it_read(spark):
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * resource.getpagesize() / 1e6
+
+    text = F.expr("array_join(transform(sequence(1, 300), k -> concat('word', pmod(xxhash64(doc_id, k), 100000))), ' ')")
+    docs = spark.range(0, 6_000, 1, 40).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    before = resident()
+    pa.default_memory_pool().release_unused()
+    assert before - resident() < 4
+
+
 def test_odd_rows(spark):
     texts = ["you grobble fool today"] * 8 + ["what a fine calm day"] * 30 + [None, "", "grobble " * 50_000, "!!"]
     docs = spark.createDataFrame([(i, f"{t} n{i}" if t and i < 38 else t, "x") for i, t in enumerate(texts)], "doc_id int, text string, score string")
